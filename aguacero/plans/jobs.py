@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
-from aguacero.operators import cleaning, forecast, incremental, merge, rollups, stations as st
+from aguacero.operators import (
+    climate, cleaning, forecast, incremental, merge, quality, rollups, spatial, stations as st,
+    verification,
+)
 from aguacero.sources.tables import Tables
 
 # the date of the current run; the jobs treat it as "today"
@@ -125,10 +128,9 @@ def daily_batch_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
     return merge.batch_changes(daily_batch(spark, data_dir, as_of), t.daily_loaded, ["base", "fecha"])
 
 
-def daily_versions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Station-days delivered in more than one distinct cleaned version."""
-    from aguacero.operators.quality import versions
-    return versions(daily_batch_rows(spark, data_dir, as_of))
+def daily_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days the raw feed delivered in more than one distinct cleaned version (all years)."""
+    return quality.versions(cleaning.clean_daily_rows(Tables(spark, data_dir).daily_raw))
 
 
 # --- monthly --------------------------------------------------------------
@@ -234,3 +236,94 @@ def changed_partitions(spark: SparkSession, data_dir: str, run_start: dt.datetim
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.file_inventory(Tables(spark, data_dir).landed_files)
+
+
+# --- climate analytics ----------------------------------------------------
+
+def station_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.station_coverage(load_daily_observations(spark, data_dir, as_of))
+
+
+def monthly_daily_rain_check(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.monthly_daily_rain_check(load_daily_observations(spark, data_dir, as_of),
+                                            load_monthly_observations(spark, data_dir, as_of))
+
+
+def heat_wave_runs(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                   threshold: float = climate.HEAT_THRESHOLD,
+                   min_days: int = climate.HEAT_MIN_DAYS) -> DataFrame:
+    return climate.heat_wave_runs(load_daily_observations(spark, data_dir, as_of), threshold, min_days)
+
+
+def dry_spells(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.dry_spells(load_daily_observations(spark, data_dir, as_of))
+
+
+def daily_climatology(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.daily_climatology(load_daily_observations(spark, data_dir, as_of))
+
+
+def temperature_anomaly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.temperature_anomaly(province_daily(spark, data_dir, as_of))
+
+
+def province_records(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.province_records(province_daily(spark, data_dir, as_of))
+
+
+def latest_observation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.latest_observation(load_daily_observations(spark, data_dir, as_of), as_of)
+
+
+def rolling_7day_rain(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.rolling_7day_rain(load_daily_observations(spark, data_dir, as_of))
+
+
+def approx_province_tmax_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    daily = rollups.with_province(load_daily_observations(spark, data_dir, as_of),
+                                  load_stations(spark, data_dir))
+    return climate.approx_province_tmax_quantiles(daily)
+
+
+def approx_rain_percentiles(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return climate.approx_rain_percentiles(load_daily_observations(spark, data_dir, as_of))
+
+
+def station_neighbours(spark: SparkSession, data_dir: str,
+                       radius_km: float = spatial.NEIGHBOUR_RADIUS_KM) -> DataFrame:
+    return spatial.station_neighbours(load_stations(spark, data_dir), radius_km)
+
+
+# --- feed quality ---------------------------------------------------------
+
+def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_quality_report(Tables(spark, data_dir).daily_raw)
+
+
+def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.stamp_provenance(t.daily_raw, t.monthly_raw)
+
+
+def forecast_issue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.forecast_issue_completeness(Tables(spark, data_dir).forecast_raw)
+
+
+def approx_distinct_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verification.approx_distinct_municipalities(Tables(spark, data_dir).forecast_raw)
+
+
+# --- forecast skill -------------------------------------------------------
+
+def forecast_verification(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return verification.forecast_verification(load_forecasts(spark, data_dir),
+                                              province_daily(spark, data_dir, as_of))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verification.forecast_revisions(load_forecasts(spark, data_dir))
+
+
+def forecast_bias_correction(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                             split: dt.date = verification.BIAS_SPLIT) -> DataFrame:
+    return verification.forecast_bias_correction(forecast_verification(spark, data_dir, as_of), split)

@@ -59,19 +59,23 @@ daily_reload AS (
   UNION SELECT 2026 UNION SELECT 2027
 )"""
 
-_DAILY_ROWS = f"""
-daily_rows AS (
+def _daily_rows_cte(name: str, reload_years_only: bool) -> str:
+    years = "TRY_CAST(year AS INTEGER) IN (SELECT year FROM daily_reload)\n    AND " if reload_years_only else ""
+    return f"""
+{name} AS (
   SELECT base, CAST(try_strptime(fecha, '%Y-%m-%d') AS DATE) AS fecha,
     {_daily_measures()},
     landed_at
   FROM daily_raw
-  WHERE TRY_CAST(year AS INTEGER) IN (SELECT year FROM daily_reload)
-    AND base IS NOT NULL
+  WHERE {years}base IS NOT NULL
     AND regexp_matches(fecha, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
     AND try_strptime(fecha, '%Y-%m-%d') IS NOT NULL
     AND ({' OR '.join(_present(c) for c in sc.DAILY_MEASURES)})
 )"""
 
+
+_DAILY_ROWS = _daily_rows_cte("daily_rows", True)
+
 _DAILY_BATCH = f"""
 daily_batch AS (
   SELECT base, fecha, {DAILY_MEASURE_LIST} FROM (
@@ -274,3 +278,194 @@ PROVINCE_DAILY_STATS_SQL = f"WITH {_OBS}\nSELECT * FROM pds"
 PROVINCE_MONTHLY_STATS_SQL = f"WITH {_OBS}\nSELECT * FROM pms"
 PROVINCE_DAILY_SQL = f"WITH {_OBS}\nSELECT * FROM pdaily"
 PROVINCE_WEEKLY_SQL = f"WITH {_OBS},{PROVINCE_WEEKLY_CTE}\nSELECT * FROM pweekly"
+
+# --- climate analytics ----------------------------------------------------
+
+STATION_COVERAGE_SQL = f"""WITH {DAILY_CTES}
+SELECT base, CAST(year(fecha) AS INTEGER) AS year, count(*) AS days, count(tmax) AS tmax_days,
+  count(prec) AS prec_days,
+  count(*) / datediff('day', make_date(year(fecha), 1, 1), make_date(year(fecha) + 1, 1, 1)) AS share
+FROM daily GROUP BY base, year(fecha)"""
+
+MONTHLY_DAILY_RAIN_CHECK_SQL = f"""WITH {DAILY_CTES},{MONTHLY_CTES},
+sums AS (
+  SELECT base, CAST(date_trunc('month', fecha) AS DATE) AS fecha, sum(prec) AS daily_sum, count(*) AS days
+  FROM daily WHERE prec IS NOT NULL GROUP BY base, date_trunc('month', fecha)
+)
+SELECT m.base, m.fecha, m.p_mes, s.daily_sum, s.days, m.p_mes - s.daily_sum AS diff
+FROM monthly m JOIN sums s ON s.base = m.base AND s.fecha = m.fecha
+WHERE m.p_mes IS NOT NULL"""
+
+HEAT_WAVE_RUNS_SQL = f"""WITH {DAILY_CTES},
+hot AS (
+  SELECT base, fecha, tmax,
+    datediff('day', DATE '1970-01-01', fecha) - row_number() OVER (PARTITION BY base ORDER BY fecha) AS g
+  FROM daily WHERE tmax >= 32.0
+)
+SELECT base, min(fecha) AS first_day, max(fecha) AS last_day, CAST(count(*) AS INTEGER) AS days,
+  max(tmax) AS peak_tmax
+FROM hot GROUP BY base, g HAVING count(*) >= 3"""
+
+DRY_SPELLS_SQL = f"""WITH {DAILY_CTES},
+dry AS (
+  SELECT base, year(fecha) AS year, fecha,
+    datediff('day', DATE '1970-01-01', fecha)
+      - row_number() OVER (PARTITION BY base, year(fecha) ORDER BY fecha) AS g
+  FROM daily WHERE prec = 0
+),
+spells AS (SELECT base, year, g, count(*) AS n, min(fecha) AS start FROM dry GROUP BY base, year, g)
+SELECT base, CAST(year AS INTEGER) AS year, CAST(n AS INTEGER) AS longest, start AS first_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY base, year ORDER BY n DESC, start) AS rn FROM spells
+) WHERE rn = 1"""
+
+DAILY_CLIMATOLOGY_SQL = f"""WITH {DAILY_CTES}
+SELECT base, CAST(month(fecha) AS INTEGER) AS month, CAST(day(fecha) AS INTEGER) AS day,
+  avg(tmax) AS tmax_mean, avg(tmin) AS tmin_mean, avg(tmed) AS tmed_mean, count(*) AS years
+FROM daily GROUP BY base, month(fecha), day(fecha)"""
+
+TEMPERATURE_ANOMALY_SQL = f"""WITH {_OBS}
+SELECT provincia, fecha, tmed, normal, tmed - normal AS anomaly FROM (
+  SELECT provincia, fecha, tmed,
+    avg(tmed) OVER (PARTITION BY provincia, month(fecha), day(fecha)) AS normal
+  FROM pdaily WHERE tmed IS NOT NULL)"""
+
+PROVINCE_RECORDS_SQL = f"""WITH {_OBS},
+ext AS (
+  SELECT provincia, max(tmax) AS max_tmax, min(tmin) AS min_tmin FROM pdaily
+  WHERE tmax IS NOT NULL OR tmin IS NOT NULL GROUP BY provincia
+)
+SELECT e.provincia, e.max_tmax,
+  (SELECT min(p.fecha) FROM pdaily p WHERE p.provincia = e.provincia AND p.tmax = e.max_tmax) AS max_tmax_fecha,
+  e.min_tmin,
+  (SELECT min(p.fecha) FROM pdaily p WHERE p.provincia = e.provincia AND p.tmin = e.min_tmin) AS min_tmin_fecha
+FROM ext e"""
+
+LATEST_OBSERVATION_SQL = f"""WITH {DAILY_CTES}
+SELECT base, fecha, tmax, tmin, tmed, prec, CAST(DATE '2027-01-10' - fecha AS INTEGER) AS age_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY base ORDER BY fecha DESC) AS rn FROM daily
+  WHERE {' OR '.join(f'{c} IS NOT NULL' for c in sc.DAILY_MEASURES)}
+) WHERE rn = 1"""
+
+ROLLING_7DAY_RAIN_SQL = f"""WITH {DAILY_CTES}
+SELECT base, fecha, sum(prec) OVER w AS prec_7d, CAST(count(prec) OVER w AS INTEGER) AS days_7d
+FROM daily
+WINDOW w AS (PARTITION BY base ORDER BY fecha RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
+
+STATION_NEIGHBOURS_SQL = f"""WITH {STATION_CTES},
+located AS (SELECT id, radians(latitud) AS la, radians(longitud) AS lo FROM stations
+            WHERE latitud IS NOT NULL AND longitud IS NOT NULL),
+pairs AS (
+  SELECT a.id AS id_a, b.id AS id_b,
+    2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+      + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) AS distance_km
+  FROM located a JOIN located b ON a.id < b.id
+)
+SELECT * FROM pairs WHERE distance_km <= 25.0"""
+
+# --- feed quality ---------------------------------------------------------
+
+_ALL_DAILY_ROWS = _daily_rows_cte("all_daily_rows", False)
+
+DAILY_VERSIONS_SQL = f"""WITH {_ALL_DAILY_ROWS},
+v AS (SELECT DISTINCT base, fecha, {DAILY_MEASURE_LIST}, landed_at FROM all_daily_rows),
+g AS (
+  SELECT base, fecha, count(*) AS versions, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+    {", ".join(f"count(DISTINCT coalesce(CAST({c} AS VARCHAR), '<null>')) AS n_{c}" for c in sc.DAILY_MEASURES)}
+  FROM v GROUP BY base, fecha HAVING count(*) > 1
+)
+SELECT base, fecha, versions, first_landed, last_landed,
+  list_filter([{", ".join(f"CASE WHEN n_{c} > 1 THEN '{c}' END" for c in sorted(sc.DAILY_MEASURES))}],
+              lambda x: x IS NOT NULL) AS changed
+FROM g"""
+
+
+def _bad_number(c: str) -> str:
+    ok = f"({_num(_comma(c))}) IS NOT NULL"
+    if c == "prec":
+        ok = f"({ok} OR trim(prec) IN ('Ip', 'Acum'))"
+    return f"CAST(({_present(c)} AND NOT coalesce({ok}, false)) AS BIGINT)"
+
+
+_QUALITY_NUMERIC = ["dir", "prec", "presmax", "presmin", "racha", "sol", "tmax", "tmed", "tmin", "velmedia"]
+
+DAILY_QUALITY_REPORT_SQL = f"""WITH
+counted AS (SELECT *, count(*) AS n FROM daily_raw GROUP BY ALL),
+flagged AS (
+  SELECT *, fecha IS NOT NULL AND landed_at < max(landed_at) OVER (PARTITION BY base, fecha) AS sup,
+    regexp_matches(fecha, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(fecha, '%Y-%m-%d') IS NOT NULL
+      AS dated
+  FROM counted
+)
+SELECT base, TRY_CAST(year AS INTEGER) AS year, sum(n) AS rows, sum(n - 1) AS copies,
+  CAST(sum(CAST(coalesce(sup, false) AS BIGINT)) AS BIGINT) AS superseded,
+  sum(CASE WHEN coalesce(dated, false) THEN 0 ELSE n END) AS no_date,
+  sum(CASE WHEN coalesce(dated, false) AND NOT ({' OR '.join(_present(c) for c in sc.DAILY_MEASURES)})
+      THEN n ELSE 0 END) AS no_measure,
+  sum(CASE WHEN prec = 'Ip' THEN n ELSE 0 END) AS trace,
+  sum(CASE WHEN prec = 'Acum' THEN n ELSE 0 END) AS accumulated,
+  sum(n * ({' + '.join(f"CAST(coalesce(lower({c}) = 'varias', false) AS BIGINT)" for c in sc.DAILY_HOURS)}))
+    AS several,
+  sum(n * ({' + '.join(_bad_number(c) for c in _QUALITY_NUMERIC)})) AS bad_numbers
+FROM flagged GROUP BY base, TRY_CAST(year AS INTEGER)"""
+
+STAMP_PROVENANCE_SQL = """
+SELECT feed, base, year, landed_at, source_url, count(*) AS rows FROM (
+  SELECT 'DIA' AS feed, base, TRY_CAST(year AS INTEGER) AS year, landed_at, source_url FROM daily_raw
+  UNION ALL
+  SELECT 'MES', base, TRY_CAST(year AS INTEGER), landed_at, source_url FROM monthly_raw
+) GROUP BY ALL"""
+
+FORECAST_ISSUE_COMPLETENESS_SQL = """
+SELECT elaborado, count(DISTINCT municipio) AS present,
+  (SELECT count(DISTINCT municipio) FROM forecast_raw) - count(DISTINCT municipio) AS missing,
+  count(*) AS rows
+FROM forecast_raw GROUP BY elaborado"""
+
+# --- forecast skill -------------------------------------------------------
+
+_VERIFICATION_CTE = """
+issue_max AS (
+  SELECT elaborado, substr(municipio, 1, 2) AS provincia, fecha, max(temperatura_maxima) AS issue_max
+  FROM fc WHERE temperatura_maxima IS NOT NULL GROUP BY ALL
+),
+by_lead AS (
+  SELECT provincia, fecha, CAST(fecha - CAST(elaborado AS DATE) AS INTEGER) AS lead,
+    avg(issue_max) AS forecast_tmax, count(*) AS issues
+  FROM issue_max GROUP BY ALL
+),
+verification AS (
+  SELECT b.provincia, b.fecha, b.lead, b.forecast_tmax, p.tmax AS observed_tmax,
+    b.forecast_tmax - p.tmax AS error, b.issues
+  FROM by_lead b JOIN pdaily p ON p.provincia = b.provincia AND p.fecha = b.fecha
+  WHERE p.tmax IS NOT NULL
+)"""
+
+FORECAST_VERIFICATION_SQL = f"WITH {_OBS},{FORECAST_CTES},{_VERIFICATION_CTE}\nSELECT * FROM verification"
+
+FORECAST_REVISIONS_SQL = f"""WITH {FORECAST_CTES},
+r AS (
+  SELECT municipio, fecha, elaborado, temperatura_maxima AS t,
+    abs(temperatura_maxima - lag(temperatura_maxima) OVER (PARTITION BY municipio, fecha ORDER BY elaborado))
+      AS step
+  FROM fc WHERE temperatura_maxima IS NOT NULL
+)
+SELECT municipio, fecha, count(*) AS issues, arg_min(t, elaborado) AS first_value,
+  arg_max(t, elaborado) AS last_value, CAST(max(step) AS INTEGER) AS max_step
+FROM r GROUP BY municipio, fecha"""
+
+FORECAST_BIAS_CORRECTION_SQL = f"""WITH {_OBS},{FORECAST_CTES},{_VERIFICATION_CTE},
+fit AS (
+  SELECT provincia, lead, regr_intercept(observed_tmax, forecast_tmax) AS a,
+    regr_slope(observed_tmax, forecast_tmax) AS b, count(*) AS n_train
+  FROM verification WHERE fecha < DATE '2026-12-01' GROUP BY provincia, lead
+  HAVING count(*) >= 3 AND min(forecast_tmax) < max(forecast_tmax)
+),
+score AS (
+  SELECT f.provincia, f.lead, count(*) AS n_test,
+    sqrt(avg(pow(v.forecast_tmax - v.observed_tmax, 2))) AS rmse_raw,
+    sqrt(avg(pow(f.a + f.b * v.forecast_tmax - v.observed_tmax, 2))) AS rmse_fit
+  FROM fit f JOIN verification v ON v.provincia = f.provincia AND v.lead = f.lead
+  WHERE v.fecha >= DATE '2026-12-01' GROUP BY f.provincia, f.lead
+)
+SELECT f.provincia, f.lead, f.a, f.b, f.n_train, coalesce(s.n_test, 0) AS n_test, s.rmse_raw, s.rmse_fit
+FROM fit f LEFT JOIN score s ON s.provincia = f.provincia AND s.lead = f.lead"""
