@@ -11,15 +11,19 @@ Dates such as ``as_of`` are parameters; no job reads the clock.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
 from aguacero.operators import (
-    climate, cleaning, forecast, incremental, merge, quality, rollups, spatial, stations as st,
+    climate, cleaning, documents, extract, forecast, incremental, merge, quality, rollups, spatial,
+    stations as st,
     verification,
 )
+from aguacero.session import cut_lineage, new_work_dir
+from aguacero.sources import landing
 from aguacero.sources.tables import Tables
 
 # the date of the current run; the jobs treat it as "today"
@@ -327,3 +331,78 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_bias_correction(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                              split: dt.date = verification.BIAS_SPLIT) -> DataFrame:
     return verification.forecast_bias_correction(forecast_verification(spark, data_dir, as_of), split)
+
+
+# --- downloaded responses -------------------------------------------------
+
+def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.classify_responses(Tables(spark, data_dir).payloads)
+
+
+def extract_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated stations from the downloaded inventory; fails when it is missing or empty."""
+    t = Tables(spark, data_dir)
+    rows = extract.station_inventory_rows(t.payloads)
+    if rows.isEmpty():
+        raise extract.MissingInventory("no station inventory among the downloaded responses")
+    return st.clean_stations(rows, t.provinces)[0]
+
+
+def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_daily(Tables(spark, data_dir).payloads)
+
+
+def extract_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_monthly(Tables(spark, data_dir).payloads)
+
+
+def extract_province_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_province_ids(Tables(spark, data_dir).payloads)
+
+
+def extract_municipality_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_municipality_ids(Tables(spark, data_dir).payloads)
+
+
+def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.flatten_payloads(Tables(spark, data_dir).payloads)
+
+
+def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.discover_schema(Tables(spark, data_dir).payloads)
+
+
+# --- landing --------------------------------------------------------------
+
+def land_station_history(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land this run's daily and monthly history answers; returns the per station-year manifest.
+
+    Files go under ``landing_root`` (a fresh folder of the shared work area when
+    None): ``DIA/`` and ``MES/``, one gzip JSON-lines file per station-year.
+    """
+    payloads = Tables(spark, data_dir).payloads
+    root = landing_root or new_work_dir(spark, "landing")
+    manifest = cut_lineage(extract.history_manifest(payloads))
+    for feed, records in (("DIA", extract.extract_daily(payloads)),
+                          ("MES", extract.extract_monthly(payloads))):
+        m = manifest.where(F.col("feed") == feed)
+        landing.write_history_files(records, m, root, feed)
+    return manifest.select("feed", "base", "year", "rows", "marker")
+
+
+def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Shred the downloaded forecast documents, land their rows and archive the documents.
+
+    Returns the raw forecast rows now held by the partitions this batch landed.
+    Malformed documents are listed by ``malformed_forecast_documents``.
+    """
+    docs = Tables(spark, data_dir).forecast_xml
+    root = landing_root or new_work_dir(spark, "forecast-landing")
+    rows = documents.forecast_document_rows(docs)
+    landed = landing.write_forecast_rows(rows, os.path.join(root, "rows"))
+    landing.archive_documents(docs, os.path.join(root, "documents"))
+    return landed
+
+
+def malformed_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.malformed_documents(Tables(spark, data_dir).forecast_xml)
