@@ -23,7 +23,7 @@ from aguacero.operators import (
     verification,
 )
 from aguacero.session import cut_lineage, new_work_dir
-from aguacero.sources import landing
+from aguacero.sources import landing, text_files
 from aguacero.sources.tables import Tables
 
 # the date of the current run; the jobs treat it as "today"
@@ -406,3 +406,14 @@ def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: st
 
 def malformed_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.malformed_documents(Tables(spark, data_dir).forecast_xml)
+
+
+# --- files ----------------------------------------------------------------
+
+def export_csv(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+               out_dir: str | None = None) -> DataFrame:
+    """Export province_weekly as CSV with a header; returns the files read back by header name."""
+    weekly = province_weekly(spark, data_dir, as_of)
+    path = out_dir or new_work_dir(spark, "province-weekly-csv")
+    text_files.export_csv(weekly, path)
+    return text_files.load_csv(spark, path, weekly.schema)
