@@ -25,6 +25,7 @@ from aguacero.operators import (
 from aguacero.session import cut_lineage, new_work_dir
 from aguacero.sources import landing, text_files
 from aguacero.sources.tables import Tables
+from aguacero.streaming import monitoring, upserts
 
 # the date of the current run; the jobs treat it as "today"
 AS_OF = dt.date(2027, 1, 10)
@@ -417,3 +418,60 @@ def export_csv(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
     path = out_dir or new_work_dir(spark, "province-weekly-csv")
     text_files.export_csv(weekly, path)
     return text_files.load_csv(spark, path, weekly.schema)
+
+
+# --- streams --------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """The table ``name`` read as a stream of its files, a few files per micro-batch.
+
+    A table stored as a single file is one micro-batch; a folder of files
+    (``<name>.parquet/part-*``) arrives file by file.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def stream_daily_upsert(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                        work: str | None = None) -> DataFrame:
+    """Stream the raw daily feed into the curated daily table; returns the table once caught up."""
+    t = Tables(spark, data_dir)
+    work = work or new_work_dir(spark, "daily-stream")
+    years = _reload_year_list(spark, t.daily_loaded, as_of)
+    return upserts.stream_daily_upsert(_stream_of(spark, data_dir, "daily_raw"), t.daily_loaded,
+                                       os.path.join(work, "daily"), os.path.join(work, "checkpoint"),
+                                       years)
+
+
+def stream_latest_forecast(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Stream raw forecasts into the forecast and latest-forecast tables; returns the latter."""
+    t = Tables(spark, data_dir)
+    work = work or new_work_dir(spark, "forecast-stream")
+    stored = t.forecast_loaded.select(*sc.FORECAST_COLUMNS)
+    return upserts.stream_latest_forecast(_stream_of(spark, data_dir, "forecast_raw"), stored, work,
+                                          os.path.join(work, "checkpoint"), forecast_cutoff(stored))
+
+
+def stream_forecast_documents(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Stream forecast documents into the raw forecast landing tree; returns the landed rows."""
+    work = work or new_work_dir(spark, "document-stream")
+    return upserts.stream_forecast_documents(_stream_of(spark, data_dir, "forecast_xml"),
+                                             os.path.join(work, "landing"),
+                                             os.path.join(work, "checkpoint"))
+
+
+def stream_response_outcomes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Count streamed API responses per outcome and ten-minute window; returns the final counts."""
+    work = work or new_work_dir(spark, "response-stream")
+    return monitoring.stream_response_outcomes(_stream_of(spark, data_dir, "payloads"),
+                                               os.path.join(work, "counts"),
+                                               os.path.join(work, "checkpoint"))
+
+
+def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts as ``stream_response_outcomes``, computed as one batch."""
+    return monitoring.outcome_counts(Tables(spark, data_dir).payloads)
