@@ -475,3 +475,25 @@ def stream_response_outcomes(spark: SparkSession, data_dir: str, work: str | Non
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts as ``stream_response_outcomes``, computed as one batch."""
     return monitoring.outcome_counts(Tables(spark, data_dir).payloads)
+
+
+# --- pipeline -------------------------------------------------------------
+
+def run_update(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+               run_id: str = "update") -> DataFrame:
+    """The end-to-end update into a warehouse folder (a fresh one when None)."""
+    from aguacero.plans import pipeline
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    return pipeline.run_update(spark, data_dir, warehouse, run_id)
+
+
+def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The daily load stopped after some of its years and restarted; equals the uninterrupted load."""
+    from aguacero.plans import pipeline
+    from aguacero.sources.versioned import LoadInterrupted
+    root = table_root or new_work_dir(spark, "daily-restart")
+    try:
+        pipeline.restart_daily_load(spark, data_dir, root, stop_after=3)
+    except LoadInterrupted:
+        pass
+    return pipeline.restart_daily_load(spark, data_dir, root)
