@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
 from aguacero.operators import (
-    climate, cleaning, documents, extract, forecast, incremental, merge, quality, rollups, spatial,
+    climate, cleaning, documents, extract, forecast, incremental, merge, quality, refresh, rollups,
+    spatial,
     stations as st,
     verification,
 )
@@ -497,3 +498,31 @@ def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str | Non
     except LoadInterrupted:
         pass
     return pipeline.restart_daily_load(spark, data_dir, root)
+
+
+def refreshed_province_tables(spark: SparkSession, data_dir: str,
+                              as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(province_daily, province_weekly) refreshed from their pre-load versions after the loads."""
+    t = Tables(spark, data_dir)
+    stations = load_stations(spark, data_dir)
+    old_daily = t.daily_loaded.select(*sc.DAILY_COLUMNS)
+    old_pdaily = rollups.province_daily(rollups.province_daily_stats(old_daily, stations),
+                                        rollups.province_monthly_stats(
+                                            load_monthly_observations(spark, data_dir, as_of).limit(0),
+                                            stations))
+    old_weekly = rollups.province_weekly(old_pdaily)
+    old_pdaily, old_weekly = cut_lineage(old_pdaily), cut_lineage(old_weekly)
+    new_daily = cut_lineage(load_daily_observations(spark, data_dir, as_of))
+    new_monthly = cut_lineage(load_monthly_observations(spark, data_dir, as_of))
+    new_stats = rollups.province_daily(rollups.province_daily_stats(new_daily, stations),
+                                       rollups.province_monthly_stats(new_monthly, stations))
+    touched = cut_lineage(refresh.touched_province_days(old_daily, new_daily, None, new_monthly,
+                                                        stations, new_stats))
+    pdaily = cut_lineage(refresh.refresh_province_daily(old_pdaily, touched, new_daily, new_monthly,
+                                                        stations))
+    return pdaily, refresh.refresh_province_weekly(old_weekly, touched, pdaily)
+
+
+def refresh_touched_weeks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """province_weekly after refreshing only the weeks whose province-days changed in the load."""
+    return refreshed_province_tables(spark, data_dir, as_of)[1]
