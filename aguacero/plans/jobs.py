@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
 from aguacero.operators import (
-    climate, cleaning, documents, extract, forecast, incremental, merge, quality, refresh, rollups,
+    climate, cleaning, documents, extract, forecast, incremental, learning, merge, quality, refresh,
+    rollups,
     spatial,
     stations as st,
     verification,
@@ -526,3 +527,16 @@ def refreshed_province_tables(spark: SparkSession, data_dir: str,
 def refresh_touched_weeks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """province_weekly after refreshing only the weeks whose province-days changed in the load."""
     return refreshed_province_tables(spark, data_dir, as_of)[1]
+
+
+# --- models ---------------------------------------------------------------
+
+def station_climate_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                             k: int = learning.CLIMATE_TYPES) -> DataFrame:
+    return learning.station_climate_clusters(load_monthly_observations(spark, data_dir, as_of), k)
+
+
+def rain_day_classifier(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                        split: dt.date = learning.RAIN_SPLIT) -> DataFrame:
+    return learning.rain_day_classifier(load_daily_observations(spark, data_dir, as_of),
+                                        load_monthly_observations(spark, data_dir, as_of), split)
