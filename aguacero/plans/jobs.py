@@ -111,23 +111,29 @@ def daily_batch(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> D
     return cleaning.latest_per_key(rows, ["base", "fecha"], "landed_at", sc.DAILY_COLUMNS)
 
 
-def merge_daily(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert by (base, fecha), touching only the years present in the batch.
-
-    The batch's distinct years (bounded by the calendar) are broadcast to split
-    the stored table: untouched years pass through without a shuffle.
+def load_daily_rows(stored: DataFrame, rows: DataFrame, years: list[int]) -> DataFrame:
+    """The curated daily table from the stored one and cleaned raw rows of the reload ``years``.
+
+    Choosing the latest landing per key and replacing stored rows happen in
+    one aggregation: stored rows of the reload years join the raw rows with no
+    landing time, so any raw row of a key outranks them, and the greatest
+    (landed_at, values) wins. The raw feed is scanned once and shuffled once;
+    stored rows of other years pass through untouched. Raw rows are kept to
+    dates inside the reload years, so both sides split on the same years.
     """
-    years = F.broadcast(batch.select(F.year("fecha").alias("__y")).distinct())
-    s = stored.select(*sc.DAILY_COLUMNS).withColumn("__y", F.year("fecha"))
-    touched = s.join(years, "__y", "left_semi").drop("__y")
-    untouched = s.join(years, "__y", "left_anti").drop("__y")
-    return untouched.unionByName(merge.upsert(touched, batch.select(*sc.DAILY_COLUMNS), ["base", "fecha"]))
+    in_years = F.year("fecha").isin(years)
+    s = stored.select(*sc.DAILY_COLUMNS)
+    touched = s.where(in_years).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    both = touched.unionByName(rows.where(in_years).select(*sc.DAILY_COLUMNS, "landed_at"))
+    merged = cleaning.latest_per_key(both, ["base", "fecha"], "landed_at", sc.DAILY_COLUMNS)
+    return s.where(~in_years).unionByName(merged)
 
 
 def load_daily_observations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The curated daily table after upserting the cleaned batch into the stored one."""
     t = Tables(spark, data_dir)
-    return merge_daily(t.daily_loaded, daily_batch(spark, data_dir, as_of))
+    years = _reload_year_list(spark, t.daily_loaded, as_of)
+    return load_daily_rows(t.daily_loaded, cleaning.clean_daily_rows(t.daily_raw, years), years)
 
 
 def daily_batch_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
