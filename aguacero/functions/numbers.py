@@ -30,12 +30,15 @@ def is_present(c: Column) -> Column:
 def number_text(c: Column, comma: bool = False) -> Column:
     """Trimmed text in dot-decimal form; comma mode drops every '.' and turns ',' into '.'.
 
-    The conversion must be applied once only: applied twice, ``12.5`` would
-    become ``125``.
+    Comma mode is one ``translate``: ',' maps to '.', and '.', having no
+    counterpart, is deleted. A single character pass keeps the generated code
+    of wide projections (fifteen measures) small enough for the JIT, which a
+    regular-expression replace per column did not. The conversion must be
+    applied once only: applied twice, ``12.5`` would become ``125``.
     """
     s = F.trim(c)
     if comma:
-        s = F.translate(F.regexp_replace(s, r"\.", ""), ",", ".")
+        s = F.translate(s, ",.", ".")
     return s
 
 
