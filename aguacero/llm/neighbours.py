@@ -46,10 +46,10 @@ def rotations(vectors: np.ndarray, tables: int, seed: int = 0):
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int, tables: int, probes: int) -> list[tuple[int, int, float]]:
+                 k: int, tables: int, probes: int, enough: int) -> list[tuple[int, int, float]]:
     """The ``k`` nearest found of each query in one shard, as (query_id, vec_id, distance).
 
-    A query that finds fewer than ``k`` looks into the next-nearest axes as
+    A query that finds fewer than ``enough`` looks into the next-nearest axes as
     well, up to all of them, so a small shard is searched whole.
     """
     members, order = [], []
@@ -65,7 +65,7 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         while True:
             near = np.unique(np.concatenate([t[b] for t, o in zip(members, order, strict=True) for b in o[q, :width]]))
             near = near[ids[near] != query_id]
-            if len(near) >= k or width >= order[0].shape[1]:
+            if len(near) >= enough or width >= order[0].shape[1]:
                 break
             width *= 2
         distance = np.sqrt(((vectors[near] - query) ** 2).sum(1))
@@ -77,12 +77,14 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return found
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 10, tables: int = 16, probes: int = 4,
-            shard_rows: int = 8192, block_rows: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 10, tables: int = 16, probes: int = 6,
+            enough: int = 500, shard_rows: int = 8192, block_rows: int = 4096) -> DataFrame:
     """The ``k`` nearest vectors found of each query: query_id, rank, vec_id, score.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is the SQL condition
-    that marks the queries among them. ``score`` is the Euclidean distance of the
+    that marks the queries among them; each looks into the ``probes`` nearest of
+    the buckets of every table, and into more while it has fewer than ``enough``
+    candidates in a shard. ``score`` is the Euclidean distance of the
     original vectors in double precision; ties go to the smaller vec_id. Vectors
     that are null, empty, zero, or hold null or non-finite components take no
     part, nor do rows without an id. Vectors of different length are never
@@ -108,7 +110,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, tables: int = 16, pr
         vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         found = []
         if asks.any() and not asks.all():
-            found = search_shard(ids[~asks], vectors[~asks], ids[asks], vectors[asks], k, tables, probes)
+            found = search_shard(ids[~asks], vectors[~asks], ids[asks], vectors[asks], k, tables, probes, max(k, enough))
         query_id, vec_id, score = zip(*found, strict=True) if found else ((), (), ())
         return pa.table({"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()),
                          "score": pa.array(score, pa.float64())})

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm import neighbours, quality, simhash, toxicity
+from aguacero.llm import mixing, neighbours, quality, simhash, token_counts, toxicity, url_rules
 from aguacero.llm.samples import fold
 from aguacero.sources.tables import read_table
 
@@ -43,3 +45,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return simhash.group_documents(read_table(spark, data_dir, "documents"), SHINGLE, RADIUS)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, and which exceed a context of 4096 tokens."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model, limit=4096)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to crawl: one top-level domain is blocked but for its English pages, another allows French."""
+    rules = spark.sql("""
+        select * from values ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+                             ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') as rules(host, path, verdict)""")
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, and into which shards."""
+    return mixing.plan_mix(read_table(spark, data_dir, "documents")).drop("place")
