@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm import mixing, neighbours, quality, simhash, token_counts, toxicity, url_rules
+from aguacero.llm import decontamination, mixing, neighbours, pii, quality, simhash, token_counts, toxicity, url_rules
 from aguacero.llm.samples import fold
 from aguacero.sources.tables import read_table
 
@@ -64,3 +64,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes, and into which shards."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents")).drop("place")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, exactly or with small edits."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of email addresses, network addresses, card and phone numbers in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return pii.report_personal_data(docs, pii.train(docs))

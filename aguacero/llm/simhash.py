@@ -167,3 +167,14 @@ def group_documents(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     members = cut_lineage(rooted.join(roots, "root").select("fingerprint", "component_id"))
     return (prints.join(members, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def keep_one(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    Rows that share an id are one document and stay or go together. A group in
+    which no document has an id stays whole.
+    """
+    groups = group_documents(docs, shingle, radius)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aguacero.llm.filtering import keep_rows
 from aguacero.llm.samples import labelled_sample
 
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
@@ -139,3 +140,8 @@ def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = 0.
             })
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, SCORES)
+
+
+def without_toxic(docs: DataFrame, model: SentenceModel, reject: float = 0.7) -> DataFrame:
+    """The documents that score below ``reject``, with all their columns."""
+    return keep_rows(docs, lambda: lambda texts: [model.score(t, 1.0)[0] < reject for t in texts])
