@@ -1,0 +1,167 @@
+"""Scores, near copies, leaks and token counts of made-up documents, odd ones included."""
+
+from __future__ import annotations
+
+import os
+import random
+
+import numpy as np
+import pytest
+import sentencepiece
+import xxhash
+
+from aguacero.llm import decontamination, quality, simhash, token_counts, toxicity
+
+DOCS = "doc_id long, text string, source string, score string"
+RNG = random.Random(4)
+WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("na", "ve", "pi", "dor", "l", "sk", "")]
+
+
+def prose(n: int) -> str:
+    return " ".join(RNG.choice(WORDS) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Null and empty texts, white space, a long text, repeated rows, a missing id, and clashing column names."""
+    rows = [(1, None, "a", "x"), (2, "", None, "x"), (3, " \n\t", "a", None), (4, prose(30_000), "b", "x"),
+            (5, "ab", "b", "x"), (5, "ab", "b", "x"), (None, "ab cd", "b", "x")]
+    return spark.createDataFrame(rows, DOCS)
+
+
+def labelled(bad) -> list[tuple[str, int]]:
+    """Made-up labelled texts: those of label 1 have one sentence changed by ``bad``."""
+    out = []
+    for i in range(600):
+        sentences = [prose(8) for _ in range(RNG.randint(1, 12))]
+        if i % 4 == 0:
+            at = RNG.randrange(len(sentences))
+            sentences[at] = bad(sentences[at])
+        out.append((". ".join(sentences) + ".", int(i % 4 == 0)))
+    return out
+
+
+def test_toxicity_finds_the_offending_sentence_from_document_labels(spark, odd):
+    model = toxicity.fit(labelled(lambda s: s + " zzgrump"))
+    held_out = labelled(lambda s: s + " zzgrump")
+    right = 0
+    for text, label in held_out:
+        score, spans = model.score(text, 0.5)
+        right += (score >= 0.7) == label
+        if label:
+            assert any("zzgrump" in text[a:b] for a, b, _ in spans)
+    assert right / len(held_out) > 0.97
+    rows = toxicity.score_documents(odd, model).collect()
+    assert len(rows) == 7 and all(0 <= r.score < 0.5 for r in rows)
+    assert toxicity.without_toxic(odd, model).count() == 7
+    assert toxicity.score_documents(odd.limit(0), model).count() == 0
+
+
+def test_toxicity_with_one_class_or_no_labels_is_constant():
+    assert toxicity.fit([]).score("anything", 0.5)[0] < 0.1
+    assert toxicity.fit([("a", 0), ("b", 0)]).score("a", 0.5)[0] < 0.1
+    assert toxicity.fit([("a", 1)]).score(None, 0.5)[0] > 0.9
+
+
+def test_quality_tells_noise_from_prose_in_held_out_texts(spark, odd):
+    def noisy(s):
+        return s.replace(" ", "%% ")
+
+    flip = [(t, 1 - y) for t, y in labelled(noisy)]
+    weights = quality.fit(flip, bits=16)
+    held_out = [(t, 1 - y) for t, y in labelled(noisy)]
+    assert np.mean([(quality.probability(weights, t) >= 0.5) == y for t, y in held_out]) > 0.97
+    rows = quality.score_documents(odd, weights).collect()
+    assert len(rows) == 7 and all(0 <= r.score <= 1 for r in rows)
+
+
+def slow_fingerprint(text: str | None, shingle: int) -> int:
+    words = (text or "").encode().lower().split()
+    parts = [b" ".join(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(p, 42) for p in parts]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_near_copies_match_all_pairs(spark):
+    texts = [prose(RNG.randint(0, 300)) for _ in range(60)]
+    for t in texts[:25]:
+        for _ in range(4):
+            words = (t or "x").split() or ["x"]
+            words[RNG.randrange(len(words))] = "changed"
+            t = " ".join(words)
+            texts.append(t)
+    texts += [None, "", texts[3], texts[3]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in simhash.group_documents(docs, 4, 4).collect()}
+    prints = [slow_fingerprint(t, 4) for t in texts]
+    assert [int(rows[i].fingerprint, 16) for i in range(len(texts))] == prints
+    group = list(range(len(texts)))
+    for i, a in enumerate(prints):
+        for j in range(i):
+            if (a ^ prints[j]).bit_count() <= 4 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert [rows[i].component_id for i in range(len(texts))] == group
+    assert {r.doc_id for r in simhash.keep_one(docs, 4, 4).collect()} == set(group)
+
+
+def test_a_large_shard_is_searched_in_parts(spark):
+    values = [1 << a | 1 << b for a in range(12) for b in range(a)] + [-(1 << 40)]
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    whole = simhash.components(simhash.link_fingerprints(prints, 4)).collect()
+    parts = simhash.components(simhash.link_fingerprints(prints, 4, shard_rows=7)).collect()
+    assert sorted(whole) == sorted(parts) and len(whole) == 66
+
+
+def test_near_copies_of_odd_rows(spark, odd):
+    rows = simhash.group_documents(odd, 4, 4).collect()
+    assert len(rows) == 7
+    assert {r.component_id for r in rows if r.fingerprint == "0" * 16} == {1}
+    assert simhash.group_documents(odd.limit(0), 4, 4).count() == 0
+
+
+@pytest.mark.parametrize("changes", [0, 1, 3])
+def test_leaks_are_found_despite_edits_and_clean_texts_stay(spark, changes):
+    items = [(i, " ".join(f"{RNG.choice(WORDS)}{RNG.choice(WORDS)}" for _ in range(20))) for i in range(30)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        for _ in range(changes):
+            words[RNG.randrange(len(words))] = "other"
+        docs.append((i, f"{prose(40)} {' '.join(words).upper()}! {prose(40)}"))
+    docs += [(100 + i, prose(200)) for i in range(30)] + [(200, None), (201, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([*items, (90, None), (91, ""), (92, "too short")], "item_id long, text string")
+    found = decontamination.find_items(docs, items, block_items=12).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(30)]
+    assert all(r.edits <= changes for r in found)
+    assert {r.doc_id for r in decontamination.without_items(docs, items).collect()} == {*range(100, 130), 200, 201}
+
+
+def slow_edits(item: str, text: str) -> int:
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_edits_match_the_plain_recurrence():
+    for _ in range(200):
+        a, b = ("".join(RNG.choices("abc", k=RNG.randint(0, 9))) for _ in range(2))
+        codes = [np.frombuffer(x.encode(), np.uint8).astype(np.uint64) for x in (a, b)]
+        assert decontamination.edits(*codes) == slow_edits(a, b)
+
+
+def test_token_counts_equal_the_whole_encoding(spark, odd):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    counter = token_counts.PretokenCounter(open(path, "rb").read(), remembered=20)
+    parts = ["a", "Hola", " ", "  ", "\n", "\t", "\r\n", "▁", "<s>", "é", "日本", "\u3000", "x1", ".", "\x00"]
+    for _ in range(500):
+        text = "".join(RNG.choices(parts, k=RNG.randint(0, 12)))
+        assert counter.count(text) == len(model.encode(text)), repr(text)
+    rows = token_counts.count_tokens(odd, path, limit=1000).collect()
+    assert [r.over_limit for r in sorted(rows, key=lambda r: -r.n_bytes)] == [True] + [False] * 6
