@@ -20,7 +20,7 @@ from aguacero.functions.observations import decode_precipitation, encode_hour
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_PATTERN = r"^([0-9]{4})-([0-9]{1,2})$"
-ISSUE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+ISSUE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # forecast sentinel for a missing value
 NO_DATA = "nodato"
 
@@ -46,7 +46,7 @@ def parse_month(c: Column) -> Column:
 
 def parse_issue_time(c: Column) -> Column:
     """Zoneless ISO issue time as a wall-clock ``timestamp_ntz``."""
-    return F.try_to_timestamp(c, F.lit(ISSUE_FORMAT)).cast("timestamp_ntz")
+    return F.when(c.rlike(ISSUE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 # --- daily ----------------------------------------------------------------
@@ -145,29 +145,33 @@ def issue_cutoff(latest_issue_date: dt.date | None) -> dt.datetime | None:
     return dt.datetime.combine(latest_issue_date - dt.timedelta(days=10), dt.time())
 
 
-def clean_forecast_rows(raw: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Typed forecast rows of the issues after ``cutoff`` (all when None)."""
-    elaborado = parse_issue_time(F.col("elaborado"))
-    df = raw.withColumn("__issue", elaborado)
-    if cutoff is not None:
-        df = df.where(F.col("__issue") > F.lit(cutoff).cast("timestamp_ntz"))
+def usable_forecast_rows(raw: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Raw rows of the issues after ``cutoff`` that have a key and a measure, with the issue as ``__issue``.
+
+    Issue times are ISO text, so their order is that of the text; comparing the
+    text lets the scan skip older issues, and no time zone plays a part.
+    """
+    df = raw if cutoff is None else raw.where(F.col("elaborado") > cutoff.isoformat())
+    df = df.withColumn("__issue", parse_issue_time(F.col("elaborado")))
     fecha = F.try_to_date(F.col("fecha"))
-    df = df.where(
+    return df.where(
         F.col("municipio").isNotNull() & F.col("fecha").isNotNull()
         & F.col("__issue").isNotNull() & fecha.isNotNull()
         & any_of(_forecast_text(c).isNotNull() for c in sc.FORECAST_MEASURES)
     )
-    return df.select(
-        F.col("__issue").alias("elaborado"), fecha.alias("fecha"), F.col("municipio"),
+
+
+def clean_forecast_rows(raw: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Typed forecast rows of the issues after ``cutoff`` (all when None)."""
+    return usable_forecast_rows(raw, cutoff).select(
+        F.col("__issue").alias("elaborado"), F.try_to_date(F.col("fecha")).alias("fecha"), F.col("municipio"),
         *[forecast_measure(c, t).alias(c) for c, t in sc.FORECAST_MEASURE_TYPES],
     )
 
 
 def forecast_conversion_report(raw: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
-    """How many values per forecast measure were text other than ``nodato`` and became null."""
-    df = raw
-    if cutoff is not None:
-        df = df.where(parse_issue_time(F.col("elaborado")) > F.lit(cutoff).cast("timestamp_ntz"))
+    """How many values per measure of the loaded rows were text other than ``nodato`` and became null."""
+    df = usable_forecast_rows(raw.distinct(), cutoff)
     counts = []
     for c, t in sc.FORECAST_MEASURE_TYPES:
         s = _forecast_text(c)
@@ -175,6 +179,6 @@ def forecast_conversion_report(raw: DataFrame, cutoff: dt.datetime | None = None
         counts.append(F.sum(bad.cast("long")).alias(c))
     wide = df.agg(*counts)
     return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.coalesce(F.col(c), F.lit(0)).alias("nulled"))
+        F.struct(F.lit(c).alias("measure"), F.coalesce(F.col(c), F.lit(0)).alias("non_numeric"))
         for c in sc.FORECAST_MEASURES
     ])).alias("r")).select("r.*")

@@ -26,7 +26,7 @@ from aguacero.operators import (
 )
 from aguacero.session import cut_lineage, new_work_dir
 from aguacero.sources import landing, text_files
-from aguacero.sources.tables import Tables
+from aguacero.sources.tables import Tables, is_folder
 from aguacero.streaming import monitoring, upserts
 
 # the date of the current run; the jobs treat it as "today"
@@ -58,8 +58,18 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory rows whose province cannot be resolved, with their raw name."""
-    return station_tables(spark, data_dir)[1]
+    """Distinct inventory rows whose province cannot be resolved, as the feed sent them."""
+    rows = station_tables(spark, data_dir)[1].withColumnsRenamed({"id": "indicativo", "raw_provincia": "provincia"})
+    return rows.select("indicativo", "provincia", "nombre", "indsinop", "latitud", "longitud", "altitud").distinct()
+
+
+def merge_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of an earlier run with those of the inventory merged in by id.
+
+    Stations that left the inventory, or whose province it no longer gives, stay as they were.
+    """
+    t = Tables(spark, data_dir)
+    return merge.upsert(_downloaded_stations(t.backfill_payloads, t.provinces), load_stations(spark, data_dir), ["id"])
 
 
 def canonical_province_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +127,17 @@ def load_daily_rows(stored: DataFrame, rows: DataFrame, years: list[int]) -> Dat
     Choosing the latest landing per key and replacing stored rows happen in
     one aggregation: stored rows of the reload years join the raw rows with no
     landing time, so any raw row of a key outranks them, and the greatest
-    (landed_at, values) wins. The raw feed is scanned once and shuffled once;
-    stored rows of other years pass through untouched. Raw rows are kept to
-    dates inside the reload years, so both sides split on the same years.
+    (landed_at, values) wins. Stored rows of other years are not shuffled; those
+    whose key the batch holds all the same (a file may hold days of the years
+    beside its own) are left out, as the batch row replaces them.
     """
     in_years = F.year("fecha").isin(years)
     s = stored.select(*sc.DAILY_COLUMNS)
     touched = s.where(in_years).withColumn("landed_at", F.lit(None).cast("timestamp"))
-    both = touched.unionByName(rows.where(in_years).select(*sc.DAILY_COLUMNS, "landed_at"))
+    both = touched.unionByName(rows.select(*sc.DAILY_COLUMNS, "landed_at"))
     merged = cleaning.latest_per_key(both, ["base", "fecha"], "landed_at", sc.DAILY_COLUMNS)
-    return s.where(~in_years).unionByName(merged)
+    replaced = rows.where(~in_years).select("base", "fecha").distinct()
+    return s.where(~in_years).join(replaced, ["base", "fecha"], "left_anti").select(*s.columns).unionByName(merged)
 
 
 def load_daily_observations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -351,10 +362,14 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated stations from the downloaded inventory; fails when it is missing or empty."""
     t = Tables(spark, data_dir)
-    rows = extract.station_inventory_rows(t.payloads)
+    return _downloaded_stations(t.payloads, t.provinces)
+
+
+def _downloaded_stations(payloads: DataFrame, provinces: DataFrame) -> DataFrame:
+    rows = extract.station_inventory_rows(payloads)
     if rows.isEmpty():
         raise extract.MissingInventory("no station inventory among the downloaded responses")
-    return st.clean_stations(rows, t.provinces)[0]
+    return st.clean_stations(rows, provinces)[0]
 
 
 def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +429,9 @@ def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: st
 
 
 def malformed_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.malformed_documents(Tables(spark, data_dir).forecast_xml)
+    """Forecast documents of this run and earlier ones that give no forecast day, to fetch them again."""
+    t = Tables(spark, data_dir)
+    return documents.malformed_documents(t.forecast_xml.unionByName(t.forecast_downloads))
 
 
 # --- files ----------------------------------------------------------------
@@ -439,7 +456,7 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str, files_per_trigger:
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -481,8 +498,9 @@ def stream_response_outcomes(spark: SparkSession, data_dir: str, work: str | Non
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts as ``stream_response_outcomes``, computed as one batch."""
-    return monitoring.outcome_counts(Tables(spark, data_dir).payloads)
+    """Outcomes per ten minutes over the responses of this run and of the backfill, as one batch."""
+    t = Tables(spark, data_dir)
+    return monitoring.outcome_counts(t.payloads.unionByName(t.backfill_payloads))
 
 
 # --- pipeline -------------------------------------------------------------

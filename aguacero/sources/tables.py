@@ -2,46 +2,20 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# a scan split larger than this is spread over more tasks when the cluster has idle cores
-SPREAD_SPLIT_BYTES = 512 << 10
-SPREAD_TARGET_BYTES = 256 << 10
 
-
-def _bytes(spark: SparkSession, path: str) -> int:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jvm_path).getLength())
-
-
-def spread_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """``df`` repartitioned when its scan arrives in fewer splits than the cluster has cores.
-
-    A table written as one large row group is read by a single task, and every
-    narrow step after it (the cleaning of a raw feed) would run on one core. A
-    round-robin repartition spreads those rows at the cost of one exchange.
-    Large tables made of many files already arrive in enough splits and are
-    left alone; so are small tables. Filters and column pruning still reach the
-    scan below the exchange.
-    """
-    splits = df.rdd.getNumPartitions()
-    cores = spark.sparkContext.defaultParallelism
-    if splits >= cores:
-        return df
-    size = _bytes(spark, path)
-    if size / max(splits, 1) <= SPREAD_SPLIT_BYTES:
-        return df
-    return df.repartition(min(cores, math.ceil(size / SPREAD_TARGET_BYTES)))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``data_dir``, a file or a folder of files."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    path = os.path.join(data_dir, f"{name}.parquet")
-    return spread_scan(spark, spark.read.parquet(path), path)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 class Tables:
