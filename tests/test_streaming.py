@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from aguacero.plans import jobs
+from aguacero.streaming import monitoring
 
 from compare import spark_rows
 
@@ -65,4 +66,4 @@ def test_response_stream_counts_equal_batch(spark, sf_dir):
     d = data_copy(sf_dir, [])
     split_table(spark, sf_dir, "payloads", 3, d)
     got = jobs.stream_response_outcomes(spark, d, work=tempfile.mkdtemp(prefix="stream-work-"))
-    assert spark_rows(got) == spark_rows(jobs.response_outcomes(spark, sf_dir))
+    assert spark_rows(got) == spark_rows(monitoring.outcome_counts(spark.read.parquet(f"{sf_dir}/payloads.parquet")))
