@@ -177,3 +177,65 @@ def approx_rain_percentiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY)
            .agg(F.count(F.lit(1)).alias("n_wet"), q.alias("q")))
     return out.select("base", "n_wet", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+# --- completing the record ------------------------------------------------
+
+def _days_with(condition) -> F.Column:
+    """The number of rows that meet ``condition``; null when its measure never had a value."""
+    return F.sum(condition.cast("int")).cast("int")
+
+
+def provisional_months(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Monthly summaries from daily rows for the station-months that ``monthly`` lacks."""
+    months = daily.groupBy("base", F.trunc("fecha", "month").alias("fecha")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("prec").alias("p_mes"),
+        F.avg("tmax").alias("tm_max"), F.avg("tmed").alias("tm_mes"), F.avg("tmin").alias("tm_min"),
+        F.min("tmax").alias("ti_max"), F.max("tmin").alias("ts_min"),
+        _days_with(F.col("prec") >= 0.1).alias("np_001"), _days_with(F.col("prec") >= 1).alias("np_010"),
+        _days_with(F.col("prec") >= 10).alias("np_100"), _days_with(F.col("prec") >= 30).alias("np_300"),
+        _days_with(F.col("tmin") <= 0).alias("nt_00"), _days_with(F.col("tmax") >= 30).alias("nt_30"))
+    return months.join(monthly.select("base", "fecha"), ["base", "fecha"], "left_anti")
+
+
+def drought_index(monthly: DataFrame) -> DataFrame:
+    """Rain of each three-month period in standard deviations from its normal for that calendar month.
+
+    Only periods whose three months all have a rain total count, also towards the normal.
+    """
+    last_three = Window.partitionBy("base").orderBy("month").rangeBetween(-2, 0)
+    periods = (monthly.where(F.col("p_mes").isNotNull())
+               .select("base", "fecha", "p_mes", (F.year("fecha") * 12 + F.month("fecha")).alias("month"))
+               .select("base", "fecha", F.count("p_mes").over(last_three).alias("months"),
+                       F.round(F.sum("p_mes").over(last_three), 1).alias("rain_3m"))
+               .where(F.col("months") == 3))
+    same_month = Window.partitionBy("base", F.month("fecha"))
+    rain = F.col("rain_3m")
+    varies = F.max(rain).over(same_month) > F.min(rain).over(same_month)
+    index = (rain - F.avg(rain).over(same_month)) / F.stddev_pop(rain).over(same_month)
+    return periods.select("base", "fecha", "rain_3m", F.avg(rain).over(same_month).alias("normal_3m"),
+                          F.count(rain).over(same_month).alias("years"), F.when(varies, index).alias("drought_index"))
+
+
+def fill_station_gaps(daily: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Estimated maximum temperature for the days a station lacks, from its neighbours' departures that day.
+
+    ``pairs`` holds the neighbouring stations (id_a, id_b), each pair once. The gaps
+    are found first, so only they fan out to neighbours, not the whole history.
+    """
+    seen = daily.where(F.col("tmax").isNotNull()).select("base", "fecha", "tmax", F.month("fecha").alias("month"))
+    normals = seen.groupBy("base", "month").agg(F.avg("tmax").alias("normal"))
+    departures = seen.join(normals, ["base", "month"]).select(
+        F.col("base").alias("neighbour"), "fecha", (F.col("tmax") - F.col("normal")).alias("departure"))
+    following = F.lead("fecha").over(Window.partitionBy("base").orderBy("fecha"))
+    gaps = (seen.select("base", "fecha", following.alias("following"))
+            .where(F.datediff("following", "fecha") > 1)
+            .select("base", F.explode(F.sequence(F.date_add("fecha", 1), F.date_sub("following", 1))).alias("fecha"))
+            .withColumn("month", F.month("fecha")).join(normals, ["base", "month"]))
+    both_ways = F.explode(F.array(F.struct(F.col("id_a").alias("base"), F.col("id_b").alias("neighbour")),
+                                  F.struct(F.col("id_b").alias("base"), F.col("id_a").alias("neighbour"))))
+    near = pairs.select(both_ways.alias("p")).select("p.*")
+    return (gaps.join(near, "base").join(departures, ["neighbour", "fecha"])
+            .groupBy("base", "fecha")
+            .agg((F.first("normal") + F.avg("departure")).alias("estimate"), F.count(F.lit(1)).alias("neighbours")))

@@ -10,8 +10,9 @@ result does not depend on row order or partitioning.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
@@ -26,17 +27,21 @@ PROVINCE_FORECAST_COLUMNS = [
     "temperatura_minima", "humedad_relativa_maxima", "humedad_relativa_minima",
     "sens_termica_maxima", "sens_termica_minima", "racha_max", "uv_max", "cota_nieve_prov",
 ]
+OUTLOOK_DAYS = 7
 OUTLOOK_COLUMNS = [c for c in PROVINCE_FORECAST_COLUMNS if c != "fecha"] + ["tmin_desviacion"]
 
 
-def latest_forecast(forecast: DataFrame) -> DataFrame:
-    """One row per (municipio, fecha); each measure from the newest issue that has it."""
+def latest_forecast(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (municipio, fecha); each measure from the newest issue that has it.
+
+    Columns named in ``by`` keep groups of rows apart and come first.
+    """
     aggs = [
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("elaborado"))).alias(c)
         for c in sc.FORECAST_MEASURES
     ]
-    out = forecast.groupBy("municipio", "fecha").agg(*aggs)
-    return out.select(F.substring("municipio", 1, 2).alias("provincia"), "municipio", "fecha",
+    out = forecast.groupBy(*by, "municipio", "fecha").agg(*aggs)
+    return out.select(*by, F.substring("municipio", 1, 2).alias("provincia"), "municipio", "fecha",
                       *sc.FORECAST_MEASURES)
 
 
@@ -46,14 +51,32 @@ def _province_aggs() -> list:
             + [F.min(c).alias(c) for c in PROVINCE_MIN])
 
 
-def province_forecast(latest: DataFrame) -> DataFrame:
+def province_forecast(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest municipal forecasts rolled up to (provincia, fecha); sky state is not carried."""
-    return latest.groupBy("provincia", "fecha").agg(*_province_aggs()).select(*PROVINCE_FORECAST_COLUMNS)
+    return latest.groupBy(*by, "provincia", "fecha").agg(*_province_aggs()).select(*by, *PROVINCE_FORECAST_COLUMNS)
+
+
+def _outlook(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    aggs = _province_aggs() + [F.stddev_pop("temperatura_minima").alias("tmin_desviacion")]
+    return days.groupBy(*by, "provincia").agg(*aggs).select(*by, *OUTLOOK_COLUMNS)
 
 
-def province_outlook(pforecast: DataFrame, as_of: dt.date) -> DataFrame:
+def province_outlook(pforecast: DataFrame, as_of: dt.date | Column) -> DataFrame:
     """Seven days from ``as_of`` per province, with the spread of daily minima."""
     start = F.lit(as_of)
-    window = pforecast.where((F.col("fecha") >= start) & (F.col("fecha") < F.date_add(start, 7)))
-    aggs = _province_aggs() + [F.stddev_pop("temperatura_minima").alias("tmin_desviacion")]
-    return window.groupBy("provincia").agg(*aggs).select(*OUTLOOK_COLUMNS)
+    return _outlook(pforecast.where((F.col("fecha") >= start) & (F.col("fecha") < F.date_add(start, OUTLOOK_DAYS))))
+
+
+def outlook_archive(forecast: DataFrame) -> DataFrame:
+    """The outlook of every day from the first issue to the last, from the issues known on that day.
+
+    A forecast row counts in the outlooks from its issue day to its forecast date, at
+    most seven, so each row is copied to those days only and never to all days.
+    """
+    issued, last_issue = F.to_date("elaborado"), forecast.agg(F.to_date(F.max("elaborado"))).scalar()
+    first_day = F.greatest(issued, F.date_sub("fecha", OUTLOOK_DAYS - 1))
+    last_day = F.least("fecha", last_issue)
+    known = (forecast.withColumns({"__first": first_day, "__last": last_day}).where("__first <= __last")
+             .withColumn("as_of", F.explode(F.sequence("__first", "__last"))))
+    by = ["as_of"]
+    return _outlook(province_forecast(latest_forecast(known, by), by), by)

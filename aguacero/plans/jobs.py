@@ -35,6 +35,8 @@ AS_OF = dt.date(2027, 1, 10)
 RUN_START = dt.datetime(2027, 1, 8, tzinfo=dt.timezone.utc)
 # the start of the seven-day province outlook
 OUTLOOK_FROM = dt.date(2026, 12, 28)
+# how far away stations may be that fill a gap in another's record
+GAP_RADIUS_KM = 100.0
 
 
 class EmptyInventory(RuntimeError):
@@ -230,6 +232,11 @@ def province_outlook(spark: SparkSession, data_dir: str, as_of: dt.date = OUTLOO
     return forecast.province_outlook(province_forecast(spark, data_dir), as_of)
 
 
+def outlook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province outlook as it stood on each past day, to judge it by what was known then."""
+    return forecast.outlook_archive(load_forecasts(spark, data_dir))
+
+
 # --- checks ---------------------------------------------------------------
 
 def constraint_violations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -313,6 +320,24 @@ def approx_rain_percentiles(spark: SparkSession, data_dir: str, as_of: dt.date =
     return climate.approx_rain_percentiles(load_daily_observations(spark, data_dir, as_of))
 
 
+def provisional_months(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Monthly summaries from daily rows where the monthly feed has not delivered the month."""
+    return climate.provisional_months(load_daily_observations(spark, data_dir, as_of),
+                                      load_monthly_observations(spark, data_dir, as_of))
+
+
+def drought_index(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How dry or wet each three-month period was against the same months of other years."""
+    return climate.drought_index(load_monthly_observations(spark, data_dir, as_of))
+
+
+def fill_station_gaps(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                      radius_km: float = GAP_RADIUS_KM) -> DataFrame:
+    """Missing daily maximum temperatures estimated from the stations within ``radius_km``."""
+    return climate.fill_station_gaps(load_daily_observations(spark, data_dir, as_of),
+                                     station_neighbours(spark, data_dir, radius_km))
+
+
 def station_neighbours(spark: SparkSession, data_dir: str,
                        radius_km: float = spatial.NEIGHBOUR_RADIUS_KM) -> DataFrame:
     return spatial.station_neighbours(load_stations(spark, data_dir), radius_km)

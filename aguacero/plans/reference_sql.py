@@ -469,3 +469,86 @@ score AS (
 )
 SELECT f.provincia, f.lead, f.a, f.b, f.n_train, coalesce(s.n_test, 0) AS n_test, s.rmse_raw, s.rmse_fit
 FROM fit f LEFT JOIN score s ON s.provincia = f.provincia AND s.lead = f.lead"""
+
+# --- completing the record ------------------------------------------------
+
+PROVISIONAL_MONTHS_SQL = f"""WITH {DAILY_CTES},{MONTHLY_CTES}
+SELECT base, CAST(date_trunc('month', fecha) AS DATE) AS fecha, count(*) AS days, sum(prec) AS p_mes,
+  avg(tmax) AS tm_max, avg(tmed) AS tm_mes, avg(tmin) AS tm_min, min(tmax) AS ti_max, max(tmin) AS ts_min,
+  CASE WHEN count(prec) > 0 THEN count(*) FILTER (prec >= 0.1) END AS np_001,
+  CASE WHEN count(prec) > 0 THEN count(*) FILTER (prec >= 1) END AS np_010,
+  CASE WHEN count(prec) > 0 THEN count(*) FILTER (prec >= 10) END AS np_100,
+  CASE WHEN count(prec) > 0 THEN count(*) FILTER (prec >= 30) END AS np_300,
+  CASE WHEN count(tmin) > 0 THEN count(*) FILTER (tmin <= 0) END AS nt_00,
+  CASE WHEN count(tmax) > 0 THEN count(*) FILTER (tmax >= 30) END AS nt_30
+FROM daily d
+WHERE NOT EXISTS (SELECT 1 FROM monthly m WHERE m.base = d.base AND m.fecha = date_trunc('month', d.fecha))
+GROUP BY base, date_trunc('month', fecha)"""
+
+DROUGHT_INDEX_SQL = f"""WITH {MONTHLY_CTES},
+periods AS (
+  SELECT c.base, c.fecha, round(c.p_mes + b.p_mes + a.p_mes, 1) AS rain_3m
+  FROM monthly c
+  JOIN monthly b ON b.base = c.base AND b.fecha = c.fecha - INTERVAL 1 MONTH
+  JOIN monthly a ON a.base = c.base AND a.fecha = c.fecha - INTERVAL 2 MONTH
+  WHERE c.p_mes + b.p_mes + a.p_mes IS NOT NULL
+),
+normals AS (
+  SELECT base, month(fecha) AS m, avg(rain_3m) AS normal_3m, count(*) AS years,
+    CASE WHEN max(rain_3m) > min(rain_3m) THEN stddev_pop(rain_3m) END AS spread
+  FROM periods GROUP BY ALL
+)
+SELECT base, fecha, rain_3m, normal_3m, years, (rain_3m - normal_3m) / spread AS drought_index
+FROM periods JOIN normals USING (base) WHERE m = month(fecha)"""
+
+FILL_STATION_GAPS_SQL = f"""WITH {DAILY_CTES},{STATION_CTES},
+located AS (SELECT id, radians(latitud) AS la, radians(longitud) AS lo FROM stations
+            WHERE latitud IS NOT NULL AND longitud IS NOT NULL),
+near AS (
+  SELECT a.id AS base, b.id AS neighbour FROM located a JOIN located b ON a.id <> b.id
+  WHERE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+    + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) <= 100.0
+),
+seen AS (SELECT base, fecha, tmax FROM daily WHERE tmax IS NOT NULL),
+normals AS (SELECT base, month(fecha) AS m, avg(tmax) AS normal FROM seen GROUP BY ALL),
+days AS (
+  SELECT base, CAST(unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY)) AS DATE) AS fecha
+  FROM seen GROUP BY base
+),
+gaps AS (SELECT * FROM days ANTI JOIN seen USING (base, fecha))
+SELECT g.base, g.fecha, any_value(n.normal) + avg(s.tmax - o.normal) AS estimate, count(*) AS neighbours
+FROM gaps g
+JOIN normals n ON n.base = g.base AND n.m = month(g.fecha)
+JOIN near ON near.base = g.base
+JOIN seen s ON s.base = near.neighbour AND s.fecha = g.fecha
+JOIN normals o ON o.base = s.base AND o.m = month(s.fecha)
+GROUP BY g.base, g.fecha"""
+
+OUTLOOK_ARCHIVE_SQL = f"""WITH {FORECAST_CTES},
+issue_days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(elaborado AS DATE)), max(CAST(elaborado AS DATE)), INTERVAL 1 DAY))
+    AS DATE) AS as_of FROM fc
+),
+latest AS (
+  SELECT as_of, substr(municipio, 1, 2) AS provincia, municipio, fecha,
+    {", ".join(f"arg_max({c}, CASE WHEN {c} IS NOT NULL THEN elaborado END) AS {c}" for c in sc.FORECAST_MEASURES)}
+  FROM fc JOIN issue_days ON CAST(elaborado AS DATE) <= as_of AND fecha >= as_of AND fecha < as_of + INTERVAL 7 DAY
+  GROUP BY as_of, municipio, fecha
+),
+pforecast AS (
+  SELECT as_of, provincia, fecha,
+    {", ".join(f"avg({c}) AS {c}" for c in ["prob_precipitacion", "viento_velocidad"])},
+    {", ".join(f"max({c}) AS {c}" for c in ["temperatura_maxima", "humedad_relativa_maxima", "sens_termica_maxima",
+                                           "racha_max", "uv_max", "cota_nieve_prov"])},
+    {", ".join(f"min({c}) AS {c}" for c in ["temperatura_minima", "humedad_relativa_minima", "sens_termica_minima"])}
+  FROM latest GROUP BY as_of, provincia, fecha
+)
+SELECT as_of, provincia,
+  avg(prob_precipitacion) AS prob_precipitacion, avg(viento_velocidad) AS viento_velocidad,
+  max(temperatura_maxima) AS temperatura_maxima, min(temperatura_minima) AS temperatura_minima,
+  max(humedad_relativa_maxima) AS humedad_relativa_maxima,
+  min(humedad_relativa_minima) AS humedad_relativa_minima,
+  max(sens_termica_maxima) AS sens_termica_maxima, min(sens_termica_minima) AS sens_termica_minima,
+  max(racha_max) AS racha_max, max(uv_max) AS uv_max, max(cota_nieve_prov) AS cota_nieve_prov,
+  stddev_pop(temperatura_minima) AS tmin_desviacion
+FROM pforecast GROUP BY as_of, provincia"""

@@ -42,6 +42,10 @@ CASES = {
     "forecast_verification": (jobs.forecast_verification, ref.FORECAST_VERIFICATION_SQL),
     "forecast_revisions": (jobs.forecast_revisions, ref.FORECAST_REVISIONS_SQL),
     "forecast_bias_correction": (jobs.forecast_bias_correction, ref.FORECAST_BIAS_CORRECTION_SQL),
+    "provisional_months": (jobs.provisional_months, ref.PROVISIONAL_MONTHS_SQL),
+    "drought_index": (jobs.drought_index, ref.DROUGHT_INDEX_SQL),
+    "fill_station_gaps": (jobs.fill_station_gaps, ref.FILL_STATION_GAPS_SQL),
+    "outlook_archive": (jobs.outlook_archive, ref.OUTLOOK_ARCHIVE_SQL),
 }
 
 
