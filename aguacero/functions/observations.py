@@ -26,11 +26,11 @@ def encode_hour(c: Column) -> Column:
     )
 
 
-def decode_precipitation(c: Column) -> Column:
-    """``Ip`` gives 0.09 and ``Acum`` null; otherwise the decimal-comma number."""
+def decode_precipitation(c: Column, comma: bool = True) -> Column:
+    """``Ip`` gives 0.09 and ``Acum`` null; otherwise the number, with a decimal comma or point."""
     s = F.trim(c)
     return (
         F.when(s == TRACE, F.lit(TRACE_MM))
         .when(s == ACCUMULATED, F.lit(None).cast("double"))
-        .otherwise(to_double(c, comma=True))
+        .otherwise(to_double(c, comma))
     )

@@ -51,22 +51,23 @@ def parse_issue_time(c: Column) -> Column:
 
 # --- daily ----------------------------------------------------------------
 
-def daily_measures(raw: DataFrame) -> list[Column]:
+def daily_measures(comma: bool = True) -> list[Column]:
     """The 15 typed daily measures from their raw text, in curated order."""
-    cols = [to_whole(F.col("dir"), comma=True).alias("dir")]
+    cols = [to_whole(F.col("dir"), comma).alias("dir")]
     cols += [encode_hour(F.col(c)).alias(c) for c in sc.DAILY_HOURS]
-    cols.append(decode_precipitation(F.col("prec")).alias("prec"))
-    cols += [to_double(F.col(c), comma=True).alias(c) for c in sc.DAILY_PLAIN]
+    cols.append(decode_precipitation(F.col("prec"), comma).alias("prec"))
+    cols += [to_double(F.col(c), comma).alias(c) for c in sc.DAILY_PLAIN]
     return cols
 
 
-def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma: bool = True) -> DataFrame:
     """Typed daily rows with ``landed_at``, before one row per key is chosen.
 
     Keeps rows whose ``year`` partition is in ``years`` (all when None), whose
     ``fecha`` is a valid ``YYYY-MM-DD`` date and with at least one of the 15
     measures neither null nor blank (``Acum`` counts as present, although it
-    decodes to null).
+    decodes to null). Numbers have a decimal comma as the feed sends them; landed
+    files hold plain numbers (``comma`` false).
     """
     df = raw
     if years is not None:
@@ -74,7 +75,7 @@ def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None) -> Data
     fecha = parse_day(F.col("fecha"))
     df = df.where(F.col("base").isNotNull() & fecha.isNotNull()
                   & any_of(is_present(F.col(c)) for c in sc.DAILY_MEASURES))
-    return df.select(F.col("base"), fecha.alias("fecha"), *daily_measures(df),
+    return df.select(F.col("base"), fecha.alias("fecha"), *daily_measures(comma),
                      F.col("landed_at"))
 
 
@@ -91,9 +92,9 @@ def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]
     return df.groupBy(*key).agg(best).select(*key, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
-def clean_daily(raw: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+def clean_daily(raw: DataFrame, years: Iterable[int] | None = None, comma: bool = True) -> DataFrame:
     """Cleaned daily batch: one row per (base, fecha), the latest landing winning."""
-    rows = clean_daily_rows(raw, years)
+    rows = clean_daily_rows(raw, years, comma)
     return latest_per_key(rows, ["base", "fecha"], "landed_at", sc.DAILY_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,15 +181,23 @@ def forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_forecast_rows(t.forecast_raw, forecast_cutoff(t.forecast_loaded))
 
 
+def add_forecasts(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """``stored`` with the usable rows of ``raw`` whose (elaborado, fecha, municipio) it lacks."""
+    return stored.unionByName(new_forecasts(stored, raw))
+
+
+def new_forecasts(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The cleaned rows of the latest raw issues whose key ``stored`` lacks."""
+    cutoff = forecast_cutoff(stored)
+    recent = stored if cutoff is None else stored.where(F.col("elaborado") > F.lit(cutoff).cast("timestamp_ntz"))
+    batch = cleaning.clean_forecast_rows(raw, cutoff)
+    return merge.new_keys(recent, batch, sc.FORECAST_KEY).select(*stored.columns)
+
+
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecasts plus the batch rows with new (elaborado, fecha, municipio) keys."""
     t = Tables(spark, data_dir)
-    stored = t.forecast_loaded.select(*sc.FORECAST_COLUMNS)
-    cutoff = forecast_cutoff(stored)
-    batch = cleaning.clean_forecast_rows(t.forecast_raw, cutoff)
-    candidates = stored if cutoff is None else stored.where(
-        F.col("elaborado") > F.lit(cutoff).cast("timestamp_ntz"))
-    return merge.insert_if_absent(stored, batch, sc.FORECAST_KEY, candidates)
+    return add_forecasts(t.forecast_loaded.select(*sc.FORECAST_COLUMNS), t.forecast_raw)
 
 
 def forecast_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,36 +432,62 @@ def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- landing --------------------------------------------------------------
 
-def land_station_history(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land this run's daily and monthly history answers; returns the per station-year manifest.
+def land_history(payloads: DataFrame, root: str) -> DataFrame:
+    """Land the daily and monthly history answered in ``payloads``; returns the station-year manifest.
 
-    Files go under ``landing_root`` (a fresh folder of the shared work area when
-    None): ``DIA/`` and ``MES/``, one gzip JSON-lines file per station-year.
+    Files go to ``DIA/`` and ``MES/`` under ``root``, one per station-year.
     """
-    payloads = Tables(spark, data_dir).payloads
-    root = landing_root or new_work_dir(spark, "landing")
     manifest = cut_lineage(extract.history_manifest(payloads))
     for feed, records in (("DIA", extract.extract_daily(payloads)),
                           ("MES", extract.extract_monthly(payloads))):
-        m = manifest.where(F.col("feed") == feed)
-        landing.write_history_files(records, m, root, feed)
+        landing.write_history_files(records, manifest.where(F.col("feed") == feed), root, feed)
     return manifest.select("feed", "base", "year", "rows", "marker")
 
 
-def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Shred the downloaded forecast documents, land their rows and archive the documents.
+def land_station_history(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land this run's history answers under ``landing_root`` (a fresh folder when None)."""
+    return land_history(Tables(spark, data_dir).payloads, landing_root or new_work_dir(spark, "landing"))
+
+
+def load_landed_history(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the history of a backfill, then load the landed files into the curated daily table.
+
+    Every landed year counts, also those already stored; failed or empty requests
+    leave the stored rows as they are.
+    """
+    t = Tables(spark, data_dir)
+    root = landing_root or new_work_dir(spark, "landing")
+    land_history(t.backfill_payloads, root)
+    landed = landing.scan_history_files(spark, os.path.join(root, "DIA"), landing.DAILY_TEXT)
+    batch = cleaning.clean_daily(landed, comma=False)
+    return merge.upsert(t.daily_loaded.select(*sc.DAILY_COLUMNS), batch, ["base", "fecha"])
+
+
+def land_documents(docs: DataFrame, root: str) -> DataFrame:
+    """Shred forecast documents, land their rows and archive the documents under ``root``.
 
     Returns the raw forecast rows now held by the partitions this batch landed.
-    Malformed documents are listed by ``malformed_forecast_documents``.
+    Failed documents are listed by ``malformed_forecast_documents``.
     """
-    docs = Tables(spark, data_dir).forecast_xml
-    root = landing_root or new_work_dir(spark, "forecast-landing")
-    rows = documents.forecast_document_rows(docs)
-    landed = landing.write_forecast_rows(rows, os.path.join(root, "rows"))
+    landed = landing.write_forecast_rows(documents.forecast_document_rows(docs), os.path.join(root, "rows"))
     landing.archive_documents(docs, os.path.join(root, "documents"))
     return landed
 
 
+def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land this run's forecast documents under ``landing_root`` (a fresh folder when None)."""
+    return land_documents(Tables(spark, data_dir).forecast_xml, landing_root or new_work_dir(spark, "forecast-landing"))
+
+
+def load_landed_forecasts(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the downloaded forecast documents, then load the landed files into the curated forecast table."""
+    t = Tables(spark, data_dir)
+    root = landing_root or new_work_dir(spark, "forecast-landing")
+    land_documents(t.forecast_downloads.unionByName(t.forecast_xml), root)
+    landed = landing.read_landed_forecasts(spark, os.path.join(root, "rows"))
+    return add_forecasts(t.forecast_loaded.select(*sc.FORECAST_COLUMNS), landed)
+
+
 def malformed_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast documents of this run and earlier ones that give no forecast day, to fetch them again."""
     t = Tables(spark, data_dir)
@@ -531,13 +566,22 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- pipeline -------------------------------------------------------------
 
 def run_update(spark: SparkSession, data_dir: str, warehouse: str | None = None,
-               run_id: str = "update") -> DataFrame:
+               run_id: str | None = None) -> DataFrame:
     """The end-to-end update into a warehouse folder (a fresh one when None)."""
     from aguacero.plans import pipeline
     warehouse = warehouse or new_work_dir(spark, "warehouse")
     return pipeline.run_update(spark, data_dir, warehouse, run_id)
 
 
+def run_chosen_feeds(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                     feeds: Sequence[str] = ("daily", "forecast")) -> DataFrame:
+    """Load the chosen feeds, each only if its batch keeps the rules; stations continue those of the backfill."""
+    from aguacero.plans import pipeline
+    t = Tables(spark, data_dir)
+    return pipeline.run_chosen_feeds(spark, data_dir, warehouse or new_work_dir(spark, "warehouse"), feeds,
+                                     stations=_downloaded_stations(t.backfill_payloads, t.provinces))
+
+
 def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """The daily load stopped after some of its years and restarted; equals the uninterrupted load."""
     from aguacero.plans import pipeline

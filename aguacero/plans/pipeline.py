@@ -1,19 +1,18 @@
-"""The end-to-end update run and the restartable daily load.
-
-Each curated and serving table is a versioned table (``sources.versioned``):
-a run writes new versions and commits them, reading the previous committed
-version as its stored input, so rerunning a run id is a no-op and running
-again with a new id on the same inputs gives the same tables, because every
-merge is idempotent. Order: stations, then the observation loads (skipped
-when no history data file changed in the run), the province-day table and
-then the weekly one; then forecasts and the latest-forecast table. The
-province forecast and outlook are views computed at read time.
+"""The end-to-end update run, runs of chosen feeds, and the restartable daily load.
+
+A warehouse is a folder of tables with commit logs (``sources.versioned``). A run
+reads what earlier runs left as its stored input and writes only what changes:
+the years an observation batch touches, and forecast rows with new keys. Every
+merge is idempotent, so running again on the same inputs gives the same tables.
+A stopped run continues when started again with its id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,15 @@ from pyspark.sql import functions as F
 from aguacero import schemas as sc
 from aguacero.operators import cleaning, forecast, incremental, merge, rollups
 from aguacero.plans import jobs
-from aguacero.session import cut_lineage
+from aguacero.session import new_work_dir
 from aguacero.sources.tables import Tables
 from aguacero.sources.versioned import VersionedTable
 
 DATASETS = ["stations", "daily", "monthly", "province_daily", "province_weekly", "forecast",
             "latest_forecast"]
 OBSERVATION_DATASETS = {"daily", "monthly", "province_daily", "province_weekly"}
+FEEDS = ["daily", "monthly", "forecast"]
+MUNICIPALITY_LENGTH = 5
 
 
 def _year_rows(df: DataFrame, y: int) -> DataFrame:
@@ -35,96 +36,186 @@ def _year_rows(df: DataFrame, y: int) -> DataFrame:
     return df.where((F.col("fecha") >= F.lit(dt.date(y, 1, 1))) & (F.col("fecha") <= F.lit(dt.date(y, 12, 31))))
 
 
-def load_daily_by_year(spark: SparkSession, stored: DataFrame, batch: DataFrame, table: VersionedTable,
-                       run_id: str, stop_after: int | None = None) -> DataFrame:
-    """Upsert ``batch`` into ``stored`` as version ``run_id`` of ``table``, one year per commit.
+def staged_by_year(batch: DataFrame) -> DataFrame:
+    """``batch`` written once, partitioned by ``year``, so each year can be read alone."""
+    folder = new_work_dir(batch.sparkSession, "batch")
+    batch = batch.withColumn("year", F.year("fecha"))
+    batch.repartition("year", "base").write.partitionBy("year").parquet(folder)
+    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
+
 
-    The cleaned batch is checkpointed once, so the per-year jobs do not clean
-    the raw feed again; years are the distinct years of both sides, bounded by
-    the calendar.
+def load_by_year(stored: DataFrame, staged: DataFrame, table: VersionedTable, run_id: str) -> None:
+    """Upsert a staged batch into ``table`` by station and date, rewriting only the years it touches.
+
+    A table without any finished run starts from all rows of ``stored``.
     """
-    batch = cut_lineage(batch.select(*sc.DAILY_COLUMNS))
-    years_df = stored.select(F.year("fecha").alias("y")).union(batch.select(F.year("fecha").alias("y")))
-    years = [r.y for r in years_df.distinct().collect()]
-    table.write_by_year(
-        run_id, years,
-        lambda y: merge.upsert(_year_rows(stored.select(*sc.DAILY_COLUMNS), y), _year_rows(batch, y),
-                               ["base", "fecha"]),
-        stop_after)
-    return table.read().select(*sc.DAILY_COLUMNS)
+    if table.is_committed(run_id):
+        return
+    years = staged.select("year")
+    if table.read() is None:
+        years = years.union(stored.select(F.year("fecha")))
+    touched = [r.year for r in years.distinct().collect()]
+    earlier = stored if table.read() is None else table.read(touched)
+    rows = staged.drop("year") if earlier is None else merge.upsert(
+        earlier.select(*stored.columns), staged, ["base", "fecha"])
+    table.write_years(run_id, touched, rows.withColumn("year", F.year("fecha")))
 
 
 def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str, run_id: str = "daily",
                        stop_after: int | None = None, as_of: dt.date = jobs.AS_OF) -> DataFrame:
-    """The daily load as a restartable job: rerunning it finishes whatever an earlier attempt left."""
-    t = Tables(spark, data_dir)
+    """The daily load year by year: rerunning it finishes whatever years an earlier attempt left."""
+    stored = Tables(spark, data_dir).daily_loaded.select(*sc.DAILY_COLUMNS)
     table = VersionedTable(spark, table_root)
-    return load_daily_by_year(spark, t.daily_loaded, jobs.daily_batch(spark, data_dir, as_of), table,
-                              run_id, stop_after)
-
-
-def _count(table: VersionedTable, fallback: DataFrame | None = None) -> int:
-    df = table.read()
-    if df is None:
-        df = fallback
-    return 0 if df is None else df.count()
-
-
-def run_update(spark: SparkSession, data_dir: str, warehouse: str, run_id: str,
+    if not table.is_committed(run_id):
+        staged = staged_by_year(jobs.daily_batch(spark, data_dir, as_of))
+        years = staged.select("year").union(stored.select(F.year("fecha"))).distinct().collect()
+        table.write_by_year(
+            run_id, [r.year for r in years],
+            lambda y: merge.upsert(_year_rows(stored, y), staged.where(F.col("year") == y), ["base", "fecha"]),
+            stop_after)
+    loaded = table.read()
+    return stored if loaded is None else loaded.select(*stored.columns)
+
+
+class Warehouse:
+    """The tables of a warehouse folder during one run, and the steps that fill them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, run_id: str | None, as_of: dt.date,
+                 stations: DataFrame | None = None):
+        self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
+        self.run_id = run_id or uuid.uuid4().hex
+        self.input = Tables(spark, data_dir)
+        self.tables = {n: VersionedTable(spark, os.path.join(root, n))
+                       for n in [*DATASETS, "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
+        self.before = {
+            "stations": spark.createDataFrame([], sc.STATIONS) if stations is None else stations,
+            "daily": self.input.daily_loaded.select(*sc.DAILY_COLUMNS),
+            "monthly": spark.createDataFrame([], sc.MONTHLY),
+            "forecast": self.input.forecast_loaded.select(*sc.FORECAST_COLUMNS),
+        }
+
+    def stored(self, name: str) -> DataFrame | None:
+        """What earlier runs left of ``name``; before the first of them, what older loads left."""
+        rows = self.tables[name].read()
+        return self.before.get(name) if rows is None else rows
+
+    def count(self, name: str) -> int:
+        rows = self.stored(name)
+        return 0 if rows is None else rows.count()
+
+    def merge_stations(self) -> None:
+        """Stations that left the inventory stay; those without a known province are set aside."""
+        loaded = jobs.load_stations(self.spark, self.data_dir)
+        self.tables["station_quarantine"].write_whole(self.run_id, jobs.station_quarantine(self.spark, self.data_dir))
+        self.tables["stations"].write_whole(self.run_id, merge.upsert(self.stored("stations"), loaded, ["id"]))
+
+    def observations(self, feed: str) -> DataFrame:
+        """The staged daily or monthly batch of this run."""
+        stored = None if feed == "monthly" and self.tables[feed].read() is None else self.stored(feed)
+        years = jobs._reload_year_list(self.spark, stored, self.as_of)
+        if feed == "daily":
+            return staged_by_year(cleaning.clean_daily(self.input.daily_raw, years))
+        return staged_by_year(cleaning.clean_monthly(self.input.monthly_raw, years))
+
+    def forecasts(self) -> DataFrame:
+        """The cleaned forecast rows of this run, those already stored included."""
+        return cleaning.clean_forecast_rows(self.input.forecast_raw, jobs.forecast_cutoff(self.stored("forecast")))
+
+    def load(self, feed: str, batch: DataFrame) -> None:
+        """Merge a batch into its table: whole rows replace stored observations, stored forecasts stay."""
+        table, stored = self.tables[feed], self.stored(feed)
+        if feed != "forecast":
+            load_by_year(stored, batch, table, self.run_id)
+            return
+        self.tables["forecast_conversion"].write_whole(self.run_id, cleaning.forecast_conversion_report(
+            self.input.forecast_raw, jobs.forecast_cutoff(stored)))
+        new = jobs.new_forecasts(stored, self.input.forecast_raw)
+        table.add(self.run_id, new if table.read() is not None else stored.unionByName(new))
+
+    def refresh_provinces(self) -> None:
+        stations = self.stored("stations")
+        days = rollups.province_daily_stats(self.stored("daily"), stations)
+        months = rollups.province_monthly_stats(self.stored("monthly"), stations)
+        self.tables["province_daily"].write_whole(self.run_id, rollups.province_daily(days, months))
+        self.tables["province_weekly"].write_whole(self.run_id, rollups.province_weekly(self.stored("province_daily")))
+
+    def refresh_latest_forecast(self) -> None:
+        self.tables["latest_forecast"].write_whole(self.run_id, forecast.latest_forecast(self.stored("forecast")))
+
+
+def run_update(spark: SparkSession, data_dir: str, warehouse: str, run_id: str | None = None,
                as_of: dt.date = jobs.AS_OF, run_start: dt.datetime = jobs.RUN_START) -> DataFrame:
     """Load stations, observations and forecasts and refresh the serving tables, in order.
 
-    Returns (dataset, rows, status) per dataset.
+    Observation work is skipped when no history file changed since ``run_start``. The
+    table ``violations`` reports the rows that break a rule before any is written.
+    Returns (dataset, rows, status) per dataset. A stopped run continues under its
+    ``run_id``; a finished one raises ValueError.
     """
-    t = Tables(spark, data_dir)
-    tables = {name: VersionedTable(spark, os.path.join(warehouse, name)) for name in DATASETS}
-    status = {}
+    w = Warehouse(spark, data_dir, warehouse, run_id, as_of)
+    if w.tables["latest_forecast"].is_committed(w.run_id):
+        raise ValueError(f"run {w.run_id} is finished; a further run needs an id of its own")
+    w.merge_stations()
+    changed = not incremental.changed_partitions(w.input.landed_files, run_start).isEmpty()
+    batches = {f: w.observations(f) if changed else w.before[f].limit(0) for f in ("daily", "monthly")}
+    batches["forecast"] = w.forecasts()
+    w.tables["violations"].write_whole(w.run_id, merge.constraint_violations(
+        w.stored("stations"), jobs.station_tables(spark, data_dir)[1], w.input.station_inventory, *batches.values()))
+    if changed:
+        w.load("daily", batches["daily"])
+        w.load("monthly", batches["monthly"])
+        w.refresh_provinces()
+    w.load("forecast", batches["forecast"])
+    w.refresh_latest_forecast()
+    serving_views(spark, warehouse)
+    rows = [(n, w.count(n), "skipped" if n in OBSERVATION_DATASETS and not changed else "written") for n in DATASETS]
+    return spark.createDataFrame(rows, "dataset string, rows bigint, status string")
 
-    stations = cut_lineage(jobs.load_stations(spark, data_dir))
-    tables["stations"].write_whole(run_id, stations)
-    status["stations"] = "written"
-    stations = tables["stations"].read()
 
-    changed = not incremental.changed_partitions(t.landed_files, run_start).isEmpty()
-    if changed:
-        stored_daily = tables["daily"].read()
-        stored_daily = t.daily_loaded if stored_daily is None else stored_daily
-        years = jobs._reload_year_list(spark, stored_daily, as_of)
-        batch = cleaning.clean_daily(t.daily_raw, years)
-        daily = load_daily_by_year(spark, stored_daily, batch, tables["daily"], run_id)
-
-        stored_monthly = tables["monthly"].read()
-        m_years = jobs._reload_year_list(spark, stored_monthly, as_of)
-        m_batch = cleaning.clean_monthly(t.monthly_raw, m_years)
-        monthly = m_batch if stored_monthly is None else merge.upsert(
-            stored_monthly.select(*sc.MONTHLY_COLUMNS), m_batch, ["base", "fecha"])
-        tables["monthly"].write_whole(run_id, cut_lineage(monthly))
-        monthly = tables["monthly"].read()
-
-        d = rollups.province_daily_stats(daily, stations)
-        m = rollups.province_monthly_stats(monthly, stations)
-        tables["province_daily"].write_whole(run_id, cut_lineage(rollups.province_daily(d, m)))
-        tables["province_weekly"].write_whole(
-            run_id, cut_lineage(rollups.province_weekly(tables["province_daily"].read())))
-        status.update({n: "written" for n in OBSERVATION_DATASETS})
+def _refused_rows(feed: str, batch: DataFrame, stations: DataFrame) -> DataFrame:
+    """(dataset, key) of the batch rows that break a rule: unknown stations, overlong municipality codes."""
+    if feed == "forecast":
+        bad, key = batch.where(F.length("municipio") > MUNICIPALITY_LENGTH), sc.FORECAST_KEY
     else:
-        status.update({n: "skipped" for n in OBSERVATION_DATASETS})
-
-    stored_fc = tables["forecast"].read()
-    stored_fc = (t.forecast_loaded if stored_fc is None else stored_fc).select(*sc.FORECAST_COLUMNS)
-    cutoff = jobs.forecast_cutoff(stored_fc)
-    fc_batch = cleaning.clean_forecast_rows(t.forecast_raw, cutoff)
-    candidates = stored_fc if cutoff is None else stored_fc.where(
-        F.col("elaborado") > F.lit(cutoff).cast("timestamp_ntz"))
-    fc = merge.insert_if_absent(stored_fc, fc_batch, sc.FORECAST_KEY, candidates)
-    tables["forecast"].write_whole(run_id, cut_lineage(fc))
-    tables["latest_forecast"].write_whole(
-        run_id, cut_lineage(forecast.latest_forecast(tables["forecast"].read())))
-    status.update({"forecast": "written", "latest_forecast": "written"})
-
-    fallbacks = {"daily": t.daily_loaded}
-    rows = [(n, _count(tables[n], fallbacks.get(n)), status[n]) for n in DATASETS]
-    return spark.createDataFrame(rows, "dataset string, rows bigint, status string")
+        bad, key = batch.join(stations.select(F.col("id").alias("base")), "base", "left_anti"), ["base", "fecha"]
+    return bad.select(F.lit(feed).alias("dataset"), F.to_json(F.struct(*key)).alias("key")).distinct()
+
+
+def run_chosen_feeds(spark: SparkSession, data_dir: str, warehouse: str, feeds: Sequence[str] = ("daily", "forecast"),
+                     run_id: str | None = None, as_of: dt.date = jobs.AS_OF,
+                     stations: DataFrame | None = None) -> DataFrame:
+    """Load the chosen feeds in order, each only if its whole batch keeps the rules.
+
+    The first refusal ends the run; the keys at fault are in the table
+    ``refused_rows``. ``stations`` are those of older loads. Returns (dataset, status,
+    violations, rows).
+    """
+    if not feeds or set(feeds) - set(FEEDS):
+        raise ValueError(f"choose feeds from {FEEDS}, not {list(feeds)}")
+    w = Warehouse(spark, data_dir, warehouse, run_id, as_of, stations)
+    status, refused = dict.fromkeys(["stations", *FEEDS], "not chosen"), {}
+    if set(feeds) & {"daily", "monthly"}:
+        w.merge_stations()
+        status["stations"] = "written"
+    for feed in [f for f in FEEDS if f in feeds]:
+        if refused:
+            status[feed] = "not run"
+            continue
+        batch = w.forecasts() if feed == "forecast" else w.observations(feed)
+        part = f"{w.run_id}-{feed}"
+        w.tables["refused_rows"].add(part, _refused_rows(feed, batch, w.stored("stations")))
+        faults = spark.read.parquet(w.tables["refused_rows"].version_path(part)).count()
+        if faults:
+            refused[feed], status[feed] = faults, "refused"
+        else:
+            w.load(feed, batch)
+            status[feed] = "written"
+    if "written" in (status["daily"], status["monthly"]):
+        w.refresh_provinces()
+    if status["forecast"] == "written":
+        w.refresh_latest_forecast()
+    rows = [(n, s, refused.get(n, 0), w.count(n)) for n, s in status.items()]
+    return spark.createDataFrame(rows, "dataset string, status string, violations bigint, rows bigint")
 
 
 def serving_views(spark: SparkSession, warehouse: str, outlook_from: dt.date = jobs.OUTLOOK_FROM) -> None:

@@ -1,17 +1,13 @@
-"""Versioned Parquet tables with a commit log, for restartable and repeatable loads.
+"""Parquet tables with a commit log, for restartable and repeatable loads.
 
-A table is a folder ``<root>/`` holding one sub-folder per version
+A table is a folder ``<root>/`` holding one sub-folder per run
 (``version=<run id>/``) and a commit log ``_commits/`` (a small Parquet table
-of run id, year and commit time). A load writes a new version for its run id,
-one year partition at a time; each year job commits on its own and is then
-recorded, so after an interruption a restart with the same run id rewrites
-only the years not yet recorded. The version becomes current when its final
-record is appended. Readers only ever read the current version, so they never
-see a half-written table, and the previous version stays intact as the stored
-input of the next load.
-
-Nothing is deleted: an uncommitted version left by a stopped load is ignored
-until a restart with the same run id completes it.
+of run id, year and commit time). A run replaces the whole table, replaces
+some years, or adds rows; what earlier runs wrote and it left alone stays
+where it is. A run that goes year by year records each year, so a restart with
+the same run id writes only the years not yet recorded. A run counts once its
+final record is there. Readers only see finished runs, never a half-written
+table. Old versions stay on disk, so running readers can finish.
 """
 
 from __future__ import annotations
@@ -23,8 +19,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aguacero.sources.text_files import path_exists
+
 COMMITS = "_commits"
-WHOLE = -1  # the year value that records a whole version as committed
+# year values of a run's final record: what the run did to the table
+WHOLE, YEARS, ADDED = -1, -2, -3
 
 
 class LoadInterrupted(RuntimeError):
@@ -36,56 +35,72 @@ class VersionedTable:
         self.spark = spark
         self.root = root
 
-    def _exists(self, path: str) -> bool:
-        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jvm_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
-
-    def _log(self) -> list:
+    def _log(self, run_id: str | None = None) -> list:
         path = os.path.join(self.root, COMMITS)
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return []
-        return self.spark.read.parquet(path).collect()
+        log = self.spark.read.parquet(path)
+        return (log if run_id is None else log.where(F.col("run_id") == run_id)).collect()
 
     def version_path(self, run_id: str) -> str:
         return os.path.join(self.root, f"version={run_id}")
 
-    def current_run(self) -> str | None:
-        done = [r for r in self._log() if r.year == WHOLE]
-        if not done:
-            return None
-        return max(done, key=lambda r: r.committed_at).run_id
+    def _current(self) -> dict[int | str, str]:
+        """The folders that make up the table now, by year or by run."""
+        log, parts = self._log(), {}
+        for run in sorted((r for r in log if r.year < 0), key=lambda r: r.committed_at):
+            path = self.version_path(run.run_id)
+            if run.year == WHOLE:
+                parts = {run.run_id: path}
+            elif run.year == ADDED:
+                parts[run.run_id] = path
+            else:
+                parts |= {r.year: f"{path}/year={r.year}" for r in log if r.run_id == run.run_id and r.year >= 0}
+        return parts
 
     def is_committed(self, run_id: str) -> bool:
-        return any(r.run_id == run_id and r.year == WHOLE for r in self._log())
+        return any(r.year < 0 for r in self._log(run_id))
 
     def committed_years(self, run_id: str) -> set[int]:
-        return {r.year for r in self._log() if r.run_id == run_id and r.year != WHOLE}
+        return {r.year for r in self._log(run_id) if r.year >= 0}
 
-    def _record(self, run_id: str, year: int) -> None:
-        row = [(run_id, int(year), dt.datetime.now(dt.timezone.utc))]
-        (self.spark.createDataFrame(row, "run_id string, year int, committed_at timestamp")
+    def _record(self, run_id: str, *years: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(run_id, int(y), now) for y in years]
+        (self.spark.createDataFrame(rows, "run_id string, year int, committed_at timestamp")
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, COMMITS)))
 
-    def read(self) -> DataFrame | None:
-        """The current version, or None when no version was committed."""
-        run = self.current_run()
-        if run is None:
+    def read(self, years: Iterable[int] | None = None) -> DataFrame | None:
+        """The table as finished runs left it, or None when there is none; of a table by year, the ``years`` only."""
+        parts = self._current()
+        paths = list(parts.values()) if years is None else [parts[y] for y in years if y in parts]
+        if not paths:
             return None
-        df = self.spark.read.parquet(self.version_path(run))
-        return df.drop("year") if "fecha" in df.columns and "year" in df.columns else df
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("version", "year")
 
     def write_whole(self, run_id: str, df: DataFrame) -> None:
-        """Write version ``run_id`` in one job and commit it; nothing happens if it is committed."""
-        if self.is_committed(run_id):
-            return
-        df.write.mode("overwrite").parquet(self.version_path(run_id))
-        self._record(run_id, WHOLE)
+        """Replace the table by ``df``; nothing happens if the run is finished."""
+        self._write(run_id, df, WHOLE)
+
+    def add(self, run_id: str, df: DataFrame) -> None:
+        """Add the rows of ``df``, leaving the others where they are; nothing happens if the run is finished."""
+        self._write(run_id, df, ADDED)
+
+    def _write(self, run_id: str, df: DataFrame, kind: int) -> None:
+        if not self.is_committed(run_id):
+            df.write.mode("overwrite").parquet(self.version_path(run_id))
+            self._record(run_id, kind)
+
+    def write_years(self, run_id: str, years: Iterable[int], df: DataFrame) -> None:
+        """Replace the given years by the rows of ``df`` (with a column ``year``) in one job; the other years stay."""
+        if not self.is_committed(run_id):
+            df.write.mode("overwrite").partitionBy("year").parquet(self.version_path(run_id))
+            self._record(run_id, *years, YEARS)
 
     def write_by_year(self, run_id: str, years: Iterable[int],
                       rows_of_year: Callable[[int], DataFrame],
                       stop_after: int | None = None) -> None:
-        """Write version ``run_id`` year by year, skipping years already recorded, then commit it.
+        """Replace the given years one by one, skipping those already recorded; the other years stay.
 
         ``rows_of_year(y)`` gives the complete rows of year ``y``. With
         ``stop_after``, the load raises LoadInterrupted after writing that
@@ -93,18 +108,9 @@ class VersionedTable:
         """
         if self.is_committed(run_id):
             return
-        done = self.committed_years(run_id)
-        written = 0
-        for y in sorted(set(years) - done):
+        for written, y in enumerate(sorted(set(years) - self.committed_years(run_id))):
             if stop_after is not None and written >= stop_after:
                 raise LoadInterrupted(f"stopped after {written} years")
-            part = rows_of_year(y).withColumn("year", F.lit(int(y)))
-            # one year folder per job; Spark makes it visible when the job commits
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year").parquet(self.version_path(run_id)))
+            rows_of_year(y).write.mode("overwrite").parquet(f"{self.version_path(run_id)}/year={y}")
             self._record(run_id, y)
-            written += 1
-        if not self._exists(self.version_path(run_id)):
-            empty = self.spark.createDataFrame([], "year int")
-            empty.write.mode("overwrite").parquet(self.version_path(run_id))
-        self._record(run_id, WHOLE)
+        self._record(run_id, YEARS)

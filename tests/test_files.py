@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
+from aguacero.operators import extract, incremental
 from aguacero.plans import jobs
 from aguacero.sources import landing, text_files
 
@@ -28,18 +31,52 @@ def test_history_files_round_trip_with_markers(spark):
     for d, _, fs in os.walk(os.path.join(root, "DIA")):
         files += [os.path.join(d, f) for f in fs if f.endswith(".gz")]
     assert len(files) == 2
-    data = [f for f in files if "year=2026" in f][0]
+    data = os.path.join(root, "DIA", "base=0076", "year=2026", "data.json.gz")
+    assert sorted(files) == [os.path.join(root, "DIA", "base=0076", "year=2025.txt.gz"), data]
     with gzip.open(data, "rt") as fh:
         lines = fh.read().splitlines()
     assert lines[-1] == "/* https://h/x/2026 */" and len(lines) == 3
     schema = landing.T.StructType([landing.T.StructField(c, landing.T.StringType())
                                    for c in ["base", "year", "fecha", "prec", "tmax", "source_url"]])
-    got = sorted(tuple(r) for r in landing.scan_history_files(spark, os.path.join(root, "DIA"), schema).collect())
+    got = sorted(tuple(r) for r in landing.scan_history_files(spark, os.path.join(root, "DIA"), schema)
+                 .drop("landed_at").collect())
     assert got == [("0076", "2026", "2026-01-01", "8", None, "https://h/x/2026"),
                    ("0076", "2026", "2026-01-02", "Ip", "12", "https://h/x/2026")]
     # landing the same year again replaces its file
     landing.write_history_files(rec.limit(1), manifest.limit(1), root, "DIA")
     assert landing.scan_history_files(spark, os.path.join(root, "DIA"), schema).count() == 1
+    # so does an answer that the year is empty
+    landing.write_history_files(rec.limit(0), manifest.limit(1).withColumn("rows", F.lit(0)), root, "DIA")
+    assert landing.scan_history_files(spark, os.path.join(root, "DIA"), schema).count() == 0
+
+
+def test_landed_years_are_planned_and_loaded(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="landing-")
+    loaded = jobs.load_landed_history(spark, sf_dir, root)
+    files = landing.list_files(spark, root)
+    changed = {tuple(r) for r in incremental.changed_partitions(files, dt.datetime(2020, 1, 1)).collect()}
+    manifest = extract.history_manifest(spark.read.parquet(f"{sf_dir}/backfill_payloads.parquet")).collect()
+    assert changed == {(r.feed, r.base, r.year) for r in manifest if not r.marker}
+    asked = {(r.feed, r.base, r.year) for r in manifest}
+    bases = spark.createDataFrame([(b,) for b in {r.base for r in manifest}], "base string")
+    missing = {tuple(r) for r in incremental.missing_station_years(bases, files, jobs.AS_OF).collect()}
+    assert {y for y in missing if y in asked} == {y for y in asked if y[2] >= 2026}
+    # the answers hold decimal commas: a second conversion would multiply by ten
+    warmest = loaded.agg(F.max("tmax")).first()[0]
+    stored = spark.read.parquet(f"{sf_dir}/daily_loaded.parquet")
+    assert 20 < warmest < 60
+    days = {(r.base, r.fecha) for r in loaded.select("base", "fecha").collect()}
+    assert len(days) == loaded.count() and days > {(r.base, r.fecha) for r in stored.select("base", "fecha").collect()}
+
+
+def test_forecasts_landed_in_parts_load_as_landed_at_once(spark, sf_dir):
+    root, docs = tempfile.mkdtemp(prefix="fc-"), spark.read.parquet(f"{sf_dir}/forecast_downloads.parquet")
+    jobs.land_documents(docs.where("doc_id % 2 = 1"), root)
+    once = jobs.load_landed_forecasts(spark, sf_dir)
+    assert spark_rows(jobs.load_landed_forecasts(spark, sf_dir, root)) == spark_rows(once)
+    assert once.count() > spark.read.parquet(f"{sf_dir}/forecast_loaded.parquet").count()
+    archived = spark.read.parquet(f"{root}/documents")
+    assert archived.count() == archived.select("elaborado", "municipio").distinct().count()
 
 
 def test_forecast_rows_merge_by_key(spark):

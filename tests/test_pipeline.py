@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from aguacero.plans import jobs, pipeline
 from aguacero.sources.versioned import LoadInterrupted, VersionedTable
 
@@ -26,6 +31,56 @@ def test_run_update_is_repeatable(spark, sf_dir):
     assert spark.table("province_outlook").count() == jobs.province_outlook(spark, sf_dir).count()
 
 
+@pytest.fixture
+def folder(sf_dir, tmp_path):
+    """A copy of the sample tables, to change some of them."""
+    path = str(tmp_path / "tables")
+    shutil.copytree(sf_dir, path)
+    return path
+
+
+def replace_table(df, path: str, name: str) -> None:
+    """Put ``df`` in the place of a copied table."""
+    df.toPandas().to_parquet(f"{path}/{name}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def test_second_run_merges_stations_and_skips_unchanged_observations(spark, folder, tmp_path):
+    wh = str(tmp_path / "warehouse")
+    first = {r.dataset: r.rows for r in pipeline.run_update(spark, folder, wh, "r1").collect()}
+    with pytest.raises(ValueError):
+        pipeline.run_update(spark, folder, wh, "r1")
+    years = sorted(os.listdir(f"{wh}/daily/version=r1"))
+    inventory = spark.read.parquet(f"{folder}/station_inventory.parquet")
+    replace_table(inventory.limit(3), folder, "station_inventory")
+    later = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    second = {r.dataset: (r.rows, r.status)
+              for r in pipeline.run_update(spark, folder, wh, "r2", run_start=later).collect()}
+    assert second["stations"] == (first["stations"], "written")
+    assert second["daily"] == (first["daily"], "skipped") and second["province_weekly"][1] == "skipped"
+    assert second["forecast"] == (first["forecast"], "written")
+    # a further load leaves the years alone that its batch does not touch
+    pipeline.run_update(spark, folder, wh, "r3")
+    rewritten = [y for y in os.listdir(f"{wh}/daily/version=r3") if y.startswith("year=")]
+    assert set(rewritten) < set(years)
+
+
+def test_chosen_feeds_are_refused_as_a_whole(spark, folder, tmp_path):
+    stations = jobs.load_stations(spark, folder)
+    known = [r.id for r in stations.collect()]
+    raw = spark.read.parquet(f"{folder}/daily_raw.parquet")
+    run = {r.dataset: r for r in pipeline.run_chosen_feeds(spark, folder, str(tmp_path / "a")).collect()}
+    unknown = jobs.daily_batch(spark, folder).where(~F.col("base").isin(known)).count()
+    stored = spark.read.parquet(f"{folder}/daily_loaded.parquet").count()
+    assert unknown > 0 and tuple(run["daily"])[1:] == ("refused", unknown, stored)
+    assert (run["forecast"].status, run["monthly"].status, run["monthly"].rows) == ("not run", "not chosen", 0)
+    replace_table(raw.where(F.col("base").isin(known)), folder, "daily_raw")
+    run = {r.dataset: r for r in pipeline.run_chosen_feeds(spark, folder, str(tmp_path / "b")).collect()}
+    assert (run["daily"].status, run["forecast"].status) == ("written", "written")
+    assert run["daily"].rows == jobs.load_daily_observations(spark, folder).count()
+    with pytest.raises(ValueError):
+        pipeline.run_chosen_feeds(spark, folder, str(tmp_path / "c"), [])
+
+
 def test_restart_finishes_an_interrupted_load(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="daily-")
     try:
