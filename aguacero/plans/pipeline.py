@@ -40,7 +40,7 @@ def staged_by_year(batch: DataFrame) -> DataFrame:
     """``batch`` written once, partitioned by ``year``, so each year can be read alone."""
     folder = new_work_dir(batch.sparkSession, "batch")
     batch = batch.withColumn("year", F.year("fecha"))
-    batch.repartition("year", "base").write.partitionBy("year").parquet(folder)
+    batch.hint("rebalance", "year").write.partitionBy("year").parquet(folder)
     return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
 

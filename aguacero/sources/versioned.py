@@ -94,7 +94,8 @@ class VersionedTable:
     def write_years(self, run_id: str, years: Iterable[int], df: DataFrame) -> None:
         """Replace the given years by the rows of ``df`` (with a column ``year``) in one job; the other years stay."""
         if not self.is_committed(run_id):
-            df.write.mode("overwrite").partitionBy("year").parquet(self.version_path(run_id))
+            (df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year")
+             .parquet(self.version_path(run_id)))
             self._record(run_id, *years, YEARS)
 
     def write_by_year(self, run_id: str, years: Iterable[int],
