@@ -51,23 +51,24 @@ def parse_issue_time(c: Column) -> Column:
 
 # --- daily ----------------------------------------------------------------
 
-def daily_measures(comma: bool = True) -> list[Column]:
-    """The 15 typed daily measures from their raw text, in curated order."""
-    cols = [to_whole(F.col("dir"), comma).alias("dir")]
-    cols += [encode_hour(F.col(c)).alias(c) for c in sc.DAILY_HOURS]
-    cols.append(decode_precipitation(F.col("prec"), comma).alias("prec"))
-    cols += [to_double(F.col(c), comma).alias(c) for c in sc.DAILY_PLAIN]
-    return cols
+def daily_measure(c: str, comma: bool = True) -> Column:
+    """A typed daily measure from its raw text."""
+    if c == "dir":
+        return to_whole(F.col(c), comma)
+    if c in sc.DAILY_HOURS:
+        return encode_hour(F.col(c))
+    return decode_precipitation(F.col(c), comma) if c == "prec" else to_double(F.col(c), comma)
 
 
-def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma: bool = True) -> DataFrame:
+def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma: bool = True,
+                     measures: Iterable[str] = sc.DAILY_MEASURES) -> DataFrame:
     """Typed daily rows with ``landed_at``, before one row per key is chosen.
 
     Keeps rows whose ``year`` partition is in ``years`` (all when None), whose
     ``fecha`` is a valid ``YYYY-MM-DD`` date and with at least one of the 15
     measures neither null nor blank (``Acum`` counts as present, although it
     decodes to null). Numbers have a decimal comma as the feed sends them; landed
-    files hold plain numbers (``comma`` false).
+    files hold plain numbers (``comma`` false). Only ``measures`` are parsed and returned.
     """
     df = raw
     if years is not None:
@@ -75,8 +76,8 @@ def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma:
     fecha = parse_day(F.col("fecha"))
     df = df.where(F.col("base").isNotNull() & fecha.isNotNull()
                   & any_of(is_present(F.col(c)) for c in sc.DAILY_MEASURES))
-    return df.select(F.col("base"), fecha.alias("fecha"), *daily_measures(comma),
-                     F.col("landed_at"))
+    return df.select(F.col("base"), fecha.alias("fecha"),
+                     *[daily_measure(c, comma).alias(c) for c in measures], F.col("landed_at"))
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:

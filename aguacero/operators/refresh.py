@@ -36,7 +36,7 @@ def changed_keys(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
 
 
 def touched_province_days(old_daily: DataFrame, new_daily: DataFrame, old_monthly: DataFrame | None,
-                          new_monthly: DataFrame, stations: DataFrame, new_pdaily: DataFrame) -> DataFrame:
+                          new_monthly: DataFrame, stations: DataFrame) -> DataFrame:
     """(provincia, fecha) whose inputs changed."""
     st = stations.select(F.col("id").alias("base"), "provincia")
     days = (changed_keys(old_daily, new_daily, ["base", "fecha"]).join(st, "base", "inner")
@@ -45,7 +45,8 @@ def touched_province_days(old_daily: DataFrame, new_daily: DataFrame, old_monthl
         old_monthly = new_monthly.limit(0)
     months = (changed_keys(old_monthly, new_monthly, ["base", "fecha"]).join(st, "base", "inner")
               .select("provincia", F.col("fecha").alias("__month")).distinct())
-    month_days = (new_pdaily.withColumn("__month", F.trunc("fecha", "month"))
+    month_days = (rollups.with_province(new_daily.select("base", "fecha"), stations)
+                  .withColumn("__month", F.trunc("fecha", "month"))
                   .join(months, ["provincia", "__month"], "left_semi").select("provincia", "fecha"))
     return days.unionByName(month_days).distinct()
 
@@ -53,8 +54,7 @@ def touched_province_days(old_daily: DataFrame, new_daily: DataFrame, old_monthl
 def refresh_province_daily(old_pdaily: DataFrame, touched: DataFrame, new_daily: DataFrame,
                            new_monthly: DataFrame, stations: DataFrame) -> DataFrame:
     """Old province-days outside ``touched`` plus touched days recomputed from the new inputs."""
-    fresh_daily = rollups.province_daily_stats(new_daily, stations).join(
-        touched, ["provincia", "fecha"], "left_semi")
+    fresh_daily = rollups.province_daily_stats(new_daily, stations, touched)
     fresh = rollups.province_daily(fresh_daily, rollups.province_monthly_stats(new_monthly, stations))
     kept = old_pdaily.join(touched, ["provincia", "fecha"], "left_anti")
     return kept.unionByName(fresh.select(*kept.columns))

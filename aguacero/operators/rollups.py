@@ -16,6 +16,8 @@ from aguacero.session import join_small
 DAILY_AVG = ["prec", "tmed", "velmedia"]
 DAILY_MAX = ["presmax", "racha", "sol", "tmax"]
 DAILY_MIN = ["presmin", "tmin"]
+# what the province-day values are made of
+DAILY_MEASURES = DAILY_AVG + DAILY_MAX + DAILY_MIN
 MONTHLY_AVG = ["e", "hr", "q_mar"]
 
 PROVINCE_DAILY_COLUMNS = [
@@ -39,9 +41,14 @@ def with_province(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return join_small(observations, st, "base", "inner")
 
 
-def province_daily_stats(daily: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per (provincia, fecha): means, maxima and minima over the province's stations."""
+def province_daily_stats(daily: DataFrame, stations: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per (provincia, fecha): means, maxima and minima over the province's stations.
+
+    With ``only``, just the province-days it lists.
+    """
     joined = with_province(daily, stations)
+    if only is not None:
+        joined = joined.join(only, ["provincia", "fecha"], "left_semi")
     aggs = ([F.avg(c).cast("double").alias(c) for c in DAILY_AVG]
             + [F.max(c).alias(c) for c in DAILY_MAX]
             + [F.min(c).alias(c) for c in DAILY_MIN])
@@ -60,9 +67,8 @@ def province_daily(daily_stats: DataFrame, monthly_stats: DataFrame) -> DataFram
     d = daily_stats.withColumn("__month", F.trunc("fecha", "month"))
     m = monthly_stats.select(F.col("provincia"), F.col("fecha").alias("__month"),
                              *[F.col(c) for c in MONTHLY_AVG])
-    # the monthly side holds at most provinces x months rows; it is broadcast when small
-    joined = join_small(d, m, ["provincia", "__month"], "left")
-    return joined.select(*PROVINCE_DAILY_COLUMNS)
+    # both sides are aggregates of at most one row per province and day or month
+    return d.join(m, ["provincia", "__month"], "left").select(*PROVINCE_DAILY_COLUMNS)
 
 
 def iso_week_columns(date_col: str = "fecha") -> list:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # forecasts for dates before this train the correction; later ones test it
@@ -66,27 +66,30 @@ def approx_distinct_municipalities(raw: DataFrame, rsd: float = DISTINCT_RSD) ->
 def forecast_bias_correction(verification: DataFrame, split: dt.date = BIAS_SPLIT) -> DataFrame:
     """Least-squares ``observed = a + b * forecast`` per (provincia, lead), scored after ``split``.
 
-    The fit uses the closed form from sums (n, Σx, Σy, Σxy, Σx²), computed in
-    one aggregation with a map-side partial step; the scores join the two
-    coefficients back to the test rows.
+    Fit and errors come from counts, means and (co)variances of the days before
+    and after the split, so one aggregation with a map-side partial step reads the
+    input once.
     """
     x, y = F.col("forecast_tmax"), F.col("observed_tmax")
-    train = verification.where(F.col("fecha") < F.lit(split))
-    test = verification.where(F.col("fecha") >= F.lit(split))
-    fit = (train.groupBy("provincia", "lead")
-           .agg(F.count(F.lit(1)).alias("n_train"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
-                F.covar_pop(x, y).alias("sxy"), F.var_pop(x).alias("sxx"),
-                F.min(x).alias("xmin"), F.max(x).alias("xmax"))
-           .where((F.col("n_train") >= 3) & (F.col("xmin") < F.col("xmax"))))
-    fit = fit.select("provincia", "lead", "n_train",
-                     (F.col("my") - F.col("sxy") / F.col("sxx") * F.col("mx")).alias("a"),
-                     (F.col("sxy") / F.col("sxx")).alias("b"))
-    scored = (test.join(fit.select("provincia", "lead", "a", "b"), ["provincia", "lead"], "inner")
-              .groupBy("provincia", "lead")
-              .agg(F.count(F.lit(1)).alias("n_test"),
-                   F.sqrt(F.avg(F.pow(x - y, 2))).alias("rmse_raw"),
-                   F.sqrt(F.avg(F.pow(F.col("a") + F.col("b") * x - y, 2))).alias("rmse_fit")))
-    return (fit.join(scored, ["provincia", "lead"], "left")
-            .select("provincia", "lead", "a", "b", "n_train",
-                    F.coalesce(F.col("n_test"), F.lit(0)).cast("bigint").alias("n_test"),
-                    "rmse_raw", "rmse_fit"))
+    parts = {"train": F.col("fecha") < F.lit(split), "test": F.col("fecha") >= F.lit(split)}
+    stats = []
+    for name, days in parts.items():
+        px, py = F.when(days, x), F.when(days, y)
+        stats += [F.count_if(days).alias(f"n_{name}"), F.avg(px).alias(f"x_{name}"), F.avg(py).alias(f"y_{name}"),
+                  F.var_pop(px).alias(f"xx_{name}"), F.covar_pop(px, py).alias(f"xy_{name}"),
+                  F.var_pop(py).alias(f"yy_{name}")]
+    varies = F.max(F.when(parts["train"], x)) > F.min(F.when(parts["train"], x))
+    fit = (verification.groupBy("provincia", "lead").agg(*stats, varies.alias("varies"))
+           .where((F.col("n_train") >= 3) & F.col("varies"))
+           .withColumn("b", F.col("xy_train") / F.col("xx_train"))
+           .withColumn("a", F.col("y_train") - F.col("b") * F.col("x_train")))
+
+    def rmse(a: Column, b: Column) -> Column:
+        """Root mean square of ``a + b * forecast - observed`` after the split."""
+        spread = b * b * F.col("xx_test") - 2 * b * F.col("xy_test") + F.col("yy_test")
+        mean = a + b * F.col("x_test") - F.col("y_test")
+        return F.when(F.col("n_test") > 0, F.sqrt(mean * mean + F.greatest(spread, F.lit(0.0))))
+
+    return fit.select("provincia", "lead", "a", "b", "n_train", "n_test",
+                      rmse(F.lit(0.0), F.lit(1.0)).alias("rmse_raw"),
+                      rmse(F.col("a"), F.col("b")).alias("rmse_fit"))

@@ -132,22 +132,34 @@ def load_daily_rows(stored: DataFrame, rows: DataFrame, years: list[int]) -> Dat
     landing time, so any raw row of a key outranks them, and the greatest
     (landed_at, values) wins. Stored rows of other years are not shuffled; those
     whose key the batch holds all the same (a file may hold days of the years
-    beside its own) are left out, as the batch row replaces them.
+    beside its own) are left out, as the batch row replaces them. The result has
+    the columns of ``rows`` but for the landing time.
     """
     in_years = F.year("fecha").isin(years)
-    s = stored.select(*sc.DAILY_COLUMNS)
+    columns = [c for c in rows.columns if c != "landed_at"]
+    s = stored.select(*columns)
     touched = s.where(in_years).withColumn("landed_at", F.lit(None).cast("timestamp"))
-    both = touched.unionByName(rows.select(*sc.DAILY_COLUMNS, "landed_at"))
-    merged = cleaning.latest_per_key(both, ["base", "fecha"], "landed_at", sc.DAILY_COLUMNS)
+    merged = cleaning.latest_per_key(touched.unionByName(rows), ["base", "fecha"], "landed_at", columns)
     replaced = rows.where(~in_years).select("base", "fecha").distinct()
     return s.where(~in_years).join(replaced, ["base", "fecha"], "left_anti").select(*s.columns).unionByName(merged)
 
 
-def load_daily_observations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The curated daily table after upserting the cleaned batch into the stored one."""
+def load_daily_observations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                            measures: Sequence[str] = sc.DAILY_MEASURES,
+                            days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The curated daily table after upserting the cleaned batch into the stored one.
+
+    Jobs that need a few ``measures``, or the days from ``days[0]`` to ``days[1]``
+    only, say so: the others are neither parsed nor shuffled. If raw rows of a key
+    landed at the same time, the greatest one by those measures counts.
+    """
     t = Tables(spark, data_dir)
-    years = _reload_year_list(spark, t.daily_loaded, as_of)
-    return load_daily_rows(t.daily_loaded, cleaning.clean_daily_rows(t.daily_raw, years), years)
+    years, stored, raw = _reload_year_list(spark, t.daily_loaded, as_of), t.daily_loaded, t.daily_raw
+    if days:
+        stored = stored.where(F.col("fecha").between(*days))
+        # valid dates are ISO text, so the scan can skip by their order
+        raw = raw.where(F.col("fecha").between(*(d.isoformat() for d in days)))
+    return load_daily_rows(stored, cleaning.clean_daily_rows(raw, years, measures=measures), years)
 
 
 def daily_batch_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -209,7 +221,7 @@ def forecast_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- serving tables -------------------------------------------------------
 
 def province_daily_stats(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return rollups.province_daily_stats(load_daily_observations(spark, data_dir, as_of),
+    return rollups.province_daily_stats(load_daily_observations(spark, data_dir, as_of, rollups.DAILY_MEASURES),
                                         load_stations(spark, data_dir))
 
 
@@ -220,7 +232,7 @@ def province_monthly_stats(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 def province_daily(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     stations = load_stations(spark, data_dir)
-    d = rollups.province_daily_stats(load_daily_observations(spark, data_dir, as_of), stations)
+    d = rollups.province_daily_stats(load_daily_observations(spark, data_dir, as_of, rollups.DAILY_MEASURES), stations)
     m = rollups.province_monthly_stats(load_monthly_observations(spark, data_dir, as_of), stations)
     return rollups.province_daily(d, m)
 
@@ -281,26 +293,26 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- climate analytics ----------------------------------------------------
 
 def station_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.station_coverage(load_daily_observations(spark, data_dir, as_of))
+    return climate.station_coverage(load_daily_observations(spark, data_dir, as_of, ["tmax", "prec"]))
 
 
 def monthly_daily_rain_check(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.monthly_daily_rain_check(load_daily_observations(spark, data_dir, as_of),
+    return climate.monthly_daily_rain_check(load_daily_observations(spark, data_dir, as_of, ["prec"]),
                                             load_monthly_observations(spark, data_dir, as_of))
 
 
 def heat_wave_runs(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                    threshold: float = climate.HEAT_THRESHOLD,
                    min_days: int = climate.HEAT_MIN_DAYS) -> DataFrame:
-    return climate.heat_wave_runs(load_daily_observations(spark, data_dir, as_of), threshold, min_days)
+    return climate.heat_wave_runs(load_daily_observations(spark, data_dir, as_of, ["tmax"]), threshold, min_days)
 
 
 def dry_spells(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.dry_spells(load_daily_observations(spark, data_dir, as_of))
+    return climate.dry_spells(load_daily_observations(spark, data_dir, as_of, ["prec"]))
 
 
 def daily_climatology(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.daily_climatology(load_daily_observations(spark, data_dir, as_of))
+    return climate.daily_climatology(load_daily_observations(spark, data_dir, as_of, ["tmax", "tmin", "tmed"]))
 
 
 def temperature_anomaly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -316,22 +328,22 @@ def latest_observation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
 
 
 def rolling_7day_rain(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.rolling_7day_rain(load_daily_observations(spark, data_dir, as_of))
+    return climate.rolling_7day_rain(load_daily_observations(spark, data_dir, as_of, ["prec"]))
 
 
 def approx_province_tmax_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    daily = rollups.with_province(load_daily_observations(spark, data_dir, as_of),
+    daily = rollups.with_province(load_daily_observations(spark, data_dir, as_of, ["tmax"]),
                                   load_stations(spark, data_dir))
     return climate.approx_province_tmax_quantiles(daily)
 
 
 def approx_rain_percentiles(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return climate.approx_rain_percentiles(load_daily_observations(spark, data_dir, as_of))
+    return climate.approx_rain_percentiles(load_daily_observations(spark, data_dir, as_of, ["prec"]))
 
 
 def provisional_months(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly summaries from daily rows where the monthly feed has not delivered the month."""
-    return climate.provisional_months(load_daily_observations(spark, data_dir, as_of),
+    return climate.provisional_months(load_daily_observations(spark, data_dir, as_of, ["prec", "tmax", "tmed", "tmin"]),
                                       load_monthly_observations(spark, data_dir, as_of))
 
 
@@ -343,7 +355,7 @@ def drought_index(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 def fill_station_gaps(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                       radius_km: float = GAP_RADIUS_KM) -> DataFrame:
     """Missing daily maximum temperatures estimated from the stations within ``radius_km``."""
-    return climate.fill_station_gaps(load_daily_observations(spark, data_dir, as_of),
+    return climate.fill_station_gaps(load_daily_observations(spark, data_dir, as_of, ["tmax"]),
                                      station_neighbours(spark, data_dir, radius_km))
 
 
@@ -373,9 +385,20 @@ def approx_distinct_municipalities(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- forecast skill -------------------------------------------------------
 
+def _forecast_days(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date] | None:
+    """The first and last day that any forecast row, stored or raw, is for."""
+    t = Tables(spark, data_dir)
+    days = t.forecast_loaded.select("fecha").unionByName(t.forecast_raw.select(F.try_to_date("fecha").alias("fecha")))
+    first, last = days.agg(F.min("fecha"), F.max("fecha")).first()
+    return first and (first, last)
+
+
 def forecast_verification(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return verification.forecast_verification(load_forecasts(spark, data_dir),
-                                              province_daily(spark, data_dir, as_of))
+    """Forecast against observed province maxima; observations of days without a forecast are not read."""
+    daily = load_daily_observations(spark, data_dir, as_of, ["tmax"], _forecast_days(spark, data_dir))
+    observed = rollups.with_province(daily, load_stations(spark, data_dir)).groupBy("provincia", "fecha").agg(
+        F.max("tmax").alias("tmax"))
+    return verification.forecast_verification(load_forecasts(spark, data_dir), observed)
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -608,10 +631,7 @@ def refreshed_province_tables(spark: SparkSession, data_dir: str,
     old_pdaily, old_weekly = cut_lineage(old_pdaily), cut_lineage(old_weekly)
     new_daily = cut_lineage(load_daily_observations(spark, data_dir, as_of))
     new_monthly = cut_lineage(load_monthly_observations(spark, data_dir, as_of))
-    new_stats = rollups.province_daily(rollups.province_daily_stats(new_daily, stations),
-                                       rollups.province_monthly_stats(new_monthly, stations))
-    touched = cut_lineage(refresh.touched_province_days(old_daily, new_daily, None, new_monthly,
-                                                        stations, new_stats))
+    touched = cut_lineage(refresh.touched_province_days(old_daily, new_daily, None, new_monthly, stations))
     pdaily = cut_lineage(refresh.refresh_province_daily(old_pdaily, touched, new_daily, new_monthly,
                                                         stations))
     return pdaily, refresh.refresh_province_weekly(old_weekly, touched, pdaily)
@@ -631,5 +651,6 @@ def station_climate_clusters(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def rain_day_classifier(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                         split: dt.date = learning.RAIN_SPLIT) -> DataFrame:
-    return learning.rain_day_classifier(load_daily_observations(spark, data_dir, as_of),
+    measures = [c for c in learning.RAIN_FEATURES if c in sc.DAILY_MEASURES]
+    return learning.rain_day_classifier(load_daily_observations(spark, data_dir, as_of, [*measures, "prec"]),
                                         load_monthly_observations(spark, data_dir, as_of), split)

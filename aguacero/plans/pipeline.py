@@ -86,7 +86,7 @@ class Warehouse:
         self.run_id = run_id or uuid.uuid4().hex
         self.input = Tables(spark, data_dir)
         self.tables = {n: VersionedTable(spark, os.path.join(root, n))
-                       for n in [*DATASETS, "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
+                       for n in [*DATASETS, "province_members", "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
         self.before = {
             "stations": spark.createDataFrame([], sc.STATIONS) if stations is None else stations,
             "daily": self.input.daily_loaded.select(*sc.DAILY_COLUMNS),
@@ -132,12 +132,35 @@ class Warehouse:
         new = jobs.new_forecasts(stored, self.input.forecast_raw)
         table.add(self.run_id, new if table.read() is not None else stored.unionByName(new))
 
+    def years_to_refresh(self, members: DataFrame) -> set[int] | None:
+        """The years whose observations changed since the province tables were written; None for all.
+
+        All count as well if a station is new or moved to another province: its earlier days then count there.
+        """
+        table = self.tables["province_members"]
+        known = table.read()
+        if known is None or not (known.subtract(members).isEmpty() and members.subtract(known).isEmpty()):
+            return None
+        written = table.last_finished()
+        return set().union(*(self.tables[n].years_replaced_since(written) for n in ("daily", "monthly")))
+
     def refresh_provinces(self) -> None:
+        """Recompute the province-days of the years that changed, and the weeks from all province-days."""
         stations = self.stored("stations")
-        days = rollups.province_daily_stats(self.stored("daily"), stations)
-        months = rollups.province_monthly_stats(self.stored("monthly"), stations)
-        self.tables["province_daily"].write_whole(self.run_id, rollups.province_daily(days, months))
+        members = stations.select("id", "provincia")
+        years = self.years_to_refresh(members)
+        daily, monthly = self.stored("daily"), self.stored("monthly")
+        if years is not None:
+            daily, monthly = (self.tables[n].read(years) or rows.limit(0) for n, rows in
+                              (("daily", daily), ("monthly", monthly)))
+        days = rollups.province_daily(rollups.province_daily_stats(daily, stations),
+                                      rollups.province_monthly_stats(monthly, stations))
+        if years is not None:
+            days = self.stored("province_daily").where(~F.year("fecha").isin(years)).unionByName(days)
+        self.tables["province_daily"].write_whole(self.run_id, days)
         self.tables["province_weekly"].write_whole(self.run_id, rollups.province_weekly(self.stored("province_daily")))
+        # written last: a run that stops before here leaves its years to the next one
+        self.tables["province_members"].write_whole(self.run_id, members)
 
     def refresh_latest_forecast(self) -> None:
         self.tables["latest_forecast"].write_whole(self.run_id, forecast.latest_forecast(self.stored("forecast")))

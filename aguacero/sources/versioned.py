@@ -64,6 +64,16 @@ class VersionedTable:
     def committed_years(self, run_id: str) -> set[int]:
         return {r.year for r in self._log(run_id) if r.year >= 0}
 
+    def last_finished(self) -> dt.datetime | None:
+        """When the last finished run ended."""
+        return max((r.committed_at for r in self._log() if r.year < 0), default=None)
+
+    def years_replaced_since(self, when: dt.datetime) -> set[int]:
+        """The years that runs ended after ``when`` replaced, in a table that is written by year."""
+        log = self._log()
+        runs = {r.run_id for r in log if r.year < 0 and r.committed_at > when}
+        return {r.year for r in log if r.run_id in runs and r.year >= 0}
+
     def _record(self, run_id: str, *years: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(run_id, int(y), now) for y in years]
