@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aguacero.operators import rollups
 from aguacero.plans import jobs, pipeline
 from aguacero.sources.versioned import LoadInterrupted, VersionedTable
 
@@ -64,6 +65,29 @@ def test_second_run_merges_stations_and_skips_unchanged_observations(spark, fold
     assert set(rewritten) < set(years)
 
 
+def test_province_tables_follow_changed_years_and_moved_stations(spark, folder, tmp_path):
+    def province_days(warehouse):
+        pipeline.run_update(spark, folder, warehouse)
+        tables = {n: VersionedTable(spark, f"{warehouse}/{n}").read() for n in ("daily", "monthly", "stations")}
+        return (VersionedTable(spark, f"{warehouse}/province_daily").read(), rollups.province_daily(
+            rollups.province_daily_stats(tables["daily"], tables["stations"]),
+            rollups.province_monthly_stats(tables["monthly"], tables["stations"])))
+
+    wh = str(tmp_path / "warehouse")
+    first, _ = province_days(wh)
+    raw = spark.read.parquet(f"{folder}/daily_raw.parquet")
+    warmer = F.when(F.col("fecha") == "2026-11-20", "51,5").otherwise(F.col("tmax"))
+    replace_table(raw.withColumn("tmax", warmer), folder, "daily_raw")
+    second, want = province_days(wh)
+    assert spark_rows(second) == spark_rows(want)
+    assert {r.fecha for r in second.subtract(first).collect()} == {dt.date(2026, 11, 20)}
+    inventory = spark.read.parquet(f"{folder}/station_inventory.parquet")
+    [province] = spark.read.parquet(f"{folder}/provinces.parquet").where("code = '28'").collect()
+    replace_table(inventory.withColumn("provincia", F.lit(province.name)), folder, "station_inventory")
+    third, want = province_days(wh)
+    assert spark_rows(third) == spark_rows(want) and third.where("provincia <> '28'").isEmpty()
+
+
 def test_chosen_feeds_are_refused_as_a_whole(spark, folder, tmp_path):
     stations = jobs.load_stations(spark, folder)
     known = [r.id for r in stations.collect()]

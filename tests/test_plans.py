@@ -32,4 +32,15 @@ def test_forecast_views_stay_in_the_jvm(spark, sf_dir):
 
 def test_the_forecast_lookback_filters_the_raw_scan(spark, sf_dir):
     p = plan(jobs.load_forecasts(spark, sf_dir))
-    assert "ReadSchema" in p and "Filter" in p
+    assert "GreaterThan(elaborado," in p
+
+
+def test_monthly_feed_is_scanned_once_for_province_days(spark, sf_dir):
+    scans = [line for line in plan(jobs.province_daily(spark, sf_dir)).splitlines() if "FileScan parquet" in line]
+    assert sum("nv_0100" in line for line in scans) == 1
+
+
+def test_only_the_needed_measures_are_shuffled(spark, sf_dir):
+    p = plan(jobs.heat_wave_runs(spark, sf_dir))
+    chosen = [line for line in p.splitlines() if "partial_max(struct(__order" in line]
+    assert chosen and all("tmax" in line and "tmin" not in line for line in chosen)
