@@ -49,6 +49,7 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                  k: int, tables: int, probes: int, enough: int) -> list[tuple[int, int, float]]:
     """The ``k`` nearest found of each query in one shard, as (query_id, vec_id, distance).
 
+    Rows of one id are one candidate, at the distance of the nearest of them.
     A query that finds fewer than ``enough`` looks into the next-nearest axes as
     well, up to all of them, so a small shard is searched whole.
     """
@@ -65,10 +66,13 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         while True:
             near = np.unique(np.concatenate([t[b] for t, o in zip(members, order, strict=True) for b in o[q, :width]]))
             near = near[ids[near] != query_id]
-            if len(near) >= enough or width >= order[0].shape[1]:
+            if len(np.unique(ids[near])) >= enough or width >= order[0].shape[1]:
                 break
             width *= 2
         distance = np.sqrt(((vectors[near] - query) ** 2).sum(1))
+        by_id = np.lexsort((distance, ids[near]))
+        first = by_id[np.unique(ids[near][by_id], return_index=True)[1]]
+        near, distance = near[first], distance[first]
         if len(near) > k:
             kept = distance <= np.partition(distance, k - 1)[k - 1]
             near, distance = near[kept], distance[kept]

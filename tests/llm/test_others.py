@@ -35,6 +35,17 @@ def test_nearest_vectors_against_all_distances(spark):
     assert neighbours.nearest(table.limit(0), "true").count() == 0
 
 
+def test_repeated_ids_take_one_place_each(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    near = spark.createDataFrame([(i, [x + 0.01 * n for x in v]) for i, v in rows for n in range(12)], table.schema)
+    once = neighbours.nearest(table, "vec_id = 7", k=10).collect()
+    again = neighbours.nearest(table.union(table).union(table), "vec_id = 7", k=10).distinct().collect()
+    assert len(once) == 10 and sorted(once) == sorted(again)
+    assert [r.rank for r in neighbours.nearest(near, "vec_id = 7", k=10).orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_url_rules_against_a_plain_search(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"),
              ("a.example.net", "/", "allow"), ("org", "/fr/", "allow"), ("org", "/fr/", "block")]
