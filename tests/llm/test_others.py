@@ -130,6 +130,22 @@ def test_trees_add_what_the_strict_patterns_miss_and_redaction_removes_it(spark)
     assert pii.train(table.limit(0)) == pii.Model()
 
 
+def test_numbers_side_by_side_and_unsigned_ones_are_found(spark):
+    # made-up card and phone numbers, network and mail addresses
+    def card(i):
+        return next(f"4{i * 7919:014d}{d}" for d in range(10) if valid("card", f"4{i * 7919:014d}{d}"))
+    docs = [(i, f"then {card(i)} and +1 ({i % 900 + 100}) 555-{i + 1000} or u{i}@host{i}.org from 10.{i % 200}.7.{i % 250} here") for i in range(300)]
+    docs += [(1000 + i, f"so 1 ({i % 900 + 100}) 555-{i + 2000} it is") for i in range(600)]
+    docs += [(2000, f"see {card(5)} {card(6)} there"), (2001, "see +1 (826) 555-4081 190.137.223.204 there"), (2002, "ask jane (at) example.org")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    model = pii.train(table)
+    found = {r.doc_id: r.spans.split(",") for r in pii.report_personal_data(table, model).collect()}
+    assert found[2000] == ["card:4:20", "card:21:37"]
+    assert found[2001] == ["phone:4:21", "ip:22:37"]
+    assert found[2002] == ["email:4:25"]
+    assert sum(found[1000 + i] == ["phone:3:19"] for i in range(600)) >= 590
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, " ".join("w" * (1 + i % 3) for _ in range(RNG.randint(0, 60))), RNG.choice(["a"] * 12 + ["b", "c", "é", None]), "own") for i in range(4000)]
     rows += [(None, None, "a", "own"), (4001, "", "empty", "own")]
