@@ -138,6 +138,26 @@ def test_leaks_are_found_despite_edits_and_clean_texts_stay(spark, changes):
     assert {r.doc_id for r in decontamination.without_items(docs, items).collect()} == {*range(100, 130), 200, 201}
 
 
+def test_items_that_share_a_passage_are_found_without_their_question():
+    passage = prose(50)
+    items = [(i, f"{passage} {' '.join(f'q{i}x{n}' for n in range(8))}") for i in range(60)]
+    index = decontamination.ItemIndex(items, decontamination.Search())
+    assert [sorted(held) for held in index.find([f"{prose(30)} {passage} {prose(30)}", prose(100)])] == [list(range(60)), []]
+
+
+def test_items_edited_up_to_the_limit_are_found():
+    items = [(i, prose(5 + i % 26)) for i in range(520)]
+    docs = []
+    for _, text in items:
+        words = text.split()
+        for _ in range(len(words) // 5):
+            at = RNG.randrange(len(words))
+            words[at:at + RNG.randint(0, 1)] = RNG.choice([[], ["other"]])
+        docs.append(f"{prose(20)} {' '.join(words)} {prose(20)}")
+    found = decontamination.ItemIndex(items, decontamination.Search()).find(docs)
+    assert sum(i in held for i, held in enumerate(found)) >= 0.97 * len(items)
+
+
 def slow_edits(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
