@@ -3,7 +3,8 @@
 Each module holds one operator over DataFrames: document scoring (``toxicity``,
 ``quality``), near-duplicate grouping (``simhash``), benchmark decontamination
 (``decontamination``), personal data (``pii``), source mixing (``mixing``), chat
-formatting (``chat``), url rules (``url_rules``), vector search (``neighbours``)
-and token counts (``token_counts``). ``queries`` applies them to a folder of
-tables.
+formatting (``chat``), url rules (``url_rules``), vector search (``neighbours``),
+token counts (``token_counts``), dataset manifests (``manifest``), filter audits
+(``audit``) and packing into training windows (``packing``). ``queries`` applies
+them to a folder of tables.
 """

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm import decontamination, mixing, neighbours, pii, quality, simhash, token_counts, toxicity, url_rules
+from aguacero.llm import (
+    audit, decontamination, manifest, mixing, neighbours, packing, pii, quality, simhash, token_counts, toxicity, url_rules,
+)
 from aguacero.llm.samples import fold
 from aguacero.sources.tables import read_table
 
@@ -75,3 +77,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of email addresses, network addresses, card and phone numbers in every document."""
     docs = read_table(spark, data_dir, "documents")
     return pii.report_personal_data(docs, pii.train(docs))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked after a fifth of them has lost its capitals."""
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return manifest.verify_manifest(manifest.build_manifest(read_table(spark, data_dir, "documents"), tampered=F.when(fifth, small)))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order of applying them."""
+    return audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training windows of 1024 tokens."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), ranks)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
