@@ -45,20 +45,19 @@ def latest_forecast(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                       *sc.FORECAST_MEASURES)
 
 
-def _province_aggs() -> list:
-    return ([F.avg(c).cast("double").alias(c) for c in PROVINCE_AVG]
-            + [F.max(c).alias(c) for c in PROVINCE_MAX]
-            + [F.min(c).alias(c) for c in PROVINCE_MIN])
+# how the values of several municipalities, or days, become one
+PROVINCE_VALUES = [f"{how}({c}) AS {c}" for how, columns in (("avg", PROVINCE_AVG), ("max", PROVINCE_MAX), ("min", PROVINCE_MIN))
+                   for c in columns]
+OUTLOOK_VALUES = [*PROVINCE_VALUES, "stddev_pop(temperatura_minima) AS tmin_desviacion"]
 
 
 def province_forecast(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest municipal forecasts rolled up to (provincia, fecha); sky state is not carried."""
-    return latest.groupBy(*by, "provincia", "fecha").agg(*_province_aggs()).select(*by, *PROVINCE_FORECAST_COLUMNS)
+    return latest.groupBy(*by, "provincia", "fecha").agg(*map(F.expr, PROVINCE_VALUES)).select(*by, *PROVINCE_FORECAST_COLUMNS)
 
 
 def _outlook(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    aggs = _province_aggs() + [F.stddev_pop("temperatura_minima").alias("tmin_desviacion")]
-    return days.groupBy(*by, "provincia").agg(*aggs).select(*by, *OUTLOOK_COLUMNS)
+    return days.groupBy(*by, "provincia").agg(*map(F.expr, OUTLOOK_VALUES)).select(*by, *OUTLOOK_COLUMNS)
 
 
 def province_outlook(pforecast: DataFrame, as_of: dt.date | Column) -> DataFrame:
@@ -67,6 +66,20 @@ def province_outlook(pforecast: DataFrame, as_of: dt.date | Column) -> DataFrame
     return _outlook(pforecast.where((F.col("fecha") >= start) & (F.col("fecha") < F.date_add(start, OUTLOOK_DAYS))))
 
 
+def define_outlook(days: DataFrame) -> None:
+    """Define the SQL function ``province_outlook(as_of)`` over province forecasts, and the view that it reads.
+
+    One definition answers for every date: ``SELECT * FROM province_outlook(DATE'2027-01-01')``.
+    """
+    days.createOrReplaceTempView("province_forecast")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in province_outlook(days, dt.date(1970, 1, 1)).schema)
+    days.sparkSession.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION province_outlook(as_of DATE) RETURNS TABLE ({fields}) RETURN
+        SELECT {", ".join(OUTLOOK_COLUMNS)} FROM (
+            SELECT provincia, {", ".join(OUTLOOK_VALUES)}
+            FROM province_forecast WHERE fecha >= as_of AND fecha < date_add(as_of, {OUTLOOK_DAYS}) GROUP BY provincia)""")
+
+
 def outlook_archive(forecast: DataFrame) -> DataFrame:
     """The outlook of every day from the first issue to the last, from the issues known on that day.
 

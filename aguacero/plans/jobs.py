@@ -486,27 +486,16 @@ def load_landed_history(spark: SparkSession, data_dir: str, landing_root: str |
     return merge.upsert(t.daily_loaded.select(*sc.DAILY_COLUMNS), batch, ["base", "fecha"])
 
 
-def land_documents(docs: DataFrame, root: str) -> DataFrame:
-    """Shred forecast documents, land their rows and archive the documents under ``root``.
-
-    Returns the raw forecast rows now held by the partitions this batch landed.
-    Failed documents are listed by ``malformed_forecast_documents``.
-    """
-    landed = landing.write_forecast_rows(documents.forecast_document_rows(docs), os.path.join(root, "rows"))
-    landing.archive_documents(docs, os.path.join(root, "documents"))
-    return landed
-
-
 def land_forecast_documents(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
     """Land this run's forecast documents under ``landing_root`` (a fresh folder when None)."""
-    return land_documents(Tables(spark, data_dir).forecast_xml, landing_root or new_work_dir(spark, "forecast-landing"))
+    return landing.land_documents(Tables(spark, data_dir).forecast_xml, landing_root or new_work_dir(spark, "forecast-landing"))
 
 
 def load_landed_forecasts(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
     """Land the downloaded forecast documents, then load the landed files into the curated forecast table."""
     t = Tables(spark, data_dir)
     root = landing_root or new_work_dir(spark, "forecast-landing")
-    land_documents(t.forecast_downloads.unionByName(t.forecast_xml), root)
+    landing.land_documents(t.forecast_downloads.unionByName(t.forecast_xml), root)
     landed = landing.read_landed_forecasts(spark, os.path.join(root, "rows"))
     return add_forecasts(t.forecast_loaded.select(*sc.FORECAST_COLUMNS), landed)
 

@@ -241,9 +241,7 @@ def run_chosen_feeds(spark: SparkSession, data_dir: str, warehouse: str, feeds:
     return spark.createDataFrame(rows, "dataset string, status string, violations bigint, rows bigint")
 
 
-def serving_views(spark: SparkSession, warehouse: str, outlook_from: dt.date = jobs.OUTLOOK_FROM) -> None:
-    """Register ``province_forecast`` and ``province_outlook`` as views over the current latest forecasts."""
+def serving_views(spark: SparkSession, warehouse: str) -> None:
+    """Register the view ``province_forecast`` and the function ``province_outlook(as_of)`` over the latest forecasts."""
     latest = VersionedTable(spark, os.path.join(warehouse, "latest_forecast")).read()
-    pf = forecast.province_forecast(latest)
-    pf.createOrReplaceTempView("province_forecast")
-    forecast.province_outlook(pf, outlook_from).createOrReplaceTempView("province_outlook")
+    forecast.define_outlook(forecast.province_forecast(latest))

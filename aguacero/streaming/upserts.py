@@ -38,6 +38,11 @@ ORDER = "__landed"
 STORED = "__stored"
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the first write of the table at ``path`` ended; Spark marks a folder when it has written all of it."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
@@ -53,12 +58,15 @@ def _best_per_key(df: DataFrame, key: list[str], order: list[str], columns: list
 # --- daily ----------------------------------------------------------------
 
 def init_daily_table(stored: DataFrame, path: str) -> None:
-    """Write the stored curated daily table as the starting state, partitioned by year."""
-    if path_exists(stored.sparkSession, path):
+    """Write the stored curated daily table as the starting state, partitioned by year.
+
+    What a first write that was cut off left there is replaced.
+    """
+    if _is_complete(stored.sparkSession, path):
         return
     start = stored.select(*sc.DAILY_COLUMNS).withColumn(ORDER, F.lit(None).cast("timestamp")) \
         .withColumn("year", F.year("fecha"))
-    _overwrite_partitions(start, path, "year")
+    start.write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 def merge_daily_batch(batch: DataFrame, path: str, years: list[int] | None) -> None:
@@ -96,12 +104,11 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 # --- forecasts ------------------------------------------------------------
 
 def init_forecast_tables(stored: DataFrame, forecast_path: str, latest_path: str) -> None:
-    spark = stored.sparkSession
-    if path_exists(spark, forecast_path):
-        return
+    """Write both tables as the stored forecasts give them, each unless an earlier run did."""
     start = stored.select(*sc.FORECAST_COLUMNS).withColumn(STORED, F.lit(True))
-    _overwrite_partitions(start, forecast_path, "fecha")
-    _overwrite_partitions(forecast.latest_forecast(stored), latest_path, "fecha")
+    for rows, path in ((start, forecast_path), (forecast.latest_forecast(stored), latest_path)):
+        if not _is_complete(stored.sparkSession, path):
+            rows.write.mode("overwrite").partitionBy("fecha").parquet(path)
 
 
 def merge_forecast_batch(batch: DataFrame, forecast_path: str, latest_path: str,
@@ -137,8 +144,7 @@ def land_document_batch(batch: DataFrame, root: str) -> None:
     docs = cut_lineage(batch)
     if docs.isEmpty():
         return
-    landing.write_forecast_rows(documents.forecast_document_rows(docs), os.path.join(root, "rows"))
-    landing.archive_documents(docs, os.path.join(root, "documents"))
+    landing.land_documents(docs, root)
 
 
 def stream_forecast_documents(source: DataFrame, root: str, checkpoint: str) -> DataFrame:

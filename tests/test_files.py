@@ -45,9 +45,13 @@ def test_history_files_round_trip_with_markers(spark):
     # landing the same year again replaces its file
     landing.write_history_files(rec.limit(1), manifest.limit(1), root, "DIA")
     assert landing.scan_history_files(spark, os.path.join(root, "DIA"), schema).count() == 1
-    # so does an answer that the year is empty
+    # so does an answer that the year is empty, and rows that come later replace its marker
+    year = os.path.join(root, "DIA", "base=0076", "year=2026")
     landing.write_history_files(rec.limit(0), manifest.limit(1).withColumn("rows", F.lit(0)), root, "DIA")
     assert landing.scan_history_files(spark, os.path.join(root, "DIA"), schema).count() == 0
+    assert os.path.exists(f"{year}.txt.gz") and not os.path.exists(data)
+    landing.write_history_files(rec, manifest.limit(1), root, "DIA")
+    assert os.path.exists(data) and not os.path.exists(f"{year}.txt.gz")
 
 
 def test_landed_years_are_planned_and_loaded(spark, sf_dir):
@@ -71,10 +75,13 @@ def test_landed_years_are_planned_and_loaded(spark, sf_dir):
 
 def test_forecasts_landed_in_parts_load_as_landed_at_once(spark, sf_dir):
     root, docs = tempfile.mkdtemp(prefix="fc-"), spark.read.parquet(f"{sf_dir}/forecast_downloads.parquet")
-    jobs.land_documents(docs.where("doc_id % 2 = 1"), root)
+    landing.land_documents(docs.where("doc_id % 2 = 1"), root)
     once = jobs.load_landed_forecasts(spark, sf_dir)
     assert spark_rows(jobs.load_landed_forecasts(spark, sf_dir, root)) == spark_rows(once)
     assert once.count() > spark.read.parquet(f"{sf_dir}/forecast_loaded.parquet").count()
+    # the first landing's reports stay beside those of the second
+    reported = [r.doc_id for r in spark.read.parquet(f"{root}/malformed").collect()]
+    assert sorted(reported) == sorted(r.doc_id for r in jobs.malformed_forecast_documents(spark, sf_dir).collect())
     archived = spark.read.parquet(f"{root}/documents")
     assert archived.count() == archived.select("elaborado", "municipio").distinct().count()
 

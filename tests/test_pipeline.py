@@ -29,14 +29,18 @@ def test_run_update_is_repeatable(spark, sf_dir):
     assert second == first
     assert spark_rows(VersionedTable(spark, os.path.join(wh, "province_weekly")).read()) == spark_rows(weekly)
     pipeline.serving_views(spark, wh)
-    assert spark.table("province_outlook").count() == jobs.province_outlook(spark, sf_dir).count()
+    for day in (jobs.OUTLOOK_FROM, dt.date(2026, 10, 3)):
+        served = spark.sql(f"SELECT * FROM province_outlook(DATE'{day}')")
+        assert spark_rows(served) == spark_rows(jobs.province_outlook(spark, sf_dir, day)) and not served.isEmpty()
 
 
 @pytest.fixture
 def folder(sf_dir, tmp_path):
     """A copy of the sample tables, to change some of them."""
     path = str(tmp_path / "tables")
-    shutil.copytree(sf_dir, path)
+    os.mkdir(path)
+    for name in os.listdir(sf_dir):
+        shutil.copyfile(os.path.join(sf_dir, name), os.path.join(path, name))
     return path
 
 

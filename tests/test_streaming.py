@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from aguacero.plans import jobs
@@ -67,3 +68,14 @@ def test_response_stream_counts_equal_batch(spark, sf_dir):
     split_table(spark, sf_dir, "payloads", 3, d)
     got = jobs.stream_response_outcomes(spark, d, work=tempfile.mkdtemp(prefix="stream-work-"))
     assert spark_rows(got) == spark_rows(monitoring.outcome_counts(spark.read.parquet(f"{sf_dir}/payloads.parquet")))
+
+
+@pytest.mark.parametrize("cut_off", ["daily", "forecast", "latest"])
+def test_streams_restart_after_a_first_write_that_was_cut_off(spark, sf_dir, cut_off):
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    # what such a write leaves: a folder with part of the files and no mark of success
+    half = os.path.join(work, cut_off, "_temporary", "0")
+    os.makedirs(half)
+    stream, batch = ((jobs.stream_daily_upsert, jobs.load_daily_observations) if cut_off == "daily" else
+                     (jobs.stream_latest_forecast, jobs.latest_forecast))
+    assert spark_rows(stream(spark, sf_dir, work=work)) == spark_rows(batch(spark, sf_dir))
