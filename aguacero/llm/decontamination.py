@@ -31,8 +31,8 @@ FOUND = "doc_id long, item_id long, edits long, item_words long"
 class Search:
     """``similarity`` is 1 - edits / words of the item.
 
-    Items of fewer than the least of ``windows`` words are no evidence and are
-    left out. An item is cut into windows of the greatest of these sizes that it
+    Items of fewer than the least of ``windows`` words must match exactly; as a word
+    or two are no evidence, such items are better left out of the benchmark. A longer item is cut into windows of the greatest of these sizes that it
     holds, one from every word on; of a document, windows of the same size are
     tried. With 20 ``repeats``, about 98 % or more of items of 5 to 30 words are
     found that random edits have changed as far as ``similarity`` allows.
@@ -67,6 +67,15 @@ def walk_keys(text: np.ndarray, starts: np.ndarray, size: int, search: Search) -
         yield key
 
 
+def joint_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each ``size`` consecutive words."""
+    joint = np.zeros(max(0, len(text) - size + 1), np.uint64)
+    for i in range(size):
+        joint = (joint ^ text[i:i + len(joint)]) * np.uint64(0x9E3779B97F4A7C15)
+        joint ^= joint >> np.uint64(31)
+    return joint
+
+
 def edits(item: np.ndarray, text: np.ndarray) -> int:
     """Fewest word edits that turn ``item`` into some stretch of ``text``."""
     places = np.arange(len(text) + 1)
@@ -87,9 +96,6 @@ class WordSet:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.members >> np.uint64(44)] = True
 
-    def __contains__(self, value: int) -> bool:
-        return bool(self.holds(np.array([value], np.uint64))[0])
-
     def holds(self, values: np.ndarray) -> np.ndarray:
         found = self.maybe[values >> np.uint64(44)]
         at = np.flatnonzero(found)
@@ -98,46 +104,69 @@ class WordSet:
         return found
 
 
+class KeyTable:
+    """Which windows have a key: sorted keys and the window of each, found by a bitmap and binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.windows = np.argsort(keys, kind="stable").astype(np.int32)
+        self.keys = keys[self.windows]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[keys >> np.uint64(44)] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a place in ``keys`` and a window with that key."""
+        at = np.flatnonzero(self.maybe[keys >> np.uint64(44)])
+        first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        n = last - first
+        offsets = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return np.repeat(at, n), self.windows[np.repeat(first, n) + offsets]
+
+
 class ItemIndex:
-    """Windows of a bounded set of items, by key."""
+    """Windows of a bounded set of items, by key, in about 300 bytes a word."""
 
     def __init__(self, items: list[tuple[int, str]], search: Search):
         self.search = search
-        self.items = [(i, w) for i, t in items if len(w := words(t)) >= min(search.windows)]
-        self.sizes = {}
+        self.items = [(i, w) for i, t in items if len(w := words(t))]
+        self.sizes, self.short = {}, defaultdict(lambda: defaultdict(list))
+        for n, (_, w) in enumerate(self.items):
+            if len(w) < min(search.windows):
+                self.short[len(w)][int(joint_hashes(w, len(w))[0])].append(n)
         for size in search.windows:
-            mine = [n for n, (_, w) in enumerate(self.items) if size == max(s for s in search.windows if s <= len(w))]
+            mine = [n for n, (_, w) in enumerate(self.items) if size == max((s for s in search.windows if s <= len(w)), default=0)]
             if not mine:
                 continue
-            tables = [defaultdict(set) for _ in range(search.repeats)]
-            starting = set()
-            for n in mine:
-                item = self.items[n][1]
-                starts = np.arange(len(item) - size // 2 + 1)
-                starting.update(item[starts].tolist())
-                for table, keys in zip(tables, walk_keys(item, starts, size, search), strict=True):
-                    for key, p in zip(keys.tolist(), starts.tolist(), strict=True):
-                        table[key].add((n, p))
-            known = WordSet(np.concatenate([self.items[n][1] for n in mine]))
-            self.sizes[size] = (known, WordSet(np.array(list(starting), np.uint64)), tables,
-                                [WordSet(np.array(list(t), np.uint64)) for t in tables])
+            gap = np.zeros(size, np.uint64)
+            joined = np.concatenate([x for n in mine for x in (self.items[n][1], gap)])
+            lengths = np.array([len(self.items[n][1]) for n in mine])
+            windows = lengths - size // 2 + 1
+            places = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            starts = places + np.repeat(np.cumsum(lengths + size) - lengths - size, windows)
+            self.sizes[size] = (WordSet(np.concatenate([self.items[n][1] for n in mine])), WordSet(joined[starts]),
+                                [KeyTable(keys) for keys in walk_keys(joined, starts, size, search)],
+                                np.repeat(np.array(mine, np.int32), windows), places.astype(np.int32))
 
     def find(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text, the places in ``items`` of what it holds, with the edits of the best match."""
         docs, found = [words(t) for t in texts], [{} for _ in texts]
+        for size, by_hash in self.short.items():
+            members = np.array(list(by_hash), np.uint64)
+            for doc, held in zip(docs, found, strict=True):
+                for hit in np.intersect1d(joint_hashes(doc, size), members).tolist():
+                    held.update(dict.fromkeys(by_hash[hit], 0))
         gap = np.zeros(max(self.search.windows), np.uint64)
         joined = np.concatenate([x for d in docs for x in (d, gap)] or [gap])
         firsts = np.cumsum([0, *(len(d) + len(gap) for d in docs)])
-        for size, (known, starting, tables, keys_of) in self.sizes.items():
+        for size, (known, starting, tables, item_of, place_of) in self.sizes.items():
             counts = np.concatenate([[0], np.cumsum(known.holds(joined)), np.zeros(size, np.int64)])
             enough = counts[size:size + len(joined)] - counts[:len(joined)] >= int(self.search.similarity * size)
             starts = np.flatnonzero(enough & starting.holds(joined))
             owners = np.searchsorted(firsts, starts, "right") - 1
             near = set()
-            for keys, table, members in zip(walk_keys(joined, starts, size, self.search), tables, keys_of, strict=True):
-                for at in np.flatnonzero(members.holds(keys)):
-                    d = int(owners[at])
-                    near.update((d, n, int(starts[at] - firsts[d]) - p) for n, p in table[int(keys[at])])
+            for keys, table in zip(walk_keys(joined, starts, size, self.search), tables, strict=True):
+                at, window = table.find(keys)
+                d = owners[at]
+                near.update(zip(d.tolist(), item_of[window].tolist(), (starts[at] - firsts[d] - place_of[window]).tolist(), strict=True))
             tried = {}
             for d, n, begin in sorted(near):
                 item, doc = self.items[n][1], docs[d]
@@ -154,9 +183,9 @@ class ItemIndex:
         return found
 
 
-def _blocks(items: DataFrame, block_items: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks that fit a task, each about ``block_items`` long."""
-    blocks = max(1, -(-items.count() // block_items))
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks that fit a task, with about ``block_chars`` characters each."""
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
     dealt = items.where("text is not null").select(F.col("item_id").cast("long"), "text").withColumn(
         "block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     for block in range(blocks):
@@ -164,16 +193,16 @@ def _blocks(items: DataFrame, block_items: int) -> Iterator[list[tuple[int, str]
         yield [(r.item_id, r.text) for r in mine.toLocalIterator()]
 
 
-def find_items(docs: DataFrame, items: DataFrame, search: Search = Search(), block_items: int = 20_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, search: Search = Search(), block_chars: int = 8_000_000) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, edits, item_words.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Texts are searched
     whole; null and empty ones hold nothing and are found nowhere. Items are sent
-    to the tasks ``block_items`` at a time; more items take more passes over the
+    to the tasks ``block_chars`` characters at a time; more items take more passes over the
     documents. Repeated documents or items give repeated rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    passes = [texts.mapInArrow(_scanner(block, search), FOUND) for block in _blocks(items, block_items)]
+    passes = [texts.mapInArrow(_scanner(block, search), FOUND) for block in _blocks(items, block_chars)]
     return reduce(DataFrame.union, passes)
 
 
@@ -192,7 +221,7 @@ def _scanner(items: list[tuple[int, str]], search: Search):
     return scan
 
 
-def without_items(docs: DataFrame, items: DataFrame, search: Search = Search(), block_items: int = 20_000) -> DataFrame:
+def without_items(docs: DataFrame, items: DataFrame, search: Search = Search(), block_chars: int = 8_000_000) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
     Whoever holds an item goes as a whole: cutting the passage out would leave its
@@ -204,6 +233,6 @@ def without_items(docs: DataFrame, items: DataFrame, search: Search = Search(),
             return lambda texts: [not held for held in index.find(texts)]
         return start
 
-    for block in _blocks(items, block_items):
+    for block in _blocks(items, block_chars):
         docs = keep_rows(docs, judge(block))
     return docs

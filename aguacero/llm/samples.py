@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,16 +16,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """At most ``max_rows`` labelled texts, together at most ``max_chars`` long, as (text, label).
 
     Documents come in the order of a hash of their id, so reruns draw the same
-    sample. Texts are whole; a null text counts as empty. Rows without a label
-    or an id are never drawn. What reaches Spark's driver is bounded by the two
-    parameters, whatever the size of the corpus.
+    sample. Texts are whole; one that would exceed ``max_chars`` is left out, and the
+    next ones still count. A null text counts as empty. Of rows that share an id, the
+    one with the shortest text is drawn. Rows without a label or an id are never
+    drawn. What reaches Spark's driver is bounded by the two parameters, whatever the
+    size of the corpus.
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-             .select("doc_id", F.col(label).cast("int").alias("label"),
-                     F.xxhash64("doc_id").alias("at"))
-             .orderBy("at", "doc_id").limit(max_rows))
-    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .join(F.broadcast(known), "doc_id")
-             .withColumn("so_far", F.sum(F.length("text")).over(Window.orderBy("at", "doc_id", "text")))
-             .where(F.col("so_far") <= max_chars))
-    return [(r.text, r.label) for r in texts.select("text", "label").toLocalIterator()]
+             .groupBy("doc_id").agg(F.min(F.col(label).cast("int")).alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("own", F.struct(F.length("text").alias("n"), F.xxhash64("text")))
+    sizes = (texts.select("doc_id", "own").join(F.broadcast(known), "doc_id").groupBy("doc_id")
+             .agg(F.min("own").alias("own"), F.first("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    drawn, room = [], max_chars
+    for row in sizes.collect():
+        if row.own.n <= room:
+            drawn.append(row)
+            room -= row.own.n
+    if not drawn:
+        return []
+    chosen = docs.sparkSession.createDataFrame(drawn, sizes.schema)
+    found = texts.join(F.broadcast(chosen), ["doc_id", "own"]).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return [(r.text, r.label) for r in found.select("text", "label").toLocalIterator()]

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
-from aguacero.llm import decontamination, quality, simhash, token_counts, toxicity
+from aguacero.llm import decontamination, quality, samples, simhash, token_counts, toxicity
 
 DOCS = "doc_id long, text string, source string, score string"
 RNG = random.Random(4)
@@ -63,6 +64,16 @@ def test_toxicity_with_one_class_or_no_labels_is_constant():
     assert toxicity.fit([("a", 1)]).score(None, 0.5)[0] > 0.9
 
 
+def test_one_huge_text_costs_one_example(spark):
+    rows = [(i, f"text {i}") for i in range(200)] + [(7, "shorter")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.expr("if(doc_id % 50 = 3, repeat('x', 5000), text)"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
+    drawn = samples.labelled_sample(docs, labels, "toxic", 300, 4000)
+    assert sorted(drawn) == sorted((f"text {i}" if i != 7 else "text 7", i % 2) for i in range(200) if i % 50 != 3)
+    assert samples.labelled_sample(docs, labels, "toxic", 300, 4000) == drawn and len(samples.labelled_sample(docs, labels, "toxic", 9, 10**6)) == 9
+    assert samples.labelled_sample(docs.limit(0), labels, "toxic", 9, 9) == []
+
+
 def test_quality_tells_noise_from_prose_in_held_out_texts(spark, odd):
     def noisy(s):
         return s.replace(" ", "%% ")
@@ -131,13 +142,19 @@ def test_leaks_are_found_despite_edits_and_clean_texts_stay(spark, changes):
         docs.append((i, f"{prose(40)} {' '.join(words).upper()}! {prose(40)}"))
     docs += [(100 + i, prose(200)) for i in range(30)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
-    items = spark.createDataFrame([*items, (90, None), (91, ""), (92, "too short")], "item_id long, text string")
-    found = decontamination.find_items(docs, items, block_items=12).collect()
+    items = spark.createDataFrame([*items, (90, None), (91, ""), (92, "not in there")], "item_id long, text string")
+    found = decontamination.find_items(docs, items, block_chars=2000).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(30)]
     assert all(r.edits <= changes for r in found)
     assert {r.doc_id for r in decontamination.without_items(docs, items).collect()} == {*range(100, 130), 200, 201}
 
 
+def test_short_items_must_match_exactly():
+    index = decontamination.ItemIndex([(1, "Who wrote it?"), (2, "who"), (3, "it who wrote"), (4, "a b c d")], decontamination.Search())
+    found = index.find(["he asked who wrote it then", "who", "a b c", "A-b; c d", "", None])
+    assert [{index.items[n][0]: e for n, e in held.items()} for held in found] == [{1: 0, 2: 0}, {2: 0}, {}, {4: 0}, {}, {}]
+
+
 def test_items_that_share_a_passage_are_found_without_their_question():
     passage = prose(50)
     items = [(i, f"{passage} {' '.join(f'q{i}x{n}' for n in range(8))}") for i in range(60)]
