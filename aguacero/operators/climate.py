@@ -17,12 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
+from aguacero.operators.components import components
+from aguacero.session import join_small
 
 # hot-day threshold (degrees C) and minimum run length of a heat wave
 HEAT_THRESHOLD = 32.0
 HEAT_MIN_DAYS = 3
 # a wet day has at least this much rain (mm); the 0.09 trace value is not wet
 WET_DAY_MM = 0.1
+TEMPERATURES = ["tmax", "tmed", "tmin"]
+# how many standard deviations a temperature may be off what its neighbours suggest
+SUSPECT_LIMIT = 4.0
+DAYS_IN_TEN_YEARS = 3652.5
 # relative rank error allowed in approximate quantiles, as 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 
@@ -218,6 +224,13 @@ def drought_index(monthly: DataFrame) -> DataFrame:
                           F.count(rain).over(same_month).alias("years"), F.when(varies, index).alias("drought_index"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """(base, neighbour) of each pair (id_a, id_b), from either side."""
+    sides = F.array(F.struct(F.col("id_a").alias("base"), F.col("id_b").alias("neighbour")),
+                    F.struct(F.col("id_b").alias("base"), F.col("id_a").alias("neighbour")))
+    return pairs.select(F.explode(sides).alias("p")).select("p.*")
+
+
 def fill_station_gaps(daily: DataFrame, pairs: DataFrame) -> DataFrame:
     """Estimated maximum temperature for the days a station lacks, from its neighbours' departures that day.
 
@@ -233,9 +246,62 @@ def fill_station_gaps(daily: DataFrame, pairs: DataFrame) -> DataFrame:
             .where(F.datediff("following", "fecha") > 1)
             .select("base", F.explode(F.sequence(F.date_add("fecha", 1), F.date_sub("following", 1))).alias("fecha"))
             .withColumn("month", F.month("fecha")).join(normals, ["base", "month"]))
-    both_ways = F.explode(F.array(F.struct(F.col("id_a").alias("base"), F.col("id_b").alias("neighbour")),
-                                  F.struct(F.col("id_b").alias("base"), F.col("id_a").alias("neighbour"))))
-    near = pairs.select(both_ways.alias("p")).select("p.*")
-    return (gaps.join(near, "base").join(departures, ["neighbour", "fecha"])
+    return (gaps.join(_both_ways(pairs), "base").join(departures, ["neighbour", "fecha"])
             .groupBy("base", "fecha")
             .agg((F.first("normal") + F.avg("departure")).alias("estimate"), F.count(F.lit(1)).alias("neighbours")))
+
+
+def suspect_temperatures(daily: DataFrame, pairs: DataFrame, limit: float = SUSPECT_LIMIT) -> DataFrame:
+    """Temperatures that are further off what their neighbours suggest than is usual for their station.
+
+    A value is expected to depart from its station's monthly normal as the values of the
+    neighbours do that day. The three measures share one join with the neighbours, and
+    are judged apart.
+    """
+    month, station = Window.partitionBy("base", F.month("fecha")), Window.partitionBy("base", "measure")
+    rows = daily.select("base", "fecha", *TEMPERATURES, *(F.avg(c).over(month).alias(f"{c}_normal") for c in TEMPERATURES))
+    around = (join_small(rows.withColumnRenamed("base", "neighbour"), _both_ways(pairs), "neighbour").groupBy("base", "fecha")
+              .agg(*(F.avg(F.col(c) - F.col(f"{c}_normal")).alias(f"{c}_shift") for c in TEMPERATURES),
+                   *(F.count(c).alias(f"{c}_near") for c in TEMPERATURES)))
+    each = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"), (F.col(f"{c}_normal") + F.col(f"{c}_shift")).alias("expected"),
+                              F.col(f"{c}_near").alias("neighbours")) for c in TEMPERATURES))
+    judged = (rows.join(around, ["base", "fecha"]).select("base", "fecha", F.explode(each).alias("m")).select("base", "fecha", "m.*")
+              .where("value is not null and neighbours > 0").withColumn("off", F.col("value") - F.col("expected"))
+              .withColumns({"mean": F.avg("off").over(station), "spread": F.stddev_pop("off").over(station)}))
+    # equal departures differ from their mean by rounding errors only
+    return (judged.where(F.abs(F.col("off") - F.col("mean")) > F.greatest(limit * F.col("spread"), F.lit(1e-9)))
+            .select("base", "fecha", "measure", "value", "expected", "neighbours"))
+
+
+def temperature_trend(daily_with_province: DataFrame) -> DataFrame:
+    """Change of each province's temperatures in degrees per ten years.
+
+    One slope fits all values of a province, while each station has its own level for
+    each calendar day. So only values of one station on the same day of different years
+    are compared, and neither seasons and gaps nor stations that come and go count.
+    """
+    day = F.datediff("fecha", F.lit("2000-01-01").cast("date")).cast("double")
+    levels = daily_with_province.groupBy("provincia", "base", F.month("fecha"), F.dayofmonth("fecha")).agg(
+        F.count("*").alias("days"), *(F.regr_sxy(c, day).alias(f"{c}_xy") for c in TEMPERATURES), *(F.regr_sxx(c, day).alias(f"{c}_xx") for c in TEMPERATURES))
+    slopes = [F.when(F.sum(f"{c}_xx") > 0, F.sum(f"{c}_xy") / F.sum(f"{c}_xx") * DAYS_IN_TEN_YEARS).alias(f"{c}_trend") for c in TEMPERATURES]
+    return levels.groupBy("provincia").agg(*slopes, F.sum("days").alias("days"))
+
+
+def regional_heat_waves(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Hot runs of neighbouring stations that share a day, joined into events, also through further runs.
+
+    Runs meet by station and month, so a pair of stations never compares its whole
+    histories. The least run of an event, by first day and station, names it.
+    """
+    months = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("interval 1 month"))
+    by_month = runs.select(F.struct("first_day", "base").alias("run"), "last_day", F.explode(months).alias("month"))
+    left = join_small(by_month.select(F.col("run").alias("a"), F.col("last_day").alias("a_last"), "month", F.col("run.base").alias("id_a")),
+                      pairs.select("id_a", "id_b"), "id_a")
+    right = by_month.select(F.col("run").alias("b"), F.col("last_day").alias("b_last"), "month", F.col("run.base").alias("id_b"))
+    links = left.join(right, ["id_b", "month"]).where("a.first_day <= b_last and b.first_day <= a_last").select("a", "b")
+    events = components(links).select(F.col("node").alias("run"), "root")
+    joined = runs.withColumn("run", F.struct("first_day", "base")).join(events, "run", "left").withColumn("root", F.coalesce("root", "run"))
+    return joined.groupBy("root").agg(
+        F.max("last_day").alias("last_day"), F.count_distinct("base").alias("stations"), F.count("*").alias("runs"),
+        F.sum("days").alias("station_days"), F.max("peak_tmax").alias("peak_tmax")).select(
+        "root.first_day", "root.base", "last_day", "stations", "runs", "station_days", "peak_tmax")

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aguacero.operators.climate import WET_DAY_MM
+
 # forecasts for dates before this train the correction; later ones test it
 BIAS_SPLIT = dt.date(2026, 12, 1)
 # relative standard deviation of the distinct-count sketch
@@ -93,3 +95,32 @@ def forecast_bias_correction(verification: DataFrame, split: dt.date = BIAS_SPLI
     return fit.select("provincia", "lead", "a", "b", "n_train", "n_test",
                       rmse(F.lit(0.0), F.lit(1.0)).alias("rmse_raw"),
                       rmse(F.col("a"), F.col("b")).alias("rmse_fit"))
+
+
+def rain_forecast_reliability(forecast: DataFrame, daily_with_province: DataFrame) -> DataFrame:
+    """Forecast rain chances against the share of the province that then had rain, by lead and ten-point class.
+
+    Both sides are one row per province and day, or issue, before they meet.
+    """
+    chances = (forecast.groupBy("elaborado", forecast_province().alias("provincia"), "fecha")
+               .agg(F.avg("prob_precipitacion").alias("chance")).where("chance is not null"))
+    outcomes = (daily_with_province.where("prec is not null").groupBy("provincia", "fecha")
+                .agg(F.avg(F.when(F.col("prec") >= WET_DAY_MM, 100.0).otherwise(0.0)).alias("outcome")))
+    lowest = F.least(F.greatest(F.floor(F.col("chance") / 10) * 10, F.lit(0)), F.lit(90)).cast("int")
+    return (chances.join(outcomes, ["provincia", "fecha"])
+            .groupBy(F.datediff("fecha", F.to_date("elaborado")).alias("lead"), lowest.alias("prob_from"))
+            .agg(F.count("*").alias("forecasts"), F.avg("chance").alias("mean_prob"), F.avg("outcome").alias("rain_pct")))
+
+
+def province_timeline(observed: DataFrame, forecast: DataFrame) -> DataFrame:
+    """One daily series per province: what was observed, and where it is missing what was forecast.
+
+    ``from_forecast`` names the measures that the forecast supplied.
+    """
+    filled = {"racha": "racha_max", "tmax": "temperatura_maxima", "tmin": "temperatura_minima", "velmedia": "viento_velocidad"}
+    days = observed.select("provincia", "fecha", "prec", *filled).join(
+        forecast.select("provincia", "fecha", "prob_precipitacion", *filled.values()), ["provincia", "fecha"], "full_outer")
+    supplied = F.array(*(F.when(F.col(own).isNull() & F.col(other).isNotNull(), own) for own, other in filled.items()))
+    values = {own: F.coalesce(F.col(own), F.col(other).cast("double")).alias(own) for own, other in filled.items()}
+    return days.select("provincia", "fecha", *(values[c] for c in ("tmax", "tmin", "velmedia", "racha")), "prec", "prob_precipitacion",
+                       F.array_compact(supplied).alias("from_forecast"))

@@ -72,7 +72,7 @@ def merge_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     Stations that left the inventory, or whose province it no longer gives, stay as they were.
     """
     t = Tables(spark, data_dir)
-    return merge.upsert(_downloaded_stations(t.backfill_payloads, t.provinces), load_stations(spark, data_dir), ["id"])
+    return merge.upsert(downloaded_stations(t.backfill_payloads, t.provinces), load_stations(spark, data_dir), ["id"])
 
 
 def canonical_province_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +323,24 @@ def province_records(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return climate.province_records(province_daily(spark, data_dir, as_of))
 
 
+def temperature_trend(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How fast each province has warmed or cooled over the whole record."""
+    daily = load_daily_observations(spark, data_dir, as_of, climate.TEMPERATURES)
+    return climate.temperature_trend(rollups.with_province(daily, load_stations(spark, data_dir)))
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, radius_km: float = GAP_RADIUS_KM,
+                         limit: float = climate.SUSPECT_LIMIT) -> DataFrame:
+    """Temperatures that disagree with the stations within ``radius_km`` far more than usual, for quality control."""
+    return climate.suspect_temperatures(load_daily_observations(spark, data_dir, as_of, climate.TEMPERATURES),
+                                        station_neighbours(spark, data_dir, radius_km), limit)
+
+
+def regional_heat_waves(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, radius_km: float = 50.0) -> DataFrame:
+    """Heat waves as regional events: hot runs of stations within ``radius_km`` that overlap in time."""
+    return climate.regional_heat_waves(cut_lineage(heat_wave_runs(spark, data_dir, as_of)), station_neighbours(spark, data_dir, radius_km))
+
+
 def latest_observation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return climate.latest_observation(load_daily_observations(spark, data_dir, as_of), as_of)
 
@@ -370,6 +388,12 @@ def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_quality_report(Tables(spark, data_dir).daily_raw)
 
 
+def audit_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-years in which the stored daily table and the raw layer disagree, and by how many days."""
+    t = Tables(spark, data_dir)
+    return quality.audit_daily_table(t.daily_loaded, cleaning.clean_daily_rows(t.daily_raw))
+
+
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return quality.stamp_provenance(t.daily_raw, t.monthly_raw)
@@ -401,6 +425,17 @@ def forecast_verification(spark: SparkSession, data_dir: str, as_of: dt.date = A
     return verification.forecast_verification(load_forecasts(spark, data_dir), observed)
 
 
+def rain_forecast_reliability(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How far forecast rain chances can be trusted, by lead time and class of chance."""
+    daily = load_daily_observations(spark, data_dir, as_of, ["prec"], _forecast_days(spark, data_dir))
+    return verification.rain_forecast_reliability(load_forecasts(spark, data_dir), rollups.with_province(daily, load_stations(spark, data_dir)))
+
+
+def province_timeline(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One daily series per province, past and coming days together."""
+    return verification.province_timeline(province_daily_stats(spark, data_dir, as_of), province_forecast(spark, data_dir))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.forecast_revisions(load_forecasts(spark, data_dir))
 
@@ -419,10 +454,11 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated stations from the downloaded inventory; fails when it is missing or empty."""
     t = Tables(spark, data_dir)
-    return _downloaded_stations(t.payloads, t.provinces)
+    return downloaded_stations(t.payloads, t.provinces)
 
 
-def _downloaded_stations(payloads: DataFrame, provinces: DataFrame) -> DataFrame:
+def downloaded_stations(payloads: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Curated stations from the latest inventory among downloaded responses."""
     rows = extract.station_inventory_rows(payloads)
     if rows.isEmpty():
         raise extract.MissingInventory("no station inventory among the downloaded responses")
@@ -591,7 +627,13 @@ def run_chosen_feeds(spark: SparkSession, data_dir: str, warehouse: str | None =
     from aguacero.plans import pipeline
     t = Tables(spark, data_dir)
     return pipeline.run_chosen_feeds(spark, data_dir, warehouse or new_work_dir(spark, "warehouse"), feeds,
-                                     stations=_downloaded_stations(t.backfill_payloads, t.provinces))
+                                     stations=downloaded_stations(t.backfill_payloads, t.provinces))
+
+
+def run_from_downloads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The whole run from downloaded responses and documents to the weekly province table."""
+    from aguacero.plans import pipeline
+    return pipeline.run_from_downloads(spark, data_dir, warehouse or new_work_dir(spark, "warehouse"))
 
 
 def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

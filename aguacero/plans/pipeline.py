@@ -21,6 +21,7 @@ from aguacero import schemas as sc
 from aguacero.operators import cleaning, forecast, incremental, merge, rollups
 from aguacero.plans import jobs
 from aguacero.session import new_work_dir
+from aguacero.sources import landing
 from aguacero.sources.tables import Tables
 from aguacero.sources.versioned import VersionedTable
 
@@ -85,6 +86,7 @@ class Warehouse:
         self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
         self.run_id = run_id or uuid.uuid4().hex
         self.input = Tables(spark, data_dir)
+        self.raw: dict[str, DataFrame] | None = None  # landed files to load, all their years, in place of the raw tables
         self.tables = {n: VersionedTable(spark, os.path.join(root, n))
                        for n in [*DATASETS, "province_members", "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
         self.before = {
@@ -111,6 +113,9 @@ class Warehouse:
 
     def observations(self, feed: str) -> DataFrame:
         """The staged daily or monthly batch of this run."""
+        if self.raw:
+            clean = cleaning.clean_monthly if feed == "monthly" else lambda rows: cleaning.clean_daily(rows, comma=False)
+            return staged_by_year(clean(self.raw[feed]))
         stored = None if feed == "monthly" and self.tables[feed].read() is None else self.stored(feed)
         years = jobs._reload_year_list(self.spark, stored, self.as_of)
         if feed == "daily":
@@ -119,7 +124,10 @@ class Warehouse:
 
     def forecasts(self) -> DataFrame:
         """The cleaned forecast rows of this run, those already stored included."""
-        return cleaning.clean_forecast_rows(self.input.forecast_raw, jobs.forecast_cutoff(self.stored("forecast")))
+        return cleaning.clean_forecast_rows(self.raw_forecasts(), jobs.forecast_cutoff(self.stored("forecast")))
+
+    def raw_forecasts(self) -> DataFrame:
+        return self.raw["forecast"] if self.raw else self.input.forecast_raw
 
     def load(self, feed: str, batch: DataFrame) -> None:
         """Merge a batch into its table: whole rows replace stored observations, stored forecasts stay."""
@@ -128,10 +136,29 @@ class Warehouse:
             load_by_year(stored, batch, table, self.run_id)
             return
         self.tables["forecast_conversion"].write_whole(self.run_id, cleaning.forecast_conversion_report(
-            self.input.forecast_raw, jobs.forecast_cutoff(stored)))
-        new = jobs.new_forecasts(stored, self.input.forecast_raw)
+            self.raw_forecasts(), jobs.forecast_cutoff(stored)))
+        new = jobs.new_forecasts(stored, self.raw_forecasts())
         table.add(self.run_id, new if table.read() is not None else stored.unionByName(new))
 
+    def load_checked(self, feeds: Sequence[str]) -> dict[str, tuple[str, int]]:
+        """Load ``feeds`` in order, each only if its whole batch keeps the rules: (status, violations) by feed.
+
+        The first refusal ends the loading. The keys at fault stay in the table ``refused_rows``.
+        """
+        status: dict[str, tuple[str, int]] = {}
+        for feed in feeds:
+            if any(s == "refused" for s, _ in status.values()):
+                status[feed] = ("not run", 0)
+                continue
+            batch = self.forecasts() if feed == "forecast" else self.observations(feed)
+            part = f"{self.run_id}-{feed}"
+            self.tables["refused_rows"].add(part, _refused_rows(feed, batch, self.stored("stations")))
+            faults = self.spark.read.parquet(self.tables["refused_rows"].version_path(part)).count()
+            if not faults:
+                self.load(feed, batch)
+            status[feed] = ("refused" if faults else "written", faults)
+        return status
+
     def years_to_refresh(self, members: DataFrame) -> set[int] | None:
         """The years whose observations changed since the province tables were written; None for all.
 
@@ -216,31 +243,44 @@ def run_chosen_feeds(spark: SparkSession, data_dir: str, warehouse: str, feeds:
     if not feeds or set(feeds) - set(FEEDS):
         raise ValueError(f"choose feeds from {FEEDS}, not {list(feeds)}")
     w = Warehouse(spark, data_dir, warehouse, run_id, as_of, stations)
-    status, refused = dict.fromkeys(["stations", *FEEDS], "not chosen"), {}
+    status = dict.fromkeys(["stations", *FEEDS], ("not chosen", 0))
     if set(feeds) & {"daily", "monthly"}:
         w.merge_stations()
-        status["stations"] = "written"
-    for feed in [f for f in FEEDS if f in feeds]:
-        if refused:
-            status[feed] = "not run"
-            continue
-        batch = w.forecasts() if feed == "forecast" else w.observations(feed)
-        part = f"{w.run_id}-{feed}"
-        w.tables["refused_rows"].add(part, _refused_rows(feed, batch, w.stored("stations")))
-        faults = spark.read.parquet(w.tables["refused_rows"].version_path(part)).count()
-        if faults:
-            refused[feed], status[feed] = faults, "refused"
-        else:
-            w.load(feed, batch)
-            status[feed] = "written"
-    if "written" in (status["daily"], status["monthly"]):
+        status["stations"] = ("written", 0)
+    status |= w.load_checked([f for f in FEEDS if f in feeds])
+    if "written" in (status["daily"][0], status["monthly"][0]):
         w.refresh_provinces()
-    if status["forecast"] == "written":
+    if status["forecast"][0] == "written":
         w.refresh_latest_forecast()
-    rows = [(n, s, refused.get(n, 0), w.count(n)) for n, s in status.items()]
+    rows = [(n, s, faults, w.count(n)) for n, (s, faults) in status.items()]
     return spark.createDataFrame(rows, "dataset string, status string, violations bigint, rows bigint")
 
 
+def run_from_downloads(spark: SparkSession, data_dir: str, warehouse: str, run_id: str | None = None) -> DataFrame:
+    """Land what was downloaded, load every table from the landed files, and refresh what is served.
+
+    Files go to ``landing`` in the warehouse folder: one per station-year, forecast rows
+    by issue and province, each document once, and a report of the malformed ones. A
+    batch with a row that breaks a rule is refused whole and ends the loading; tables
+    written before stay, the others keep their rows. Returns the weekly province table
+    of what then is stored. A further run on the same downloads changes nothing.
+    """
+    w = Warehouse(spark, data_dir, warehouse, run_id, jobs.AS_OF)
+    t, root = w.input, os.path.join(warehouse, "landing")
+    found = [jobs.downloaded_stations(p, t.provinces) for p in (t.backfill_payloads, t.payloads)]
+    w.tables["stations"].write_whole(w.run_id, merge.upsert(w.stored("stations"), merge.upsert(*found, ["id"]), ["id"]))
+    jobs.land_history(t.backfill_payloads.unionByName(t.payloads), root)
+    landing.land_documents(t.forecast_downloads.unionByName(t.forecast_xml), root)
+    w.raw = {"daily": landing.scan_history_files(spark, os.path.join(root, "DIA"), landing.DAILY_TEXT),
+             "monthly": landing.scan_history_files(spark, os.path.join(root, "MES"), landing.MONTHLY_TEXT),
+             "forecast": landing.read_landed_forecasts(spark, os.path.join(root, "rows"))}
+    status = w.load_checked(FEEDS)
+    w.refresh_provinces()
+    if status["forecast"][0] == "written":
+        w.refresh_latest_forecast()
+    return w.stored("province_weekly")
+
+
 def serving_views(spark: SparkSession, warehouse: str) -> None:
     """Register the view ``province_forecast`` and the function ``province_outlook(as_of)`` over the latest forecasts."""
     latest = VersionedTable(spark, os.path.join(warehouse, "latest_forecast")).read()

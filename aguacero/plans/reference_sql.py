@@ -501,14 +501,16 @@ normals AS (
 SELECT base, fecha, rain_3m, normal_3m, years, (rain_3m - normal_3m) / spread AS drought_index
 FROM periods JOIN normals USING (base) WHERE m = month(fecha)"""
 
-FILL_STATION_GAPS_SQL = f"""WITH {DAILY_CTES},{STATION_CTES},
+_NEAR_CTES = """
 located AS (SELECT id, radians(latitud) AS la, radians(longitud) AS lo FROM stations
             WHERE latitud IS NOT NULL AND longitud IS NOT NULL),
 near AS (
   SELECT a.id AS base, b.id AS neighbour FROM located a JOIN located b ON a.id <> b.id
   WHERE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
     + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) <= 100.0
-),
+)"""
+
+FILL_STATION_GAPS_SQL = f"""WITH {DAILY_CTES},{STATION_CTES},{_NEAR_CTES},
 seen AS (SELECT base, fecha, tmax FROM daily WHERE tmax IS NOT NULL),
 normals AS (SELECT base, month(fecha) AS m, avg(tmax) AS normal FROM seen GROUP BY ALL),
 days AS (
@@ -552,3 +554,76 @@ SELECT as_of, provincia,
   max(racha_max) AS racha_max, max(uv_max) AS uv_max, max(cota_nieve_prov) AS cota_nieve_prov,
   stddev_pop(temperatura_minima) AS tmin_desviacion
 FROM pforecast GROUP BY as_of, provincia"""
+
+AUDIT_DAILY_TABLE_SQL = f"""WITH {_ALL_DAILY_ROWS},
+counted AS (
+  SELECT * FROM all_daily_rows r
+  WHERE landed_at = (SELECT max(landed_at) FROM all_daily_rows o WHERE o.base = r.base AND o.fecha = r.fecha)
+),
+raw_days AS (SELECT DISTINCT base, fecha FROM counted),
+fresh AS (SELECT DISTINCT s.base, s.fecha FROM daily_loaded s JOIN counted c ON c.base = s.base AND c.fecha = s.fecha
+          WHERE {" AND ".join(f"s.{c} IS NOT DISTINCT FROM c.{c}" for c in sc.DAILY_MEASURES)}),
+days AS (
+  SELECT coalesce(r.base, s.base) AS base, coalesce(r.fecha, s.fecha) AS fecha, r.base IS NOT NULL AS landed,
+    s.base IS NOT NULL AS stored
+  FROM raw_days r FULL JOIN (SELECT DISTINCT base, fecha FROM daily_loaded) s ON s.base = r.base AND s.fecha = r.fecha
+)
+SELECT d.base, CAST(year(d.fecha) AS INTEGER) AS year, count_if(landed) AS raw_days, count_if(stored) AS stored_days,
+  count_if(landed AND NOT stored) AS missing, count_if(stored AND NOT landed) AS extra,
+  count_if(stored AND landed AND f.base IS NULL) AS stale
+FROM days d LEFT JOIN fresh f ON f.base = d.base AND f.fecha = d.fecha GROUP BY d.base, year(d.fecha)"""
+
+PROVINCE_TIMELINE_SQL = f"""WITH {_OBS},{FORECAST_CTES},{LATEST_CTE},{PROVINCE_FORECAST_CTE}
+SELECT coalesce(o.provincia, f.provincia) AS provincia, coalesce(o.fecha, f.fecha) AS fecha,
+  coalesce(o.tmax, f.temperatura_maxima) AS tmax, coalesce(o.tmin, f.temperatura_minima) AS tmin,
+  coalesce(o.velmedia, f.viento_velocidad) AS velmedia, coalesce(o.racha, f.racha_max) AS racha,
+  o.prec, f.prob_precipitacion,
+  list_filter([CASE WHEN o.racha IS NULL AND f.racha_max IS NOT NULL THEN 'racha' END,
+               CASE WHEN o.tmax IS NULL AND f.temperatura_maxima IS NOT NULL THEN 'tmax' END,
+               CASE WHEN o.tmin IS NULL AND f.temperatura_minima IS NOT NULL THEN 'tmin' END,
+               CASE WHEN o.velmedia IS NULL AND f.viento_velocidad IS NOT NULL THEN 'velmedia' END],
+              lambda x: x IS NOT NULL) AS from_forecast
+FROM pds o FULL JOIN pforecast f ON f.provincia = o.provincia AND f.fecha = o.fecha"""
+
+RAIN_FORECAST_RELIABILITY_SQL = f"""WITH {_OBS},{FORECAST_CTES},
+chances AS (
+  SELECT elaborado, substr(municipio, 1, 2) AS provincia, fecha, avg(prob_precipitacion) AS chance
+  FROM fc GROUP BY ALL HAVING count(prob_precipitacion) > 0
+),
+outcomes AS (
+  SELECT s.provincia, d.fecha, 100.0 * count_if(d.prec >= 0.1) / count(*) AS outcome
+  FROM daily d JOIN stations s ON s.id = d.base WHERE d.prec IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(c.fecha - CAST(c.elaborado AS DATE) AS INTEGER) AS lead,
+  CAST(least(greatest(floor(chance / 10) * 10, 0), 90) AS INTEGER) AS prob_from,
+  count(*) AS forecasts, avg(chance) AS mean_prob, avg(outcome) AS rain_pct
+FROM chances c JOIN outcomes o ON o.provincia = c.provincia AND o.fecha = c.fecha GROUP BY ALL"""
+
+SUSPECT_TEMPERATURES_SQL = f"""WITH {DAILY_CTES},{STATION_CTES},{_NEAR_CTES},
+seen AS (
+  SELECT base, fecha, 'tmax' AS measure, tmax AS value FROM daily WHERE tmax IS NOT NULL
+  UNION ALL SELECT base, fecha, 'tmed', tmed FROM daily WHERE tmed IS NOT NULL
+  UNION ALL SELECT base, fecha, 'tmin', tmin FROM daily WHERE tmin IS NOT NULL
+),
+normals AS (SELECT base, measure, month(fecha) AS m, avg(value) AS normal FROM seen GROUP BY ALL),
+moved AS (SELECT s.*, n.normal FROM seen s JOIN normals n ON n.base = s.base AND n.measure = s.measure AND n.m = month(s.fecha)),
+judged AS (
+  SELECT s.base, s.fecha, s.measure, s.value, any_value(s.normal) + avg(o.value - o.normal) AS expected, count(*) AS neighbours
+  FROM moved s JOIN near ON near.base = s.base
+  JOIN moved o ON o.base = near.neighbour AND o.fecha = s.fecha AND o.measure = s.measure GROUP BY ALL
+),
+usual AS (SELECT base, measure, avg(value - expected) AS mean, stddev_pop(value - expected) AS spread FROM judged GROUP BY ALL)
+SELECT j.* FROM judged j JOIN usual u ON u.base = j.base AND u.measure = j.measure
+WHERE abs(value - expected - mean) > greatest(4 * spread, 1e-9)"""
+
+
+def _trend(c: str) -> str:
+    return f"""(SELECT sum((x - mx) * (y - my)) / nullif(sum((x - mx) * (x - mx)), 0) * 3652.5 FROM (
+    SELECT x, {c} AS y, avg(x) OVER day AS mx, avg({c}) OVER day AS my FROM joined j
+    WHERE j.provincia = p.provincia AND {c} IS NOT NULL WINDOW day AS (PARTITION BY base, month(fecha), day(fecha)))) AS {c}_trend"""
+
+
+TEMPERATURE_TREND_SQL = f"""WITH {DAILY_CTES},{STATION_CTES},
+joined AS (SELECT d.*, s.provincia, d.fecha - DATE '2000-01-01' AS x FROM daily d JOIN stations s ON s.id = d.base)
+SELECT provincia, {_trend("tmax")}, {_trend("tmed")}, {_trend("tmin")}, days
+FROM (SELECT provincia, count(*) AS days FROM joined GROUP BY provincia) p"""

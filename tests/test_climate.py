@@ -97,3 +97,48 @@ def test_neighbours_match_brute_force(spark):
                                      F.col("b.longitud")).alias("d")).where(F.col("d") <= 25.0).collect()}
     assert got == want
     assert ("F", "G") in got and ("H", "I") in got and ("A", "E") in got
+
+
+def test_regional_heat_waves_join_runs_through_others(spark):
+    def run(base, first, last, peak):
+        return base, D0 + dt.timedelta(days=first), D0 + dt.timedelta(days=last), last - first + 1, peak
+
+    runs = [run("A", 0, 3, 33.0), run("B", 3, 40, 35.0), run("C", 39, 45, 39.0), run("A", 20, 25, 36.0),  # one event
+            run("D", 0, 50, 41.0),  # no neighbour
+            run("B", 60, 62, 34.0), run("A", 63, 66, 34.0), run("C", 61, 61, 34.0)]  # A begins the day after B ends
+    table = spark.createDataFrame(runs, "base string, first_day date, last_day date, days int, peak_tmax double")
+    pairs = spark.createDataFrame([("A", "B", 10.0), ("B", "C", 10.0)], "id_a string, id_b string, distance_km double")
+    day = [D0 + dt.timedelta(days=n) for n in range(70)]
+    assert {tuple(r) for r in climate.regional_heat_waves(table, pairs).collect()} == {
+        (day[0], "A", day[45], 3, 4, 4 + 38 + 7 + 6, 39.0), (day[0], "D", day[50], 1, 1, 51, 41.0),
+        (day[60], "B", day[62], 2, 2, 4, 34.0), (day[63], "A", day[66], 1, 1, 4, 34.0)}
+    assert climate.regional_heat_waves(table, pairs.limit(0)).count() == len(runs)
+    assert climate.regional_heat_waves(table.limit(0), pairs).count() == 0
+
+
+def test_regional_heat_waves_match_all_pairs_of_runs(spark, sf_dir):
+    warm, pairs = jobs.heat_wave_runs(spark, sf_dir, threshold=24.0).cache(), jobs.station_neighbours(spark, sf_dir, 300.0)
+    runs = sorted(warm.collect(), key=lambda r: (r.first_day, r.base))
+    near = {frozenset((r.id_a, r.id_b)) for r in pairs.collect()}
+    event = list(range(len(runs)))
+    for i, a in enumerate(runs):
+        for j in range(i):
+            b = runs[j]
+            if event[i] != event[j] and frozenset((a.base, b.base)) in near and a.first_day <= b.last_day and b.first_day <= a.last_day:
+                old, new = max(event[i], event[j]), min(event[i], event[j])
+                event = [new if e == old else e for e in event]
+    found = {(r.first_day, r.base): r.runs for r in climate.regional_heat_waves(warm, pairs).collect()}
+    assert found == {(runs[e].first_day, runs[e].base): event.count(e) for e in set(event)}
+    assert max(found.values()) > 1
+
+
+def test_a_shifted_station_changes_no_trend_and_flags_the_same_days(spark, sf_dir):
+    rows, pairs = jobs.load_daily_observations(spark, sf_dir, measures=climate.TEMPERATURES), jobs.station_neighbours(spark, sf_dir, 300.0)
+    rows = rows.where("fecha >= '2015-01-01'").withColumn("provincia", F.lit("28"))
+    first = rows.agg(F.min("base")).first()[0]
+    warmer = rows.withColumns({c: F.when(F.col("base") == first, F.col(c) + 7).otherwise(F.col(c)) for c in climate.TEMPERATURES})
+    rising = rows.withColumns({c: F.col(c) + 0.1 * F.datediff("fecha", F.lit("2015-01-01")) / 365.25 for c in climate.TEMPERATURES})
+    trend, same, more = (climate.temperature_trend(d).first() for d in (rows, warmer, rising))
+    assert math.isclose(trend.tmax_trend, same.tmax_trend, abs_tol=1e-6) and math.isclose(trend.tmin_trend + 1, more.tmin_trend, abs_tol=1e-6)
+    flagged = [{tuple(r) for r in climate.suspect_temperatures(d, pairs, 3.0).select("base", "fecha", "measure").collect()} for d in (rows, warmer)]
+    assert flagged[0] == flagged[1] != set()

@@ -10,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from aguacero.operators import rollups
+from aguacero import schemas as sc
+from aguacero.operators import extract, rollups
 from aguacero.plans import jobs, pipeline
 from aguacero.sources.versioned import LoadInterrupted, VersionedTable
 
@@ -130,3 +131,31 @@ def test_refresh_equals_full_recomputation(spark, sf_dir):
     pdaily, weekly = jobs.refreshed_province_tables(spark, sf_dir)
     assert spark_rows(pdaily) == spark_rows(jobs.province_daily(spark, sf_dir))
     assert spark_rows(weekly) == spark_rows(jobs.province_weekly(spark, sf_dir))
+
+
+def test_a_run_from_downloads_refuses_bad_batches_and_repeats(spark, folder, tmp_path):
+    wh = str(tmp_path / "warehouse")
+    weekly = pipeline.run_from_downloads(spark, folder, wh, "r1")
+    tables = {n: VersionedTable(spark, f"{wh}/{n}").read() for n in ("stations", "daily", "monthly", "refused_rows")}
+    stations = tables["stations"]
+    landed = spark.read.parquet(f"{folder}/backfill_payloads.parquet").unionByName(spark.read.parquet(f"{folder}/payloads.parquet"))
+    asked = {r.base for r in extract.extract_daily(landed).select("base").distinct().collect()}
+    unknown = asked - {r.id for r in stations.collect()}
+    assert (tables["daily"] is None) == bool(unknown) == (not tables["refused_rows"].isEmpty())
+    daily = spark.read.parquet(f"{folder}/daily_loaded.parquet") if tables["daily"] is None else tables["daily"]
+    monthly = spark.createDataFrame([], sc.MONTHLY) if tables["monthly"] is None else tables["monthly"]
+    want = rollups.province_weekly(rollups.province_daily(rollups.province_daily_stats(daily, stations), rollups.province_monthly_stats(monthly, stations)))
+    rows = spark_rows(weekly)
+    assert rows == spark_rows(want) and rows
+    assert os.path.exists(f"{wh}/landing/DIA") and os.path.exists(f"{wh}/landing/malformed")
+    assert spark_rows(pipeline.run_from_downloads(spark, folder, wh, "r2")) == rows
+
+    # made up: a stored inventory that lacks most stations, so the daily batch must not be written
+    for name in ("payloads", "backfill_payloads"):
+        few = spark.read.parquet(f"{folder}/{name}.parquet").withColumn("body", F.when(
+            F.col("body").contains("indsinop"), F.expr("to_json(slice(from_json(body, 'array<map<string,string>>'), 1, 1))")).otherwise(F.col("body")))
+        replace_table(few, folder, name)
+    wh = str(tmp_path / "refused")
+    pipeline.run_from_downloads(spark, folder, wh)
+    assert VersionedTable(spark, f"{wh}/daily").read() is None and VersionedTable(spark, f"{wh}/latest_forecast").read() is None
+    assert {r.dataset for r in VersionedTable(spark, f"{wh}/refused_rows").read().collect()} == {"daily"}

@@ -46,6 +46,11 @@ CASES = {
     "drought_index": (jobs.drought_index, ref.DROUGHT_INDEX_SQL),
     "fill_station_gaps": (jobs.fill_station_gaps, ref.FILL_STATION_GAPS_SQL),
     "outlook_archive": (jobs.outlook_archive, ref.OUTLOOK_ARCHIVE_SQL),
+    "audit_daily_table": (jobs.audit_daily_table, ref.AUDIT_DAILY_TABLE_SQL),
+    "province_timeline": (jobs.province_timeline, ref.PROVINCE_TIMELINE_SQL),
+    "rain_forecast_reliability": (jobs.rain_forecast_reliability, ref.RAIN_FORECAST_RELIABILITY_SQL),
+    "suspect_temperatures": (jobs.suspect_temperatures, ref.SUSPECT_TEMPERATURES_SQL),
+    "temperature_trend": (jobs.temperature_trend, ref.TEMPERATURE_TREND_SQL),
 }
 
 
