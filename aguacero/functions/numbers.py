@@ -42,18 +42,24 @@ def number_text(c: Column, comma: bool = False) -> Column:
     return s
 
 
+def text_to_double(s: Column) -> Column:
+    """``number_text`` as a double, or null when it does not read as a number."""
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+
+
+def text_to_whole(s: Column) -> Column:
+    """``number_text`` as an int when it is a whole number (``12`` or ``12.0``), else null."""
+    return F.when(s.rlike(WHOLE_PATTERN), s.try_cast("double").try_cast("int"))
+
+
 def to_double(c: Column, comma: bool = False) -> Column:
     """The value as a double, or null when it does not read as a number."""
-    s = number_text(c, comma)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return text_to_double(number_text(c, comma))
 
 
 def to_whole(c: Column, comma: bool = False) -> Column:
-    """The value as an int when it is a whole number (``12`` or ``12.0``), else null."""
-    s = number_text(c, comma)
-    return F.when(
-        s.rlike(WHOLE_PATTERN), F.regexp_replace(s, r"\.0+$", "").try_cast("int")
-    )
+    """The value as an int when it is a whole number, else null."""
+    return text_to_whole(number_text(c, comma))
 
 
 def plain_number_text(c: Column, comma: bool = False) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
-from aguacero.functions.numbers import NUMBER_PATTERN, is_present, to_double, to_whole
-from aguacero.functions.observations import decode_precipitation, encode_hour
+from aguacero.functions.numbers import NUMBER_PATTERN, is_present, number_text, text_to_double, text_to_whole, to_double, to_whole
+from aguacero.functions.observations import decode_precipitation_text, encode_hour_text, hour_text
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_PATTERN = r"^([0-9]{4})-([0-9]{1,2})$"
@@ -51,13 +51,18 @@ def parse_issue_time(c: Column) -> Column:
 
 # --- daily ----------------------------------------------------------------
 
-def daily_measure(c: str, comma: bool = True) -> Column:
-    """A typed daily measure from its raw text."""
+def daily_text(c: str, comma: bool = True) -> Column:
+    """A raw daily measure in the form that ``daily_measure`` reads."""
+    return hour_text(F.col(c)) if c in sc.DAILY_HOURS else number_text(F.col(c), comma)
+
+
+def daily_measure(c: str) -> Column:
+    """A typed daily measure from its ``daily_text``."""
     if c == "dir":
-        return to_whole(F.col(c), comma)
+        return text_to_whole(F.col(c))
     if c in sc.DAILY_HOURS:
-        return encode_hour(F.col(c))
-    return decode_precipitation(F.col(c), comma) if c == "prec" else to_double(F.col(c), comma)
+        return encode_hour_text(F.col(c))
+    return decode_precipitation_text(F.col(c)) if c == "prec" else text_to_double(F.col(c))
 
 
 def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma: bool = True,
@@ -74,10 +79,11 @@ def clean_daily_rows(raw: DataFrame, years: Iterable[int] | None = None, comma:
     if years is not None:
         df = df.where(F.col("year").isin([str(y) for y in years]))
     fecha = parse_day(F.col("fecha"))
-    df = df.where(F.col("base").isNotNull() & fecha.isNotNull()
-                  & any_of(is_present(F.col(c)) for c in sc.DAILY_MEASURES))
-    return df.select(F.col("base"), fecha.alias("fecha"),
-                     *[daily_measure(c, comma).alias(c) for c in measures], F.col("landed_at"))
+    # null text is not unequal to "", so this asks for text that is there
+    df = df.where(F.col("base").isNotNull() & fecha.isNotNull() & any_of(F.trim(F.col(c)) != "" for c in sc.DAILY_MEASURES))
+    # two steps: each text is normalised once, and each step's generated code is small enough to be compiled
+    texts = df.select("base", fecha.alias("fecha"), *[daily_text(c, comma).alias(c) for c in measures], "landed_at")
+    return texts.select("base", "fecha", *[daily_measure(c).alias(c) for c in measures], "landed_at")
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:

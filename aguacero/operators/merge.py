@@ -34,19 +34,6 @@ def new_keys(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     return one_per_key(batch, key).join(stored.select(*key), key, "left_anti")
 
 
-def insert_if_absent(stored: DataFrame, batch: DataFrame, key: list[str],
-                     stored_candidates: DataFrame | None = None) -> DataFrame:
-    """Every stored row unchanged, plus batch rows with new keys (stored rows win).
-
-    ``stored_candidates`` is the part of ``stored`` the batch can collide with
-    (for forecasts, the issues after the lookback cut-off); it defaults to all
-    of ``stored``.
-    """
-    cand = stored if stored_candidates is None else stored_candidates
-    added = new_keys(cand, batch, key)
-    return stored.unionByName(added.select(*stored.columns))
-
-
 def batch_changes(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Each batch key labelled 'update' when stored holds it, 'insert' otherwise."""
     marks = stored.select(*key).distinct().withColumn("__stored", F.lit(True))
@@ -54,11 +41,6 @@ def batch_changes(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFr
             .select(*key, F.when(F.col("__stored"), "update").otherwise("insert").alias("change")))
 
 
-def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keys carried by more than one row, with the row count."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-
-
 def constraint_violations(stations: DataFrame, quarantine: DataFrame, inventory: DataFrame,
                           daily: DataFrame, monthly: DataFrame, forecast: DataFrame) -> DataFrame:
     """(table_name, rule, key, rows) for every violated rule; keys compared exactly."""
