@@ -130,6 +130,21 @@ def test_trees_add_what_the_strict_patterns_miss_and_redaction_removes_it(spark)
     assert pii.train(table.limit(0)) == pii.Model()
 
 
+def test_very_long_texts_are_searched_and_redacted_whole(spark):
+    # made-up addresses and phone numbers, more than a group holds and over all borders of pages
+    words = [RNG.choice(["é", "𝒳y", "10.0.0.1", "u@example.org", "+1 (222) 333-4444", "+" + "1" * 9 + " " * 9000 + "2"]
+                        if i % 400 == 0 else ["é", "𝒳y", "10.0.0.1", "u@example.org", "+1 (222) 333-4444"]) for i in range(20_000)]
+    text = ", ".join(words)
+    found = [(m.start(), k, m.end()) for k, p in PLAIN.items() for m in re.finditer(p, text) if valid(k, m[0])]
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [(s.start, s.kind, s.end) for s in pii.find_personal_data(table, pii.Model()).first().strict] == sorted(found)
+    clean, at = [], 0
+    for start, kind, end in sorted(found):
+        clean += [text[at:start], f"[{kind.upper()}]"]
+        at = end
+    assert pii.redact(table, pii.Model()).first().text == "".join(clean) + text[at:]
+
+
 def test_numbers_side_by_side_and_unsigned_ones_are_found(spark):
     # made-up card and phone numbers, network and mail addresses
     def card(i):
