@@ -45,6 +45,25 @@ def latest_forecast(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                       *sc.FORECAST_MEASURES)
 
 
+def newest_values(forecast: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per (municipio, fecha) with each measure as (issued, value), from the newest issue that has it.
+
+    ``known`` is an earlier result, to which ``forecast`` adds further issues, older
+    ones too; the issues behind it are not read again.
+    """
+    issued = F.col("elaborado")
+    pairs = [F.when(F.col(c).isNotNull() & issued.isNotNull(), F.struct(issued.alias("issued"), F.col(c).alias("value"))).alias(c)
+             for c in sc.FORECAST_MEASURES]
+    rows = forecast.select("municipio", "fecha", *pairs)
+    return (rows if known is None else known.unionByName(rows)).groupBy("municipio", "fecha").agg(*(F.max(c).alias(c) for c in sc.FORECAST_MEASURES))
+
+
+def latest_of(newest: DataFrame) -> DataFrame:
+    """The latest forecast, from ``newest_values``."""
+    return newest.select(F.substring("municipio", 1, 2).alias("provincia"), "municipio", "fecha",
+                         *(F.col(f"{c}.value").alias(c) for c in sc.FORECAST_MEASURES))
+
+
 # how the values of several municipalities, or days, become one
 PROVINCE_VALUES = [f"{how}({c}) AS {c}" for how, columns in (("avg", PROVINCE_AVG), ("max", PROVINCE_MAX), ("min", PROVINCE_MIN))
                    for c in columns]

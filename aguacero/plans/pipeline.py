@@ -88,7 +88,7 @@ class Warehouse:
         self.input = Tables(spark, data_dir)
         self.raw: dict[str, DataFrame] | None = None  # landed files to load, all their years, in place of the raw tables
         self.tables = {n: VersionedTable(spark, os.path.join(root, n))
-                       for n in [*DATASETS, "province_members", "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
+                       for n in [*DATASETS, "newest_values", "province_members", "violations", "refused_rows", "station_quarantine", "forecast_conversion"]}
         self.before = {
             "stations": spark.createDataFrame([], sc.STATIONS) if stations is None else stations,
             "daily": self.input.daily_loaded.select(*sc.DAILY_COLUMNS),
@@ -169,7 +169,7 @@ class Warehouse:
         if known is None or not (known.subtract(members).isEmpty() and members.subtract(known).isEmpty()):
             return None
         written = table.last_finished()
-        return set().union(*(self.tables[n].years_replaced_since(written) for n in ("daily", "monthly")))
+        return set().union(*(self.tables[n].parts_written_since(written) for n in ("daily", "monthly")))
 
     def refresh_provinces(self) -> None:
         """Recompute the province-days of the years that changed, and the weeks from all province-days."""
@@ -190,7 +190,16 @@ class Warehouse:
         self.tables["province_members"].write_whole(self.run_id, members)
 
     def refresh_latest_forecast(self) -> None:
-        self.tables["latest_forecast"].write_whole(self.run_id, forecast.latest_forecast(self.stored("forecast")))
+        """Merge the forecast rows added since the last refresh into the newest values, and serve these."""
+        table = self.tables["newest_values"]
+        known = table.read()
+        if known is None:
+            newest = forecast.newest_values(self.stored("forecast"))
+        else:
+            added = self.tables["forecast"].read(self.tables["forecast"].parts_written_since(table.last_finished()))
+            newest = known if added is None else forecast.newest_values(added, known)
+        table.write_whole(self.run_id, newest)
+        self.tables["latest_forecast"].write_whole(self.run_id, forecast.latest_of(table.read()))
 
 
 def run_update(spark: SparkSession, data_dir: str, warehouse: str, run_id: str | None = None,

@@ -68,11 +68,11 @@ class VersionedTable:
         """When the last finished run ended."""
         return max((r.committed_at for r in self._log() if r.year < 0), default=None)
 
-    def years_replaced_since(self, when: dt.datetime) -> set[int]:
-        """The years that runs ended after ``when`` replaced, in a table that is written by year."""
+    def parts_written_since(self, when: dt.datetime) -> set[int | str]:
+        """What runs ended after ``when`` wrote: the years they replaced, or the ids of runs that added rows."""
         log = self._log()
         runs = {r.run_id for r in log if r.year < 0 and r.committed_at > when}
-        return {r.year for r in log if r.run_id in runs and r.year >= 0}
+        return {r.year if r.year >= 0 else r.run_id for r in log if r.run_id in runs and r.year != YEARS}
 
     def _record(self, run_id: str, *years: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
@@ -80,10 +80,10 @@ class VersionedTable:
         (self.spark.createDataFrame(rows, "run_id string, year int, committed_at timestamp")
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, COMMITS)))
 
-    def read(self, years: Iterable[int] | None = None) -> DataFrame | None:
-        """The table as finished runs left it, or None when there is none; of a table by year, the ``years`` only."""
+    def read(self, only: Iterable[int | str] | None = None) -> DataFrame | None:
+        """The table as finished runs left it, or ``only`` these years or added runs; None when there is nothing."""
         parts = self._current()
-        paths = list(parts.values()) if years is None else [parts[y] for y in years if y in parts]
+        paths = list(parts.values()) if only is None else [parts[p] for p in only if p in parts]
         if not paths:
             return None
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("version", "year")

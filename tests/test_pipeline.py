@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
-from aguacero.operators import extract, rollups
+from aguacero.operators import extract, forecast, rollups
 from aguacero.plans import jobs, pipeline
 from aguacero.sources.versioned import LoadInterrupted, VersionedTable
 
@@ -70,6 +70,23 @@ def test_second_run_merges_stations_and_skips_unchanged_observations(spark, fold
     assert set(rewritten) < set(years)
 
 
+def test_latest_forecast_takes_up_added_issues_only(spark, sf_dir, tmp_path):
+    w = pipeline.Warehouse(spark, sf_dir, str(tmp_path / "warehouse"), "r0", jobs.AS_OF)
+    stored = w.before["forecast"]
+    late = F.pmod(F.xxhash64(*sc.FORECAST_KEY), F.lit(3))
+    for n, rows in enumerate([stored.where(late == 2), stored.where(late == 0), stored.where(late == 1), stored.limit(0)]):
+        w.run_id = f"r{n}"
+        w.tables["forecast"].add(w.run_id, rows)
+        if n == 1:
+            continue  # a run that stopped here leaves its rows to the next one
+        w.refresh_latest_forecast()
+        latest = w.tables["latest_forecast"].read()
+        assert spark_rows(latest) == spark_rows(forecast.latest_forecast(w.stored("forecast"))) and not latest.isEmpty()
+        if n == 2:
+            last = w.tables["newest_values"].last_finished()
+            assert w.tables["forecast"].parts_written_since(last) == set()
+
+
 def test_province_tables_follow_changed_years_and_moved_stations(spark, folder, tmp_path):
     def province_days(warehouse):
         pipeline.run_update(spark, folder, warehouse)
