@@ -2,8 +2,11 @@
 
 A SentencePiece BPE model never merges across the start of a run of spaces or
 across a newline, unless a piece of its vocabulary does. So a text falls into
-pre-tokens, and its count is the sum of theirs. Texts repeat few pre-tokens very
-often: each is encoded once and its length looked up from then on.
+pre-tokens, and its count is the sum of theirs. Every distinct pre-token of the
+corpus is encoded once; its length is joined to how often each document holds it.
+
+A few pre-tokens make up most of every text. Their lengths are broadcast, and
+only the rare ones are shuffled, so no key of that join is frequent.
 """
 
 from __future__ import annotations
@@ -12,61 +15,108 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aguacero.session import cut_lineage
+
 SPACE = "▁"  # what the model writes for a space
 PRETOKEN = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.", re.DOTALL)
 
+ROW = ["doc_id", "n_bytes", "digest"]  # tells rows apart; rows equal in all three have equal counts
+
 
-class PretokenCounter:
-    """Counts tokens by pre-token; remembers at most ``remembered`` of them."""
+def pretokens(text: str) -> Counter[str]:
+    """How often ``text`` holds each of its pre-tokens."""
+    return Counter(PRETOKEN.findall(SPACE + text.replace(" ", SPACE)) if text else ())
 
-    def __init__(self, model: bytes, remembered: int = 1_000_000):
+
+class PretokenEncoder:
+    """Numbers of tokens of single pre-tokens."""
+
+    def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for i in range(self.processor.get_piece_size()):
             if CROSSING.search(piece := self.processor.id_to_piece(i)):
                 raise ValueError(f"the piece {piece!r} spans pre-tokens")
-        self.lengths: dict[str, int] = {}
-        self.remembered = remembered
-
-    def count(self, text: str) -> int:
-        """Tokens of the whole text, as encoding it at once would give."""
-        if not text:
-            return 0
-        counts = Counter(PRETOKEN.findall(SPACE + text.replace(" ", SPACE)))
-        if len(self.lengths) > self.remembered:
-            self.lengths.clear()
-        if new := [p for p in counts if p not in self.lengths]:
-            # a newline in front keeps the model from adding its own space to the pre-token
-            encoded = self.processor.encode([p if p[0] == "\n" else "\n" + p for p in new], num_threads=1)
-            self.lengths |= {p: len(ids) - (1 if p[0] == "\n" else 2) for p, ids in zip(new, encoded, strict=True)}
-        lengths = self.lengths
-        return sum(n * lengths[p] for p, n in counts.items())
-
-
-def count_tokens(docs: DataFrame, model_path: str, limit: int) -> DataFrame:
+
+    def lengths(self, pieces: list[str]) -> list[int]:
+        # a newline in front keeps the model from adding its own space to the pre-token
+        encoded = self.processor.encode([p if p[0] == "\n" else "\n" + p for p in pieces], num_threads=1)
+        return [len(ids) - (1 if p[0] == "\n" else 2) for p, ids in zip(pieces, encoded, strict=True)]
+
+
+def pretoken_frequencies(docs: DataFrame, batch_rows: int = 200_000) -> DataFrame:
+    """``piece`` and its number ``n`` for every pre-token of every row of ``docs`` (doc_id, n_bytes, digest, text).
+
+    Each row also gives one null piece, so that empty texts and repeated rows stay countable.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, first = batch.select(ROW), 0
+            pieces, numbers, sizes = [], [], []
+            for i, text in enumerate(batch.column("text")):
+                found = pretokens(text.as_py())
+                pieces += [None, *found]
+                numbers += [1, *found.values()]
+                sizes.append(len(found) + 1)
+                if len(pieces) >= batch_rows or i == len(batch) - 1:
+                    rows = keys.take(pa.array(np.repeat(np.arange(first, i + 1), sizes)))
+                    yield pa.record_batch([*rows.columns, pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())],
+                                          [*ROW, "piece", "n"])
+                    pieces, numbers, sizes, first = [], [], [], i + 1
+
+    return docs.select(*ROW, "text").mapInArrow(scan, "doc_id long, n_bytes long, digest long, piece string, n long")
+
+
+def pretoken_lengths(frequencies: DataFrame, model: bytes) -> DataFrame:
+    """``piece``, its occurrences ``n`` and its number of tokens ``length``, for each distinct pre-token."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PretokenEncoder(model)
+        for batch in batches:
+            lengths = encoder.lengths(batch.column("piece").to_pylist())
+            yield pa.record_batch([*batch.columns, pa.array(lengths, pa.int64())], ["piece", "n", "length"])
+
+    return (frequencies.where("piece is not null").groupBy("piece").agg(F.sum("n").alias("n"))
+            .mapInArrow(encode, "piece string, n long, length long"))
+
+
+def count_tokens(docs: DataFrame, model_path: str, limit: int, common: int = 100_000) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of every document.
 
     ``model_path`` is a SentencePiece BPE model that Spark's driver can read; it
     travels to the tasks with the job. No begin or end tokens are counted. A null
-    text is empty and has no tokens. Each task keeps its own table of pre-token
-    lengths, so texts are never shuffled.
+    text is empty and has no tokens. Repeated rows stay repeated, rows without an
+    id are counted like others, and an empty table gives an empty one.
+
+    A pre-token is common if it makes up at least one in ``common`` of all
+    occurrences. So there are at most ``common`` of them, together no longer than
+    ``common`` times the mean pre-token: that bounds the broadcast.
+    Needs a checkpoint folder that all executors share.
     """
     with open(model_path, "rb") as file:
         model = file.read()
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    frequencies = pretoken_frequencies(texts.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("digest"), "text"))
+    lengths = cut_lineage(pretoken_lengths(frequencies, model))
+    least = (lengths.agg(F.sum("n")).first()[0] or 0) / common
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PretokenCounter(model)
-        for batch in batches:
-            tokens = [counter.count(t.as_py()) for t in batch.column(1)]
-            yield pa.record_batch({"doc_id": batch.column(0), "n_bytes": pc.binary_length(batch.column(1)).cast("int64"),
-                                   "n_tokens": pa.array(tokens, pa.int64())})
-
-    return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    looked_up = frequencies.join(F.broadcast(lengths.where(F.col("n") >= least).select("piece", "length")), "piece", "left")
+    # one row for all common pre-tokens of a document, and one for each rare one
+    partial = cut_lineage(
+        looked_up.groupBy(*ROW, F.when(F.col("length").isNull(), F.col("piece")).alias("rare"))
+        .agg(F.sum(F.when(F.col("piece").isNull(), 0).otherwise(F.col("n") * F.coalesce("length", F.lit(1)))).alias("n"),
+             F.count_if(F.col("piece").isNull()).alias("copies")))
+    rare = (partial.where("rare is not null")
+            .join(lengths.where(F.col("n") < least).select(F.col("piece").alias("rare"), "length"), "rare")
+            .select(*ROW, (F.col("n") * F.col("length")).alias("n"), "copies"))
+    totals = (partial.where("rare is null").select(*ROW, "n", "copies").union(rare)
+              .groupBy(*ROW).agg(F.sum("n").alias("n"), F.sum("copies").alias("copies")))
+    return (totals.select("doc_id", "n_bytes", (F.expr("n div copies")).alias("n_tokens"),
+                          F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

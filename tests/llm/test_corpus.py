@@ -195,10 +195,23 @@ def test_edits_match_the_plain_recurrence():
 def test_token_counts_equal_the_whole_encoding(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    counter = token_counts.PretokenCounter(open(path, "rb").read(), remembered=20)
     parts = ["a", "Hola", " ", "  ", "\n", "\t", "\r\n", "▁", "<s>", "é", "日本", "\u3000", "x1", ".", "\x00"]
-    for _ in range(500):
-        text = "".join(RNG.choices(parts, k=RNG.randint(0, 12)))
-        assert counter.count(text) == len(model.encode(text)), repr(text)
-    rows = token_counts.count_tokens(odd, path, limit=1000).collect()
-    assert [r.over_limit for r in sorted(rows, key=lambda r: -r.n_bytes)] == [True] + [False] * 6
+    texts = ["".join(RNG.choices(parts, k=RNG.randint(0, 12))) for _ in range(500)]
+    made_up = spark.createDataFrame([(i // 2, t, "a", "x") for i, t in enumerate(texts)], DOCS)
+    docs = made_up.union(odd).union(odd)
+    expected = sorted((-1 if r.doc_id is None else r.doc_id, len((r.text or "").encode()), len(model.encode(r.text or "")))
+                      for r in docs.collect())
+    for common in (1, 20, 100_000):  # none, some or all pre-tokens are common
+        rows = token_counts.count_tokens(docs, path, limit=1000, common=common).collect()
+        assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_tokens) for r in rows) == expected
+        assert all(r.over_limit == (r.n_tokens > 1000) for r in rows) and any(r.over_limit for r in rows)
+    assert token_counts.count_tokens(odd.limit(0), path, limit=1000).count() == 0
+
+
+def test_each_pretoken_is_encoded_once(spark, odd):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    rows = odd.selectExpr("doc_id", "0L n_bytes", "0L digest", "coalesce(text, '') text")
+    lengths = token_counts.pretoken_lengths(token_counts.pretoken_frequencies(rows, batch_rows=3), model).collect()
+    words = sum((token_counts.pretokens(r.text) for r in rows.collect()), token_counts.Counter())
+    assert {r.piece: r.n for r in lengths} == words and len(lengths) == len(words)
