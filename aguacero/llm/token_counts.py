@@ -5,8 +5,9 @@ across a newline, unless a piece of its vocabulary does. So a text falls into
 pre-tokens, and its count is the sum of theirs. Every distinct pre-token of the
 corpus is encoded once; its length is joined to how often each document holds it.
 
-A few pre-tokens make up most of every text. Their lengths are broadcast, and
-only the rare ones are shuffled, so no key of that join is frequent.
+A few pre-tokens make up most of every text. Their lengths travel to all tasks.
+Only the frequencies of rare ones are shuffled, so that equal ones meet; as none
+of these is frequent, no task gets more than its share.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,42 +52,92 @@ class PretokenEncoder:
         return [len(ids) - (1 if p[0] == "\n" else 2) for p, ids in zip(pieces, encoded, strict=True)]
 
 
-def pretoken_frequencies(docs: DataFrame, batch_rows: int = 200_000) -> DataFrame:
-    """``piece`` and its number ``n`` for every pre-token of every row of ``docs`` (doc_id, n_bytes, digest, text).
+def common_lengths(texts: DataFrame, model: bytes, common: int) -> dict[str, int]:
+    """Numbers of tokens of at most ``common`` pre-tokens of ``texts``, together with all that are frequent.
 
-    Each row also gives one null piece, so that empty texts and repeated rows stay countable.
+    Each batch of texts reports the pre-tokens that make up at least one in ``common``
+    of its own; those whose reports add up to one in ``common`` of the corpus are
+    taken. So any left out makes up less than two in ``common`` of the corpus.
+    """
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0):
+                found.update(pretokens(text.as_py()))
+            total = found.total()
+            often = {p: n for p, n in found.items() if n * common >= total}
+            yield pa.record_batch({"piece": pa.array([None, *often], pa.string()),
+                                   "n": pa.array([total, *often.values()], pa.int64())})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PretokenEncoder(model)
+        for batch in batches:
+            yield pa.record_batch({"piece": batch.column(0), "length": pa.array(encoder.lengths(batch.column(0).to_pylist()))})
+
+    reports = cut_lineage(texts.select("text").mapInArrow(report, "piece string, n long")
+                          .groupBy("piece").agg(F.sum("n").alias("n")))
+    total = reports.where("piece is null").first()
+    if total is None:
+        return {}
+    taken = reports.where(F.col("piece").isNotNull() & (F.col("n") >= total.n / common)).select("piece")
+    lengths = taken.mapInArrow(encode, "piece string, length long").toArrow()
+    return dict(zip(*(c.to_pylist() for c in lengths.columns), strict=True))
+
+
+def rare_frequencies(texts: DataFrame, lengths: dict[str, int], batch_rows: int = 200_000) -> DataFrame:
+    """``piece`` and its number ``n`` for the pre-tokens of every row that ``lengths`` lacks.
+
+    Each row also gives one null piece, whose ``n`` is the tokens of all its other pre-tokens.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, first = batch.select(ROW), 0
             pieces, numbers, sizes = [], [], []
             for i, text in enumerate(batch.column("text")):
-                found = pretokens(text.as_py())
-                pieces += [None, *found]
-                numbers += [1, *found.values()]
-                sizes.append(len(found) + 1)
+                found, before, tokens = pretokens(text.as_py()), len(pieces), 0
+                pieces.append(None)
+                numbers.append(0)
+                for piece, n in found.items():
+                    if (length := lengths.get(piece)) is None:
+                        pieces.append(piece)
+                        numbers.append(n)
+                    else:
+                        tokens += n * length
+                numbers[before] = tokens
+                sizes.append(len(pieces) - before)
                 if len(pieces) >= batch_rows or i == len(batch) - 1:
                     rows = keys.take(pa.array(np.repeat(np.arange(first, i + 1), sizes)))
                     yield pa.record_batch([*rows.columns, pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())],
                                           [*ROW, "piece", "n"])
                     pieces, numbers, sizes, first = [], [], [], i + 1
 
-    return docs.select(*ROW, "text").mapInArrow(scan, "doc_id long, n_bytes long, digest long, piece string, n long")
+    return texts.select(*ROW, "text").mapInArrow(scan, "doc_id long, n_bytes long, digest long, piece string, n long")
 
 
-def pretoken_lengths(frequencies: DataFrame, model: bytes) -> DataFrame:
-    """``piece``, its occurrences ``n`` and its number of tokens ``length``, for each distinct pre-token."""
+def weigh_pretokens(frequencies: DataFrame, model: bytes) -> DataFrame:
+    """``frequencies`` with ``tokens`` in place of ``n`` and ``copies`` 1 for null pieces, whose ``n`` are tokens already.
+
+    Equal pre-tokens meet in one task, next to each other, and are encoded once.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PretokenEncoder(model)
+        encoder, known = PretokenEncoder(model), {None: 1}
         for batch in batches:
-            lengths = encoder.lengths(batch.column("piece").to_pylist())
-            yield pa.record_batch([*batch.columns, pa.array(lengths, pa.int64())], ["piece", "n", "length"])
-
-    return (frequencies.where("piece is not null").groupBy("piece").agg(F.sum("n").alias("n"))
-            .mapInArrow(encode, "piece string, n long, length long"))
-
-
-def count_tokens(docs: DataFrame, model_path: str, limit: int, common: int = 100_000) -> DataFrame:
+            pieces = batch.column("piece").dictionary_encode()
+            new = [p for p in pieces.dictionary.to_pylist() if p not in known]
+            # of the batch before, only its last pre-token can come again
+            known |= dict(zip(new, encoder.lengths(new), strict=True))
+            length = pa.array([known[p] for p in pieces.dictionary.to_pylist()], pa.int64()).take(pieces.indices)
+            yield pa.record_batch([*batch.select(ROW).columns, pc.multiply(batch.column("n"), length.fill_null(1)),
+                                   pc.is_null(batch.column("piece")).cast("int64")], [*ROW, "tokens", "copies"])
+            last = batch.column("piece")[-1].as_py() if len(batch) else None
+            known = {None: 1, last: known[last]}
+
+    together = F.coalesce("piece", F.col("digest").cast("string"))
+    return (frequencies.repartition(together).sortWithinPartitions("piece")
+            .mapInArrow(encode, "doc_id long, n_bytes long, digest long, tokens long, copies long"))
+
+
+def count_tokens(docs: DataFrame, model_path: str, limit: int, common: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of every document.
 
     ``model_path`` is a SentencePiece BPE model that Spark's driver can read; it
@@ -93,30 +145,17 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, common: int = 100
     text is empty and has no tokens. Repeated rows stay repeated, rows without an
     id are counted like others, and an empty table gives an empty one.
 
-    A pre-token is common if it makes up at least one in ``common`` of all
-    occurrences. So there are at most ``common`` of them, together no longer than
-    ``common`` times the mean pre-token: that bounds the broadcast.
-    Needs a checkpoint folder that all executors share.
+    At most ``common`` pre-tokens travel to all tasks, together no longer than
+    ``common`` times the mean pre-token. Needs a checkpoint folder that all
+    executors share.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    frequencies = pretoken_frequencies(texts.select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("digest"), "text"))
-    lengths = cut_lineage(pretoken_lengths(frequencies, model))
-    least = (lengths.agg(F.sum("n")).first()[0] or 0) / common
-
-    looked_up = frequencies.join(F.broadcast(lengths.where(F.col("n") >= least).select("piece", "length")), "piece", "left")
-    # one row for all common pre-tokens of a document, and one for each rare one
-    partial = cut_lineage(
-        looked_up.groupBy(*ROW, F.when(F.col("length").isNull(), F.col("piece")).alias("rare"))
-        .agg(F.sum(F.when(F.col("piece").isNull(), 0).otherwise(F.col("n") * F.coalesce("length", F.lit(1)))).alias("n"),
-             F.count_if(F.col("piece").isNull()).alias("copies")))
-    rare = (partial.where("rare is not null")
-            .join(lengths.where(F.col("n") < least).select(F.col("piece").alias("rare"), "length"), "rare")
-            .select(*ROW, (F.col("n") * F.col("length")).alias("n"), "copies"))
-    totals = (partial.where("rare is null").select(*ROW, "n", "copies").union(rare)
-              .groupBy(*ROW).agg(F.sum("n").alias("n"), F.sum("copies").alias("copies")))
-    return (totals.select("doc_id", "n_bytes", (F.expr("n div copies")).alias("n_tokens"),
-                          F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    texts = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("digest"), "text"))
+    frequencies = rare_frequencies(texts, common_lengths(texts, model, common))
+    return (weigh_pretokens(frequencies, model)
+            .groupBy(*ROW).agg(F.sum("tokens").alias("tokens"), F.sum("copies").alias("copies"))
+            .select("doc_id", "n_bytes", F.expr("tokens div copies").alias("n_tokens"),
+                    F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

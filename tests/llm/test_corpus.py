@@ -208,10 +208,14 @@ def test_token_counts_equal_the_whole_encoding(spark, odd):
     assert token_counts.count_tokens(odd.limit(0), path, limit=1000).count() == 0
 
 
-def test_each_pretoken_is_encoded_once(spark, odd):
+def test_frequent_pretokens_are_common_and_the_others_meet_in_one_task(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    rows = odd.selectExpr("doc_id", "0L n_bytes", "0L digest", "coalesce(text, '') text")
-    lengths = token_counts.pretoken_lengths(token_counts.pretoken_frequencies(rows, batch_rows=3), model).collect()
-    words = sum((token_counts.pretokens(r.text) for r in rows.collect()), token_counts.Counter())
-    assert {r.piece: r.n for r in lengths} == words and len(lengths) == len(words)
+    rows = [(i, 0, i, "often often often " + f"{i % 7}x rare") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, n_bytes long, digest long, text string")
+    lengths = token_counts.common_lengths(docs, model, common=10)
+    assert set(lengths) == {"▁often", "▁rare"}
+    frequencies = token_counts.rare_frequencies(docs, lengths, batch_rows=3)
+    assert {r.piece: r["count"] for r in frequencies.groupBy("piece").count().collect()} == {
+        None: 100, **{f"▁{i}x": 15 if i < 2 else 14 for i in range(7)}}
+    assert token_counts.weigh_pretokens(frequencies, model).agg(F.sum("copies")).first()[0] == 100
