@@ -11,7 +11,10 @@ touched keys are deduplicated before they are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aguacero.operators import rollups
@@ -19,27 +22,24 @@ from aguacero.operators import rollups
 WEEK_KEY = ["provincia", "anio", "semana"]
 
 
-def _differs(a: str, b: str, columns: list[str]) -> Column:
-    out = F.lit(False)
-    for c in columns:
-        out = out | ~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return out
-
-
 def changed_keys(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Keys whose row was added, removed or changed between ``old`` and ``new`` (full-row comparison)."""
-    others = [c for c in new.columns if c not in key]
-    o = old.select(*key, *others, F.lit(True).alias("__in"))
-    n = new.select(*key, *others, F.lit(True).alias("__in"))
-    j = o.alias("o").join(n.alias("n"), key, "full_outer")
-    return j.where(_differs("o", "n", others + ["__in"])).select(*key).distinct()
+    """Keys whose rows were added, removed, changed or repeated more or less often between ``old`` and ``new``."""
+    columns = new.columns
+    both = old.select(*columns, F.lit(-1).alias("__n")).unionByName(new.select(*columns, F.lit(1).alias("__n")))
+    return both.groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n <> 0").select(*key).distinct()
 
 
 def touched_province_days(old_daily: DataFrame, new_daily: DataFrame, old_monthly: DataFrame | None,
-                          new_monthly: DataFrame, stations: DataFrame) -> DataFrame:
-    """(provincia, fecha) whose inputs changed."""
+                          new_monthly: DataFrame, stations: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+    """(provincia, fecha) whose inputs changed.
+
+    If a load changed daily rows of some ``years`` only, give them: days of other years are not compared.
+    """
     st = stations.select(F.col("id").alias("base"), "provincia")
-    days = (changed_keys(old_daily, new_daily, ["base", "fecha"]).join(st, "base", "inner")
+    loaded = F.lit(years is None)
+    for y in years or ():  # as ranges, which the statistics of Parquet files can prune
+        loaded = loaded | F.col("fecha").between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31)))
+    days = (changed_keys(old_daily.where(loaded), new_daily.where(loaded), ["base", "fecha"]).join(st, "base", "inner")
             .select("provincia", "fecha"))
     if old_monthly is None:
         old_monthly = new_monthly.limit(0)

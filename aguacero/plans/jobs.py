@@ -662,7 +662,10 @@ def refreshed_province_tables(spark: SparkSession, data_dir: str,
     old_pdaily, old_weekly = cut_lineage(old_pdaily), cut_lineage(old_weekly)
     new_daily = cut_lineage(load_daily_observations(spark, data_dir, as_of))
     new_monthly = cut_lineage(load_monthly_observations(spark, data_dir, as_of))
-    touched = cut_lineage(refresh.touched_province_days(old_daily, new_daily, None, new_monthly, stations))
+    # the reload years, and those of days that lie in a file of another year
+    years = {*_reload_year_list(spark, old_daily, as_of),
+             *(r.year for r in daily_batch_rows(spark, data_dir, as_of).select(F.year("fecha").alias("year")).distinct().collect())}
+    touched = cut_lineage(refresh.touched_province_days(old_daily, new_daily, None, new_monthly, stations, years))
     pdaily = cut_lineage(refresh.refresh_province_daily(old_pdaily, touched, new_daily, new_monthly,
                                                         stations))
     return pdaily, refresh.refresh_province_weekly(old_weekly, touched, pdaily)

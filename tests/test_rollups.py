@@ -89,3 +89,13 @@ def test_refresh_follows_changed_added_and_deleted_days_and_months(spark):
     want_days, want_weeks = province_tables(new, new_months, places)
     assert spark_rows(days) == spark_rows(want_days)
     assert spark_rows(refresh.refresh_province_weekly(weekly, touched, days)) == spark_rows(want_weeks)
+
+
+def test_only_loaded_years_are_compared_and_repeated_rows_count(spark):
+    places, months = stations(spark, A="28", B="15"), table(spark, sc.MONTHLY)
+    old = daily(spark, ("A", "2019-05-01", 1.0), ("A", "2020-05-01", 2.0), ("B", "2020-05-01", None),
+                ("B", "2020-05-02", 3.0), ("B", "2020-05-02", 3.0))
+    new = daily(spark, ("A", "2019-05-01", 9.0), ("A", "2020-05-01", 2.0), ("B", "2020-05-01", 4.0), ("B", "2020-05-02", 3.0))
+    loaded = {("15", day("2020-05-01")), ("15", day("2020-05-02"))}
+    for years, want in ((None, loaded | {("28", day("2019-05-01"))}), ({2020, 2021}, loaded), ((), set())):
+        assert set(refresh.touched_province_days(old, new, None, months, places, years).collect()) == want
