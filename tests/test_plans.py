@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+
 from aguacero.plans import jobs
+from aguacero.sources import landing
 
 
 def plan(df) -> str:
@@ -44,3 +47,14 @@ def test_only_the_needed_measures_are_shuffled(spark, sf_dir):
     p = plan(jobs.heat_wave_runs(spark, sf_dir))
     chosen = [line for line in p.splitlines() if "partial_max(struct(__order" in line]
     assert chosen and all("tmax" in line and "tmin" not in line for line in chosen)
+
+
+def test_a_landed_file_is_searched_for_its_url_once_and_not_for_every_line(spark, tmp_path):
+    folder = tmp_path / "base=0076" / "year=2026"
+    folder.mkdir(parents=True)
+    with gzip.open(folder / "data.json.gz", "wt") as f:  # made up for this test
+        f.write('{"fecha":"2026-01-01"}\n{"fecha":"2026-01-02"}\n/* https://h/x */\n')
+    urls = landing.scan_history_files(spark, str(tmp_path), landing.DAILY_TEXT).select("source_url")
+    above_the_lines, below = plan(urls).split("Generate explode", 1)
+    assert "regexp_extract(value" not in above_the_lines and "regexp_extract(value" in below
+    assert [r.source_url for r in urls.collect()] == ["https://h/x"] * 2
