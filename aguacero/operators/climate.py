@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
 from aguacero.operators.components import components
-from aguacero.session import join_small
+from aguacero.session import cut_lineage, join_small
 
 # hot-day threshold (degrees C) and minimum run length of a heat wave
 HEAT_THRESHOLD = 32.0
@@ -224,53 +226,99 @@ def drought_index(monthly: DataFrame) -> DataFrame:
                           F.count(rain).over(same_month).alias("years"), F.when(varies, index).alias("drought_index"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """(base, neighbour) of each pair (id_a, id_b), from either side."""
+def _neighbour_lists(pairs: DataFrame) -> DataFrame:
+    """Each station of ``pairs`` (id_a, id_b) as base, its ``number`` and the numbers of all stations ``near`` it."""
     sides = F.array(F.struct(F.col("id_a").alias("base"), F.col("id_b").alias("neighbour")),
                     F.struct(F.col("id_b").alias("base"), F.col("id_a").alias("neighbour")))
-    return pairs.select(F.explode(sides).alias("p")).select("p.*")
+    links = cut_lineage(pairs.select(F.explode(sides).alias("p")).select("p.*"))
+    numbers = cut_lineage(links.agg(F.sort_array(F.collect_set("base")).alias("ids")).select(F.posexplode("ids").alias("number", "base")))
+    near = links.join(numbers.select(F.col("base").alias("neighbour"), F.col("number").alias("other")), "neighbour")
+    return near.groupBy("base").agg(F.collect_list("other").alias("near")).join(numbers, "base")
+
+
+def _expected(daily: DataFrame, pairs: DataFrame, measures: list[str]) -> DataFrame:
+    """(base, fecha, measures) of the stations in ``pairs``, and what their neighbours suggest.
+
+    ``<measure>_expected`` is the station's normal for the calendar month plus the average
+    departure of the neighbours from theirs that day; ``<measure>_near`` counts these neighbours.
+    All rows of a quarter of a year meet in one task, which adds up neighbours as arrays. So
+    each row is shuffled as it is, however many neighbours its station has.
+    """
+    month = Window.partitionBy("base", F.month("fecha"))
+    first = F.row_number().over(Window.partitionBy("base", "quarter").orderBy("fecha")) == 1
+    rows = (daily.repartition("base")
+            .select("base", "fecha", F.trunc("fecha", "quarter").alias("quarter"), *measures, *(F.avg(c).over(month).alias(f"{c}_normal") for c in measures))
+            .withColumn("first", first).join(_neighbour_lists(pairs), "base")
+            # one row of each station brings the list
+            .withColumn("near", F.when(F.col("first"), F.col("near"))).drop("first"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        number, day = block["number"].to_numpy(), block["fecha"].cast(pa.int32()).to_numpy()
+        day = day - day.min()
+        place = np.full(number.max() + 1, -1)
+        present = np.unique(number)
+        place[present] = np.arange(len(present))
+        station, days = place[number], day.max() + 1
+        # by station: sums of departures and counts of values, for each measure and day
+        seen = np.zeros((len(present), 2 * len(measures), days))
+        for i, c in enumerate(measures):
+            known = block[c].is_valid().to_numpy()
+            departure = block[c].to_numpy()[known] - block[f"{c}_normal"].to_numpy()[known]
+            np.add.at(seen, (station[known], 2 * i, day[known]), departure)
+            np.add.at(seen, (station[known], 2 * i + 1, day[known]), 1)
+        around = np.zeros_like(seen)
+        brings = block["near"].is_valid()
+        for own, near in zip(station[brings.to_numpy()], block["near"].filter(brings), strict=True):
+            others = near.values.to_numpy()
+            others = place[others[others < len(place)]]
+            around[own] = seen[others[others >= 0]].sum(axis=0)
+        out = block.select(["base", "fecha", *measures])
+        for i, c in enumerate(measures):
+            total, count = around[station, 2 * i, day], around[station, 2 * i + 1, day]
+            none = (count == 0) | ~block[f"{c}_normal"].is_valid().to_numpy()
+            expected = block[f"{c}_normal"].to_numpy() + total / np.maximum(count, 1)
+            out = out.append_column(f"{c}_expected", pa.array(expected, mask=none)).append_column(f"{c}_near", pa.array(count.astype("int64")))
+        return out
+
+    values = ", ".join(f"{c} double" for c in measures)
+    added = ", ".join(f"{c}_expected double, {c}_near long" for c in measures)
+    return rows.groupBy("quarter").applyInArrow(compare, f"base string, fecha date, {values}, {added}")
 
 
 def fill_station_gaps(daily: DataFrame, pairs: DataFrame) -> DataFrame:
     """Estimated maximum temperature for the days a station lacks, from its neighbours' departures that day.
 
-    ``pairs`` holds the neighbouring stations (id_a, id_b), each pair once. The gaps
-    are found first, so only they fan out to neighbours, not the whole history.
+    ``pairs`` holds the neighbouring stations (id_a, id_b), each pair once.
     """
-    seen = daily.where(F.col("tmax").isNotNull()).select("base", "fecha", "tmax", F.month("fecha").alias("month"))
-    normals = seen.groupBy("base", "month").agg(F.avg("tmax").alias("normal"))
-    departures = seen.join(normals, ["base", "month"]).select(
-        F.col("base").alias("neighbour"), "fecha", (F.col("tmax") - F.col("normal")).alias("departure"))
+    seen = daily.where(F.col("tmax").isNotNull()).select("base", "fecha", "tmax").repartition("base")
     following = F.lead("fecha").over(Window.partitionBy("base").orderBy("fecha"))
-    gaps = (seen.select("base", "fecha", following.alias("following"))
-            .where(F.datediff("following", "fecha") > 1)
-            .select("base", F.explode(F.sequence(F.date_add("fecha", 1), F.date_sub("following", 1))).alias("fecha"))
-            .withColumn("month", F.month("fecha")).join(normals, ["base", "month"]))
-    return (gaps.join(_both_ways(pairs), "base").join(departures, ["neighbour", "fecha"])
-            .groupBy("base", "fecha")
-            .agg((F.first("normal") + F.avg("departure")).alias("estimate"), F.count(F.lit(1)).alias("neighbours")))
+    # each value with the days up to the next one, which lack theirs
+    days = F.sequence("fecha", F.greatest("fecha", F.date_sub(following, 1)))
+    whole = (seen.select("base", "tmax", days.alias("days")).select("base", "tmax", F.posexplode("days").alias("gap", "fecha"))
+             .select("base", "fecha", F.when(F.col("gap") == 0, F.col("tmax")).alias("tmax")))
+    return (_expected(whole, pairs, ["tmax"]).where("tmax is null and tmax_expected is not null")
+            .select("base", "fecha", F.col("tmax_expected").alias("estimate"), F.col("tmax_near").alias("neighbours")))
 
 
 def suspect_temperatures(daily: DataFrame, pairs: DataFrame, limit: float = SUSPECT_LIMIT) -> DataFrame:
     """Temperatures that are further off what their neighbours suggest than is usual for their station.
 
     A value is expected to depart from its station's monthly normal as the values of the
-    neighbours do that day. The three measures share one join with the neighbours, and
+    neighbours do that day. The three measures are compared with the neighbours at once, and
     are judged apart.
     """
-    month, station = Window.partitionBy("base", F.month("fecha")), Window.partitionBy("base", "measure")
-    rows = daily.select("base", "fecha", *TEMPERATURES, *(F.avg(c).over(month).alias(f"{c}_normal") for c in TEMPERATURES))
-    around = (join_small(rows.withColumnRenamed("base", "neighbour"), _both_ways(pairs), "neighbour").groupBy("base", "fecha")
-              .agg(*(F.avg(F.col(c) - F.col(f"{c}_normal")).alias(f"{c}_shift") for c in TEMPERATURES),
-                   *(F.count(c).alias(f"{c}_near") for c in TEMPERATURES)))
-    each = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"), (F.col(f"{c}_normal") + F.col(f"{c}_shift")).alias("expected"),
-                              F.col(f"{c}_near").alias("neighbours")) for c in TEMPERATURES))
-    judged = (rows.join(around, ["base", "fecha"]).select("base", "fecha", F.explode(each).alias("m")).select("base", "fecha", "m.*")
-              .where("value is not null and neighbours > 0").withColumn("off", F.col("value") - F.col("expected"))
-              .withColumns({"mean": F.avg("off").over(station), "spread": F.stddev_pop("off").over(station)}))
-    # equal departures differ from their mean by rounding errors only
-    return (judged.where(F.abs(F.col("off") - F.col("mean")) > F.greatest(limit * F.col("spread"), F.lit(1e-9)))
-            .select("base", "fecha", "measure", "value", "expected", "neighbours"))
+    station = Window.partitionBy("base")
+
+    def judged(c: str) -> F.Column:
+        off = F.col(c) - F.col(f"{c}_expected")
+        # equal departures differ from their mean by rounding errors only
+        suspect = F.abs(off - F.avg(off).over(station)) > F.greatest(limit * F.stddev_pop(off).over(station), F.lit(1e-9))
+        return F.when(suspect, F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"), F.col(f"{c}_expected").alias("expected"),
+                                        F.col(f"{c}_near").alias("neighbours")))
+
+    found = _expected(daily, pairs, TEMPERATURES).select("base", "fecha", F.array(*map(judged, TEMPERATURES)).alias("found"))
+    return found.select("base", "fecha", F.explode("found").alias("m")).where("m is not null").select("base", "fecha", "m.*")
 
 
 def temperature_trend(daily_with_province: DataFrame) -> DataFrame:

@@ -142,3 +142,16 @@ def test_a_shifted_station_changes_no_trend_and_flags_the_same_days(spark, sf_di
     assert math.isclose(trend.tmax_trend, same.tmax_trend, abs_tol=1e-6) and math.isclose(trend.tmin_trend + 1, more.tmin_trend, abs_tol=1e-6)
     flagged = [{tuple(r) for r in climate.suspect_temperatures(d, pairs, 3.0).select("base", "fecha", "measure").collect()} for d in (rows, warmer)]
     assert flagged[0] == flagged[1] != set()
+
+
+def test_rows_are_not_multiplied_by_the_neighbours_of_their_station(spark):
+    # 40 made-up stations, all near each other
+    days = spark.range(40 * 60).selectExpr("cast(id % 40 as string) base", "date_add(date'2026-01-01', cast(id / 40 as int)) fecha",
+                                           "cast(id % 7 as double) tmax", "cast(id % 5 as double) tmed", "cast(id % 3 as double) tmin")
+    ids = spark.range(40).selectExpr("cast(id as string) id")
+    pairs = ids.toDF("id_a").join(ids.toDF("id_b"), F.col("id_a") < F.col("id_b"))
+    gaps = days.where("fecha != '2026-01-15' or base != '3'")
+    for found in (climate.suspect_temperatures(days, pairs, 0.5), climate.fill_station_gaps(gaps, pairs)):
+        joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+        assert joins and not any("fecha" in line for line in joins)
+    assert [(r.base, r.neighbours) for r in found.collect()] == [("3", 39)]
