@@ -43,7 +43,14 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def _session(batch: DataFrame) -> SparkSession:
+    """The session of a micro-batch, told to fit the tasks to the rows; streams turn that off, which leaves many tiny files."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+    return batch.sparkSession
+
+
 def _overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
+    """Replace the partitions that ``df`` holds; it may read them, as they are replaced once all is written."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
@@ -71,18 +78,16 @@ def init_daily_table(stored: DataFrame, path: str) -> None:
 
 def merge_daily_batch(batch: DataFrame, path: str, years: list[int] | None) -> None:
     """Clean one micro-batch of raw daily rows and merge it into the table at ``path``."""
-    spark = batch.sparkSession
-    rows = cleaning.clean_daily_rows(batch, years).withColumnRenamed("landed_at", ORDER) \
-        .withColumn("year", F.year("fecha"))
-    rows = cut_lineage(rows)
-    if rows.isEmpty():
+    spark = _session(batch)
+    rows = cleaning.clean_daily_rows(batch, years).withColumnRenamed("landed_at", ORDER)
+    touched = [r.year for r in rows.select(F.year("fecha").alias("year")).distinct().collect()]
+    if not touched:
         return
-    touched = [r.year for r in rows.select("year").distinct().collect()]
     current = spark.read.parquet(path).where(F.col("year").isin(touched))
     both = current.select(*sc.DAILY_COLUMNS, ORDER).unionByName(rows.select(*sc.DAILY_COLUMNS, ORDER))
     merged = _best_per_key(both, ["base", "fecha"], [ORDER], sc.DAILY_COLUMNS) \
         .withColumn("year", F.year("fecha"))
-    _overwrite_partitions(cut_lineage(merged), path, "year")
+    _overwrite_partitions(merged, path, "year")
 
 
 def stream_daily_upsert(source: DataFrame, stored: DataFrame, table_path: str, checkpoint: str,

@@ -55,6 +55,13 @@ def test_forecast_stream_equals_batch_latest(spark, sf_dir):
     assert spark_rows(got) == spark_rows(jobs.latest_forecast(spark, sf_dir))
 
 
+def test_files_that_wait_are_merged_at_once(spark, sf_dir):
+    d, work = data_copy(sf_dir, ["daily_loaded"]), tempfile.mkdtemp(prefix="stream-work-")
+    split_table(spark, sf_dir, "daily_raw", 3, d)
+    jobs.stream_daily_upsert(spark, d, work=work)
+    assert [f for f in os.listdir(os.path.join(work, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
 def test_document_stream_equals_batch_landing(spark, sf_dir):
     d = data_copy(sf_dir, [])
     split_table(spark, sf_dir, "forecast_xml", 3, d)
