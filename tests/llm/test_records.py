@@ -130,6 +130,14 @@ def test_trees_add_what_the_strict_patterns_miss_and_redaction_removes_it(spark)
     assert pii.train(table.limit(0)) == pii.Model()
 
 
+def test_all_documents_teach_what_personal_data_is(spark):
+    # made-up numbers: cards with a right check digit, bare or cut in four, and addresses without their sign
+    texts = [f"card {'4539 1488 0343 6467' if i % 2 else '4539148803436467'} or write to u{i} (at) x.org, u{i}@x.org" for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    empty = spark.range(1000, 1000 + 30_000 * 60).selectExpr("id doc_id", "'' text")
+    assert pii.train(table.union(empty)) == pii.train(table) != pii.Model()
+
+
 def test_very_long_texts_are_searched_and_redacted_whole(spark):
     # made-up addresses and phone numbers, more than a group holds and over all borders of pages
     words = [RNG.choice(["é", "𝒳y", "10.0.0.1", "u@example.org", "+1 (222) 333-4444", "+" + "1" * 9 + " " * 9000 + "2"]
