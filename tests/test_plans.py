@@ -22,6 +22,11 @@ def test_daily_load_scans_the_raw_feed_once_with_the_year_filter(spark, sf_dir):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_daily_rows_are_dealt_by_key_before_they_are_sorted_for_it(spark, sf_dir):
+    dealt = plan(jobs.load_daily_observations(spark, sf_dir)).split("REPARTITION_BY_COL", 1)
+    assert len(dealt) == 2 and "SortAggregate" not in dealt[1]
+
+
 def test_stations_are_broadcast_into_the_rollup(spark, sf_dir):
     p = plan(jobs.province_daily_stats(spark, sf_dir))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
