@@ -27,6 +27,11 @@ def test_daily_rows_are_dealt_by_key_before_they_are_sorted_for_it(spark, sf_dir
     assert len(dealt) == 2 and "SortAggregate" not in dealt[1]
 
 
+def test_versions_of_a_day_are_dealt_once(spark, sf_dir):
+    p = plan(jobs.daily_versions(spark, sf_dir))
+    assert p.count("Exchange hashpartitioning") == 1 and "ObjectHashAggregate" not in p
+
+
 def test_stations_are_broadcast_into_the_rollup(spark, sf_dir):
     p = plan(jobs.province_daily_stats(spark, sf_dir))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
