@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aguacero import schemas as sc
-from aguacero.operators import extract, forecast, rollups
+from aguacero.operators import extract, forecast, refresh, rollups
 from aguacero.plans import jobs, pipeline
 from aguacero.sources.versioned import LoadInterrupted, VersionedTable
 
@@ -144,6 +144,13 @@ def test_restart_finishes_an_interrupted_load(spark, sf_dir):
     assert spark_rows(pipeline.restart_daily_load(spark, sf_dir, root)) == want
 
 
+def test_a_refresh_compares_only_what_province_tables_hold(spark, sf_dir, monkeypatch):
+    compared, touched = [], refresh.touched_province_days
+    monkeypatch.setattr(refresh, "touched_province_days", lambda *a: compared.extend((a[1], a[3])) or touched(*a))
+    jobs.refresh_touched_weeks(spark, sf_dir)
+    assert [set(c.columns) - {"base", "fecha"} for c in compared] == [set(rollups.DAILY_MEASURES), set(rollups.MONTHLY_AVG)]
+
+
 def test_refresh_equals_full_recomputation(spark, sf_dir):
     pdaily, weekly = jobs.refreshed_province_tables(spark, sf_dir)
     assert spark_rows(pdaily) == spark_rows(jobs.province_daily(spark, sf_dir))
