@@ -45,20 +45,26 @@ def staged_by_year(batch: DataFrame) -> DataFrame:
     return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
 
-def load_by_year(stored: DataFrame, staged: DataFrame, table: VersionedTable, run_id: str) -> None:
+def staged(batch: DataFrame) -> DataFrame:
+    """``batch`` written once as it is, for steps that read all of it."""
+    folder = new_work_dir(batch.sparkSession, "batch")
+    batch.write.parquet(folder)
+    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
+
+
+def load_by_year(stored: DataFrame, batch: DataFrame, table: VersionedTable, run_id: str) -> None:
     """Upsert a staged batch into ``table`` by station and date, rewriting only the years it touches.
 
     A table without any finished run starts from all rows of ``stored``.
     """
     if table.is_committed(run_id):
         return
-    years = staged.select("year")
+    years = batch.select(F.year("fecha").alias("year"))
     if table.read() is None:
         years = years.union(stored.select(F.year("fecha")))
     touched = [r.year for r in years.distinct().collect()]
     earlier = stored if table.read() is None else table.read(touched)
-    rows = staged.drop("year") if earlier is None else merge.upsert(
-        earlier.select(*stored.columns), staged, ["base", "fecha"])
+    rows = batch if earlier is None else merge.upsert(earlier.select(*stored.columns), batch, ["base", "fecha"])
     table.write_years(run_id, touched, rows.withColumn("year", F.year("fecha")))
 
 
@@ -115,12 +121,12 @@ class Warehouse:
         """The staged daily or monthly batch of this run."""
         if self.raw:
             clean = cleaning.clean_monthly if feed == "monthly" else lambda rows: cleaning.clean_daily(rows, comma=False)
-            return staged_by_year(clean(self.raw[feed]))
+            return staged(clean(self.raw[feed]))
         stored = None if feed == "monthly" and self.tables[feed].read() is None else self.stored(feed)
         years = jobs._reload_year_list(self.spark, stored, self.as_of)
         if feed == "daily":
-            return staged_by_year(cleaning.clean_daily(self.input.daily_raw, years))
-        return staged_by_year(cleaning.clean_monthly(self.input.monthly_raw, years))
+            return staged(cleaning.clean_daily(self.input.daily_raw, years))
+        return staged(cleaning.clean_monthly(self.input.monthly_raw, years))
 
     def forecasts(self) -> DataFrame:
         """The cleaned forecast rows of this run, those already stored included."""

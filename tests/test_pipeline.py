@@ -144,6 +144,12 @@ def test_restart_finishes_an_interrupted_load(spark, sf_dir):
     assert spark_rows(pipeline.restart_daily_load(spark, sf_dir, root)) == want
 
 
+def test_an_observation_batch_is_not_dealt_by_year_before_it_is_merged(spark, sf_dir, tmp_path):
+    batch = pipeline.Warehouse(spark, sf_dir, str(tmp_path), "r", jobs.AS_OF).observations("daily")
+    assert batch.inputFiles() and not any("year=" in f for f in batch.inputFiles())
+    assert spark_rows(batch.select(*sc.DAILY_COLUMNS)) == spark_rows(jobs.daily_batch(spark, sf_dir))
+
+
 def test_a_refresh_compares_only_what_province_tables_hold(spark, sf_dir, monkeypatch):
     compared, touched = [], refresh.touched_province_days
     monkeypatch.setattr(refresh, "touched_province_days", lambda *a: compared.extend((a[1], a[3])) or touched(*a))
