@@ -23,6 +23,7 @@ from aguacero.plans import jobs
 from aguacero.session import new_work_dir
 from aguacero.sources import landing
 from aguacero.sources.tables import Tables
+from aguacero.sources.text_files import path_exists
 from aguacero.sources.versioned import VersionedTable
 
 DATASETS = ["stations", "daily", "monthly", "province_daily", "province_weekly", "forecast",
@@ -37,14 +38,6 @@ def _year_rows(df: DataFrame, y: int) -> DataFrame:
     return df.where((F.col("fecha") >= F.lit(dt.date(y, 1, 1))) & (F.col("fecha") <= F.lit(dt.date(y, 12, 31))))
 
 
-def staged_by_year(batch: DataFrame) -> DataFrame:
-    """``batch`` written once, partitioned by ``year``, so each year can be read alone."""
-    folder = new_work_dir(batch.sparkSession, "batch")
-    batch = batch.withColumn("year", F.year("fecha"))
-    batch.hint("rebalance", "year").write.partitionBy("year").parquet(folder)
-    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
-
-
 def staged(batch: DataFrame) -> DataFrame:
     """``batch`` written once as it is, for steps that read all of it."""
     folder = new_work_dir(batch.sparkSession, "batch")
@@ -70,11 +63,19 @@ def load_by_year(stored: DataFrame, batch: DataFrame, table: VersionedTable, run
 
 def restart_daily_load(spark: SparkSession, data_dir: str, table_root: str, run_id: str = "daily",
                        stop_after: int | None = None, as_of: dt.date = jobs.AS_OF) -> DataFrame:
-    """The daily load year by year: rerunning it finishes whatever years an earlier attempt left."""
+    """The daily load year by year: rerunning it finishes whatever years an earlier attempt left.
+
+    The cleaned batch is written beside the table, by year. If an earlier attempt
+    completed it, the rerun goes on with it, so all years come from one batch.
+    """
     stored = Tables(spark, data_dir).daily_loaded.select(*sc.DAILY_COLUMNS)
     table = VersionedTable(spark, table_root)
     if not table.is_committed(run_id):
-        staged = staged_by_year(jobs.daily_batch(spark, data_dir, as_of))
+        folder = os.path.join(table_root, f"_batch-{run_id}")
+        if not path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            batch = jobs.daily_batch(spark, data_dir, as_of).withColumn("year", F.year("fecha"))
+            batch.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(folder)
+        staged = spark.read.schema(stored.withColumn("year", F.year("fecha")).schema).parquet(folder)
         years = staged.select("year").union(stored.select(F.year("fecha"))).distinct().collect()
         table.write_by_year(
             run_id, [r.year for r in years],

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from aguacero.sources.text_files import path_exists
 COMMITS = "_commits"
 # year values of a run's final record: what the run did to the table
 WHOLE, YEARS, ADDED = -1, -2, -3
+# years that are written at the same time; one alone leaves most of a cluster idle
+WRITERS = 8
 
 
 class LoadInterrupted(RuntimeError):
@@ -111,17 +114,24 @@ class VersionedTable:
     def write_by_year(self, run_id: str, years: Iterable[int],
                       rows_of_year: Callable[[int], DataFrame],
                       stop_after: int | None = None) -> None:
-        """Replace the given years one by one, skipping those already recorded; the other years stay.
+        """Replace each of the given years on its own, skipping those already recorded; the other years stay.
 
-        ``rows_of_year(y)`` gives the complete rows of year ``y``. With
+        ``rows_of_year(y)`` gives the complete rows of year ``y``. Several years are
+        written at once, and each is recorded when it is complete. With
         ``stop_after``, the load raises LoadInterrupted after writing that
         many years in this call.
         """
         if self.is_committed(run_id):
             return
-        for written, y in enumerate(sorted(set(years) - self.committed_years(run_id))):
-            if stop_after is not None and written >= stop_after:
-                raise LoadInterrupted(f"stopped after {written} years")
+
+        def write(y: int) -> int:
             rows_of_year(y).write.mode("overwrite").parquet(f"{self.version_path(run_id)}/year={y}")
-            self._record(run_id, y)
+            return y
+
+        left = sorted(set(years) - self.committed_years(run_id))
+        with ThreadPoolExecutor(WRITERS) as writers:
+            for y in writers.map(write, left[:stop_after]):
+                self._record(run_id, y)
+        if stop_after is not None and stop_after < len(left):
+            raise LoadInterrupted(f"stopped after {stop_after} years")
         self._record(run_id, YEARS)

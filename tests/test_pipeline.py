@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,25 @@ def test_restart_finishes_an_interrupted_load(spark, sf_dir):
     assert spark_rows(pipeline.restart_daily_load(spark, sf_dir, root)) == want
 
 
+def test_several_years_are_written_at_once(spark, tmp_path):
+    both = threading.Barrier(2, timeout=60)
+
+    def rows_of_year(y):
+        both.wait()  # goes on only when two years are under way
+        return spark.range(y, y + 1)
+
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.write_by_year("r", [2024, 2025], rows_of_year)
+    assert sorted(r.id for r in table.read().collect()) == [2024, 2025]
+
+
+def test_a_restart_goes_on_with_the_batch_that_is_written(spark, sf_dir, tmp_path, monkeypatch):
+    with pytest.raises(LoadInterrupted):
+        pipeline.restart_daily_load(spark, sf_dir, str(tmp_path), stop_after=1)
+    monkeypatch.setattr(jobs, "daily_batch", lambda *a: pytest.fail("the batch was written before"))
+    assert pipeline.restart_daily_load(spark, sf_dir, str(tmp_path)).count() == jobs.load_daily_observations(spark, sf_dir).count()
+
+
 def test_an_observation_batch_is_not_dealt_by_year_before_it_is_merged(spark, sf_dir, tmp_path):
     batch = pipeline.Warehouse(spark, sf_dir, str(tmp_path), "r", jobs.AS_OF).observations("daily")
     assert batch.inputFiles() and not any("year=" in f for f in batch.inputFiles())
