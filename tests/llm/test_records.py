@@ -198,3 +198,8 @@ def test_sources_meet_their_targets(spark):
     per_shard = [r[0] for r in mixed.groupBy("shard").agg(F.sum(F.size(F.split("text", " "))).alias("words")).select("words").collect()]
     assert len(per_shard) > 10 and max(per_shard) < 2 * np.mean(per_shard)
     assert mixing.plan_mix(docs.limit(0)).count() == 0
+
+
+def test_trees_look_for_splits_in_all_rows():
+    # Spark reads as many rows as the square of the bins, but at least 10,000
+    assert all(max(pii.split_bins(rows) ** 2, 10_000) >= rows for rows in (5, 10_000, 10_001, 123_456, 10**6 + 1))
