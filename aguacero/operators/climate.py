@@ -12,6 +12,7 @@ number minus the row's rank among the qualifying days is constant.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ TEMPERATURES = ["tmax", "tmed", "tmin"]
 # how many standard deviations a temperature may be off what its neighbours suggest
 SUSPECT_LIMIT = 4.0
 DAYS_IN_TEN_YEARS = 3652.5
+# years in which a task compares stations with their neighbours; more need fewer copies of the lists of neighbours, but leave fewer tasks
+YEARS_TOGETHER = 3
 # relative rank error allowed in approximate quantiles, as 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 
@@ -227,13 +230,34 @@ def drought_index(monthly: DataFrame) -> DataFrame:
 
 
 def _neighbour_lists(pairs: DataFrame) -> DataFrame:
-    """Each station of ``pairs`` (id_a, id_b) as base, its ``number`` and the numbers of all stations ``near`` it."""
+    """Each station of ``pairs`` (id_a, id_b) as base, its ``number`` and the numbers of all stations ``near`` it.
+
+    The latter are one text with commas, as Spark is slow in passing arrays to Python in batches.
+    """
     sides = F.array(F.struct(F.col("id_a").alias("base"), F.col("id_b").alias("neighbour")),
                     F.struct(F.col("id_b").alias("base"), F.col("id_a").alias("neighbour")))
     links = cut_lineage(pairs.select(F.explode(sides).alias("p")).select("p.*"))
     numbers = cut_lineage(links.agg(F.sort_array(F.collect_set("base")).alias("ids")).select(F.posexplode("ids").alias("number", "base")))
     near = links.join(numbers.select(F.col("base").alias("neighbour"), F.col("number").alias("other")), "neighbour")
-    return near.groupBy("base").agg(F.collect_list("other").alias("near")).join(numbers, "base")
+    text = F.array_join(F.sort_array(F.collect_list("other")).cast("array<string>"), ",")
+    return near.groupBy("base").agg(text.alias("near")).join(numbers, "base")
+
+
+def _quarters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``quarter`` as one table, from batches in the order of quarters."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        quarter = batch["quarter"].cast(pa.int32()).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(quarter)) + 1), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            if start == end:
+                continue
+            if held and held[0]["quarter"][0] != batch["quarter"][int(start)]:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _expected(daily: DataFrame, pairs: DataFrame, measures: list[str]) -> DataFrame:
@@ -241,19 +265,20 @@ def _expected(daily: DataFrame, pairs: DataFrame, measures: list[str]) -> DataFr
 
     ``<measure>_expected`` is the station's normal for the calendar month plus the average
     departure of the neighbours from theirs that day; ``<measure>_near`` counts these neighbours.
-    All rows of a quarter of a year meet in one task, which adds up neighbours as arrays. So
-    each row is shuffled as it is, however many neighbours its station has.
+    All rows of some years meet in one task, which adds up neighbours as arrays, a quarter
+    of a year at a time. So each row is shuffled as it is, however many neighbours its
+    station has, and the list of these travels once for all these years.
     """
     month = Window.partitionBy("base", F.month("fecha"))
-    first = F.row_number().over(Window.partitionBy("base", "quarter").orderBy("fecha")) == 1
+    first = F.row_number().over(Window.partitionBy("base", "span").orderBy("fecha")) == 1
     rows = (daily.repartition("base")
-            .select("base", "fecha", F.trunc("fecha", "quarter").alias("quarter"), *measures, *(F.avg(c).over(month).alias(f"{c}_normal") for c in measures))
+            .select("base", "fecha", F.floor(F.year("fecha") / YEARS_TOGETHER).alias("span"), F.trunc("fecha", "quarter").alias("quarter"), *measures,
+                    *(F.avg(c).over(month).alias(f"{c}_normal") for c in measures))
             .withColumn("first", first).join(_neighbour_lists(pairs), "base")
-            # one row of each station brings the list
+            # the first row of each station brings the list
             .withColumn("near", F.when(F.col("first"), F.col("near"))).drop("first"))
 
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
+    def compare(block: pa.Table, lists: dict[int, np.ndarray]) -> pa.Table:
         number, day = block["number"].to_numpy(), block["fecha"].cast(pa.int32()).to_numpy()
         day = day - day.min()
         place = np.full(number.max() + 1, -1)
@@ -268,9 +293,8 @@ def _expected(daily: DataFrame, pairs: DataFrame, measures: list[str]) -> DataFr
             np.add.at(seen, (station[known], 2 * i, day[known]), departure)
             np.add.at(seen, (station[known], 2 * i + 1, day[known]), 1)
         around = np.zeros_like(seen)
-        brings = block["near"].is_valid()
-        for own, near in zip(station[brings.to_numpy()], block["near"].filter(brings), strict=True):
-            others = near.values.to_numpy()
+        for own, name in enumerate(present):
+            others = lists[name]
             others = place[others[others < len(place)]]
             around[own] = seen[others[others >= 0]].sum(axis=0)
         out = block.select(["base", "fecha", *measures])
@@ -281,9 +305,20 @@ def _expected(daily: DataFrame, pairs: DataFrame, measures: list[str]) -> DataFr
             out = out.append_column(f"{c}_expected", pa.array(expected, mask=none)).append_column(f"{c}_near", pa.array(count.astype("int64")))
         return out
 
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span, lists = None, {}
+        for block in _quarters(batches):
+            if block["span"][0] != span:
+                span, lists = block["span"][0], {}
+            brings = block["near"].is_valid()
+            for name, near in zip(block["number"].filter(brings).to_pylist(), block["near"].filter(brings).to_pylist(), strict=True):
+                lists[name] = np.fromstring(near, np.int32, sep=",")
+            yield from compare(block.drop_columns("near"), lists).to_batches(max_chunksize=100_000)
+
     values = ", ".join(f"{c} double" for c in measures)
     added = ", ".join(f"{c}_expected double, {c}_near long" for c in measures)
-    return rows.groupBy("quarter").applyInArrow(compare, f"base string, fecha date, {values}, {added}")
+    return (rows.repartition("span").sortWithinPartitions("quarter")
+            .mapInArrow(compare_all, f"base string, fecha date, {values}, {added}"))
 
 
 def fill_station_gaps(daily: DataFrame, pairs: DataFrame) -> DataFrame:

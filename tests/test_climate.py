@@ -155,3 +155,26 @@ def test_rows_are_not_multiplied_by_the_neighbours_of_their_station(spark):
         joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
         assert joins and not any("fecha" in line for line in joins)
     assert [(r.base, r.neighbours) for r in found.collect()] == [("3", 39)]
+
+
+def test_lists_of_neighbours_travel_once_for_several_years(spark):
+    # made-up values of three stations on the first of each month; c is no neighbour of a
+    months = spark.sql("select explode(sequence(date'2014-11-01', date'2019-02-01', interval 1 month)) fecha")
+    rows = months.crossJoin(spark.createDataFrame([("a", 10.0), ("b", 20.0), ("c", 30.0)], "base string, level double")) \
+        .select("base", "fecha", (F.col("level") + F.year("fecha") % 10).alias("tmax"))
+    missing = ["2014-12-01", "2015-01-01", "2016-12-01", "2017-01-01", "2018-04-01"]
+    pairs = spark.createDataFrame([("a", "b"), ("b", "c")], "id_a string, id_b string")
+    found = climate.fill_station_gaps(rows.where((F.col("base") != "a") | ~F.col("fecha").isin(missing)), pairs)
+    assert "hashpartitioning(quarter" not in found._jdf.queryExecution().executedPlan().toString()
+    filled = {str(r.fecha): (r.estimate, r.neighbours) for r in found.where("base = 'a' and day(fecha) = 1").collect()}
+
+    def normal(base: str, month: int) -> float:
+        values = [r.tmax for r in values_of if r.base == base and r.fecha.month == month and not (base == "a" and str(r.fecha) in missing)]
+        return sum(values) / len(values)
+
+    values_of = rows.collect()
+    tmax = {(r.base, str(r.fecha)): r.tmax for r in values_of}
+    assert sorted(filled) == missing
+    for day, (estimate, neighbours) in filled.items():
+        month = int(day[5:7])
+        assert neighbours == 1 and math.isclose(estimate, normal("a", month) + tmax["b", day] - normal("b", month))
