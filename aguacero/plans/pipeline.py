@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aguacero import schemas as sc
 from aguacero.operators import cleaning, forecast, incremental, merge, rollups
 from aguacero.plans import jobs
-from aguacero.session import new_work_dir
+from aguacero.session import staged
 from aguacero.sources import landing
 from aguacero.sources.tables import Tables
 from aguacero.sources.text_files import path_exists
@@ -38,13 +38,6 @@ def _year_rows(df: DataFrame, y: int) -> DataFrame:
     return df.where((F.col("fecha") >= F.lit(dt.date(y, 1, 1))) & (F.col("fecha") <= F.lit(dt.date(y, 12, 31))))
 
 
-def staged(batch: DataFrame) -> DataFrame:
-    """``batch`` written once as it is, for steps that read all of it."""
-    folder = new_work_dir(batch.sparkSession, "batch")
-    batch.write.parquet(folder)
-    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
-
-
 def load_by_year(stored: DataFrame, batch: DataFrame, table: VersionedTable, run_id: str) -> None:
     """Upsert a staged batch into ``table`` by station and date, rewriting only the years it touches.
 

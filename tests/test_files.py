@@ -54,6 +54,31 @@ def test_history_files_round_trip_with_markers(spark):
     assert os.path.exists(data) and not os.path.exists(f"{year}.txt.gz")
 
 
+def land_one_year(spark, root, rows):
+    records = spark.createDataFrame([("a:b/ñ", 2026, "2026-01-01", "8")], "base string, year int, fecha string, prec string").limit(rows)
+    manifest = spark.createDataFrame([("a:b/ñ", 2026, rows, "https://h/x")], "base string, year int, rows long, source_url string")
+    landing.write_history_files(records, manifest, root, "DIA")
+    return [(r.year, r.prec, r.source_url) for r in landing.scan_history_files(spark, f"{root}/DIA", landing.DAILY_TEXT).collect()]
+
+
+def test_tasks_put_landed_files_in_place(spark, tmp_path, monkeypatch):
+    year = tmp_path / "DIA" / "base=a%3Ab%2Fñ" / "year=2026"
+    with monkeypatch.context() as m:
+        m.setattr(landing, "_publish", lambda *a: pytest.fail("the driver moves files one by one"))
+        assert land_one_year(spark, f"file:{tmp_path}", 1) == [("2026", "8", "https://h/x")]
+    assert os.listdir(year) == ["data.json.gz"]
+    for rows in (1, 0, 1):  # later landings replace it
+        assert land_one_year(spark, str(tmp_path), rows) == [("2026", "8", "https://h/x")] * rows
+        assert os.path.exists(year / "data.json.gz") == bool(rows) != os.path.exists(f"{year}.txt.gz")
+
+
+def test_files_land_where_tasks_cannot_open_them(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", f"file://{tmp_path}")
+    for rows in (1, 0, 1):
+        assert land_one_year(spark, "viewfs://landing/in", rows) == [("2026", "8", "https://h/x")] * rows
+    assert os.path.exists(tmp_path / "DIA" / "base=a%3Ab%2Fñ" / "year=2026" / "data.json.gz")
+
+
 def test_landed_years_are_planned_and_loaded(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="landing-")
     loaded = jobs.load_landed_history(spark, sf_dir, root)
